@@ -1,0 +1,22 @@
+"""Join helpers: size-checked broadcast of dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped whole to every executor. A grocery
+# catalogue, its aisles and departments are far below it; anything larger is left to
+# a shuffle join, where adaptive execution splits skewed keys.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Fact tables here are skewed by product (one product sits on about a tenth of
+    all lines), so joining them to the catalogue by broadcast avoids a hot shuffle
+    partition. The row count is checked first; a larger side is joined by shuffle.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
