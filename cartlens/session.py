@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,13 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            spark.sparkContext.setCheckpointDir(root)
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local-mode session runs every task in this one process, so a folder on
+        # this machine is shared by all of them; only then may the root be made here.
+        root = tempfile.mkdtemp(prefix="cartlens-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder every executor can reach "
