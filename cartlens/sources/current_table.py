@@ -1,26 +1,29 @@
-"""A persistent current-orders table kept as numbered snapshots.
+"""Persistent result tables kept as numbered snapshots, and the current-orders table.
 
-Each merge writes a complete new snapshot (``v<N>``) and then appends ``N`` to a
-small commit log; readers use the highest committed snapshot, so a merge that
-dies midway leaves the table as it was. The merge itself (latest ``loaded_at``
-per order wins) is commutative, associative and idempotent, so reruns and any
-batching of the loads give the same table.
+Each commit writes a complete new snapshot (``v<N>``) and then appends ``N`` to a
+small commit log; readers use the highest committed snapshot, so a write that
+dies midway leaves the table as it was. Rewriting a commit after a failure only
+adds an identical snapshot.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartlens.operators.orders import current_orders
 from cartlens.sources.tables import ORDERS
 
 
-class CurrentOrdersTable:
-    def __init__(self, spark: SparkSession, path: str):
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.schema = schema
 
     @property
     def _log(self) -> str:
@@ -37,16 +40,36 @@ class CurrentOrdersTable:
     def read(self) -> DataFrame:
         v = self.version()
         if v == 0:
-            return self.spark.createDataFrame([], ORDERS)
-        return self.spark.read.schema(ORDERS).parquet(f"{self.path}/v{v}")
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v{v}")
 
-    def merge(self, updates: DataFrame) -> int:
-        """Merge landed order rows; returns the new snapshot number."""
-        v = self.version()
-        base = self.read()
-        merged = current_orders(base.unionByName(updates.select(*base.columns)), clean_set=True)
-        new = v + 1
-        merged.write.mode("overwrite").parquet(f"{self.path}/v{new}")
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the table's new content; returns the new snapshot number."""
+        new = self.version() + 1
+        df.write.mode("overwrite").parquet(f"{self.path}/v{new}")
         self.spark.createDataFrame([(new,)], "version bigint").coalesce(1) \
             .write.mode("append").json(self._log)
         return new
+
+    def upsert(self, updates: DataFrame, keys: Sequence[str]) -> int:
+        """Replace the rows whose ``keys`` appear in ``updates``; keep all others."""
+        tagged_old = self.read().withColumn("_rank", F.lit(0))
+        tagged_new = updates.select(*tagged_old.columns[:-1]).withColumn("_rank", F.lit(1))
+        w = Window.partitionBy(*keys).orderBy(F.desc("_rank"))
+        merged = (tagged_old.unionByName(tagged_new)
+                  .withColumn("_keep", F.row_number().over(w))
+                  .where(F.col("_keep") == 1).drop("_keep", "_rank"))
+        return self.commit(merged)
+
+
+class CurrentOrdersTable(SnapshotTable):
+    """One row per order: its latest load. Merges are commutative and idempotent."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ORDERS)
+
+    def merge(self, updates: DataFrame) -> int:
+        """Merge landed order rows; older loads never replace newer ones."""
+        base = self.read()
+        return self.commit(current_orders(base.unionByName(updates.select(*base.columns)),
+                                          clean_set=True))
