@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's UDF code by value so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,7 +61,7 @@ def _name_key_values(names: pd.Series) -> pd.Series:
     return names.map(one)
 
 
-_name_key_udf = F.pandas_udf(_name_key_values, "string")
+_name_key_udf = F.pandas_udf(_name_key_values, T.StringType())
 
 
 def name_key(col: Column | str = "product_name") -> Column:

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's UDF code by value so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -51,7 +52,7 @@ def _survival_values(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
-_survival_udf = F.pandas_udf(_survival_values, "double")
+_survival_udf = F.pandas_udf(_survival_values, T.DoubleType())
 
 
 def chi2_p_value(statistic: Column | str, dof: Column | str) -> Column:

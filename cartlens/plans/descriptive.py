@@ -243,9 +243,9 @@ def product_reorder_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 PRODUCT_REORDER_RATE_SQL = f"""
 WITH {ALL_LINES_CTE}
-SELECT product_id, count(*) AS n_lines, count_if(reordered = 1)::BIGINT AS n_reordered,
+SELECT product_id, count(*) AS n_lines, (count(*) FILTER (WHERE reordered = 1))::BIGINT AS n_reordered,
        count(reordered) AS n_known,
-       CASE WHEN count(reordered) > 0 THEN count_if(reordered = 1) / count(reordered) END AS reorder_rate
+       CASE WHEN count(reordered) > 0 THEN (count(*) FILTER (WHERE reordered = 1)) / count(reordered) END AS reorder_rate
 FROM lines WHERE product_id IS NOT NULL GROUP BY product_id
 """
 

@@ -31,10 +31,10 @@ UNION ALL SELECT 'basket_orders', count(*), count(*) - sum(bad), sum(bad) FROM (
                 OR order_hour_of_day NOT BETWEEN 0 AND 23
                 OR days_since_prior_order NOT BETWEEN 0 AND 30 THEN 1 ELSE 0 END AS bad
   FROM basket_orders)
-UNION ALL SELECT 'order_products_prior', count(*), count(*) - count_if(order_id IS NULL OR product_id IS NULL),
-  count_if(order_id IS NULL OR product_id IS NULL) FROM order_products_prior
-UNION ALL SELECT 'order_products_train', count(*), count(*) - count_if(order_id IS NULL OR product_id IS NULL),
-  count_if(order_id IS NULL OR product_id IS NULL) FROM order_products_train
+UNION ALL SELECT 'order_products_prior', count(*), count(*) - (count(*) FILTER (WHERE order_id IS NULL OR product_id IS NULL)),
+  (count(*) FILTER (WHERE order_id IS NULL OR product_id IS NULL)) FROM order_products_prior
+UNION ALL SELECT 'order_products_train', count(*), count(*) - (count(*) FILTER (WHERE order_id IS NULL OR product_id IS NULL)),
+  (count(*) FILTER (WHERE order_id IS NULL OR product_id IS NULL)) FROM order_products_train
 """
 
 
@@ -100,9 +100,9 @@ LINE_QUALITY_REPORT_SQL = """
 WITH t AS (SELECT *, 'prior' AS source FROM order_products_prior
            UNION ALL SELECT *, 'train' FROM order_products_train),
 base AS (
-  SELECT source, count(*) AS n_rows, count_if(product_id IS NULL)::BIGINT AS n_null_product,
-         count_if(product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL))::BIGINT AS n_unknown_product,
-         count_if(order_id NOT IN (SELECT order_id FROM basket_orders))::BIGINT AS n_orphan
+  SELECT source, count(*) AS n_rows, (count(*) FILTER (WHERE product_id IS NULL))::BIGINT AS n_null_product,
+         (count(*) FILTER (WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)))::BIGINT AS n_unknown_product,
+         (count(*) FILTER (WHERE order_id NOT IN (SELECT order_id FROM basket_orders)))::BIGINT AS n_orphan
   FROM t GROUP BY source),
 d AS (SELECT DISTINCT * FROM t),
 rep AS (SELECT source, count(*) AS n_distinct, count(product_id) AS n_distinct_p FROM d GROUP BY source),

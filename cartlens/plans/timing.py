@@ -62,8 +62,8 @@ _P_VALUE_SQL = """(SELECT 1 - sum(exp((({dof}) / 2.0 + n) * ln(greatest(({stat})
    FROM range(0, 20000) r(n))"""
 
 _DAYPART_COUNTS = """count(*) AS n_lines,
-  count_if(order_hour_of_day BETWEEN 9 AND 16)::BIGINT AS n_morning,
-  count_if(order_hour_of_day BETWEEN 18 AND 23)::BIGINT AS n_evening"""
+  (count(*) FILTER (WHERE order_hour_of_day BETWEEN 9 AND 16))::BIGINT AS n_morning,
+  (count(*) FILTER (WHERE order_hour_of_day BETWEEN 18 AND 23))::BIGINT AS n_evening"""
 
 
 def department_lines(spark: SparkSession, base_dir: str,
@@ -109,8 +109,8 @@ def dow_daypart_counts(spark: SparkSession, base_dir: str, department: str = DEF
 DOW_DAYPART_COUNTS_SQL = f"""
 WITH {_DEPARTMENT_SEGMENT_CTE}
 SELECT d.order_dow::INTEGER AS order_dow,
-       count_if(order_hour_of_day BETWEEN 9 AND 16)::BIGINT AS n_morning,
-       count_if(order_hour_of_day BETWEEN 18 AND 23)::BIGINT AS n_evening
+       (count(*) FILTER (WHERE order_hour_of_day BETWEEN 9 AND 16))::BIGINT AS n_morning,
+       (count(*) FILTER (WHERE order_hour_of_day BETWEEN 18 AND 23))::BIGINT AS n_evening
 FROM (VALUES (6), (0), (1)) d(order_dow) LEFT JOIN seg s ON s.order_dow = d.order_dow
 GROUP BY d.order_dow
 """

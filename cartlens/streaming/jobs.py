@@ -168,8 +168,8 @@ def running_department_dayparts(spark: SparkSession, sources: Sources, products:
 STREAM_DEPARTMENT_DAYPART_COUNTS_SQL = f"""
 WITH {CURRENT_ORDERS_CTE}, {ALL_LINES_CTE}
 SELECT p.department_id, count(*) AS n_lines,
-       count_if(c.order_hour_of_day BETWEEN 9 AND 16)::BIGINT AS n_morning,
-       count_if(c.order_hour_of_day BETWEEN 18 AND 23)::BIGINT AS n_evening
+       (count(*) FILTER (WHERE c.order_hour_of_day BETWEEN 9 AND 16))::BIGINT AS n_morning,
+       (count(*) FILTER (WHERE c.order_hour_of_day BETWEEN 18 AND 23))::BIGINT AS n_evening
 FROM lines l JOIN products p USING (product_id) JOIN departments d ON d.department_id = p.department_id
 JOIN cur c ON c.order_id = l.order_id GROUP BY p.department_id
 """
