@@ -11,6 +11,10 @@ from cartlens.sources.tables import bind_schema
 # Timestamps in landing files: ISO 8601 with microseconds and zone offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Marker the reader gives a quoted empty field ("") so that it stays an empty
+# string, while an unquoted empty field reads as NULL. NUL never occurs in text.
+_EMPTY_MARK = "\u0000"
+
 _CSV_TEXT_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -37,8 +41,10 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     """
     raw = (spark.read.options(**_CSV_TEXT_OPTIONS)
            .option("multiLine", "true" if multi_line else "false")
+           .option("emptyValue", _EMPTY_MARK)
            .option("inferSchema", "false").csv(path))
-    typed = raw
+    typed = raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                         for c in raw.columns])
     for f in schema.fields:
         if isinstance(f.dataType, T.TimestampType):
             typed = typed.withColumn(f.name, F.to_timestamp(f.name, CSV_TIMESTAMP_FORMAT))
