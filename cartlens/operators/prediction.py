@@ -64,14 +64,14 @@ def _assemble(pairs: DataFrame, up: DataFrame, user: DataFrame, products: DataFr
         F.coalesce("product_lines_log", F.lit(0.0)).alias("product_lines_log"))
 
 
-def training_examples(prior: DataFrame, current: DataFrame) -> DataFrame:
+def training_examples(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Labelled examples from prior data only.
 
-    For every customer the last prior order with lines is the target; features come
-    from that customer's earlier prior orders, and the label is the target line's
-    own ``reordered`` flag.
+    ``lines`` comes from ``prior_user_lines`` and ``products`` from
+    ``product_features``. For every customer the last prior order with lines is
+    the target; features come from that customer's earlier prior orders, and the
+    label is the target line's own ``reordered`` flag.
     """
-    lines = prior_user_lines(prior, current)
     last = lines.groupBy("user_id").agg(F.max("order_number").alias("_last"))
     tagged = lines.join(last, "user_id")
     history = tagged.where(F.col("order_number") < F.col("_last")).drop("_last")
@@ -79,21 +79,21 @@ def training_examples(prior: DataFrame, current: DataFrame) -> DataFrame:
               .select("order_id", "user_id", "order_number", "product_id",
                       F.col("reordered").cast("double").alias("label")))
     up, user = _history_features(history)
-    return _assemble(target, up, user, product_features(prior))
+    return _assemble(target, up, user, products)
 
 
-def scoring_rows(prior: DataFrame, train: DataFrame, current: DataFrame) -> DataFrame:
+def scoring_rows(lines: DataFrame, products: DataFrame, train: DataFrame, current: DataFrame) -> DataFrame:
     """Features for the distinct (order, product) pairs of the train lines, from all prior history."""
     pairs = (train.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
              .join(current.select("order_id", "user_id", "order_number"), "order_id"))
-    up, user = _history_features(prior_user_lines(prior, current))
-    return _assemble(pairs, up, user, product_features(prior))
+    up, user = _history_features(lines)
+    return _assemble(pairs, up, user, products)
 
 
 def fit_reorder_model(examples: DataFrame):
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=0.001)
     return Pipeline(stages=[assembler, scaler, lr]).fit(examples)
 
 

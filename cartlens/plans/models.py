@@ -20,8 +20,12 @@ def reorder_prediction(spark: SparkSession, base_dir: str, metrics_dir: str | No
     prior = read_table(spark, base_dir, "order_products_prior")
     train = read_table(spark, base_dir, "order_products_train")
     current = orders_now(spark, base_dir).persist()
-    model = PR.fit_reorder_model(PR.training_examples(prior, current))
-    scored = PR.score_reorders(model, PR.scoring_rows(prior, train, current))
+    # Both the training examples and the scored rows start from the same prior
+    # lines and product measures; keep them for the two uses.
+    lines = PR.prior_user_lines(prior, current).persist()
+    products = PR.product_features(prior).persist()
+    model = PR.fit_reorder_model(PR.training_examples(lines, products))
+    scored = PR.score_reorders(model, PR.scoring_rows(lines, products, train, current))
     if metrics_dir:
         auc = PR.reorder_auc(scored, PR.train_labels(train))
         spark.createDataFrame([("area_under_roc", float(auc))], "metric string, value double") \
