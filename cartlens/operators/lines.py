@@ -47,32 +47,31 @@ def order_lookup(lines: DataFrame, order_id: int | str) -> DataFrame:
 def line_quality_report(tagged: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Counts of each kind of dirty line per ``source`` table.
 
-    Membership tests against orders and products are left semi/anti joins on
-    de-duplicated keys; the exact-repeat and repeated-product counts come from two
-    aggregations over the line table itself.
+    The lines are shuffled once, by ``order_id``. Exact repeats (whole rows) and
+    repeated products (an order's product at several positions) are both groups
+    within one order, and the order-key table is partitioned the same way by its
+    own de-duplication, so everything after that shuffle runs where the rows are.
+    Catalogue membership is a broadcast lookup after a size check.
     """
-    order_keys = orders.select("order_id").distinct()
-    product_keys = dimension(products.select("product_id").distinct())
-    flagged = (tagged
-               .join(order_keys.withColumn("_has_order", F.lit(True)), "order_id", "left")
-               .join(product_keys.withColumn("_known", F.lit(True)), "product_id", "left"))
-    base = flagged.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("product_id").isNull()).alias("n_null_product"),
-        F.count_if(F.col("product_id").isNotNull() & F.col("_known").isNull()).alias("n_unknown_product"),
-        F.count_if(F.col("_has_order").isNull()).alias("n_orphan"))
-    distinct_rows = tagged.distinct()
-    repeats = distinct_rows.groupBy("source").agg(
-        F.count(F.lit(1)).alias("_n_distinct"),
-        F.count_if(F.col("product_id").isNotNull()).alias("_n_distinct_with_product"))
-    pairs = (distinct_rows.where(F.col("product_id").isNotNull())
-             .select("source", "order_id", "product_id").distinct()
-             .groupBy("source").agg(F.count(F.lit(1)).alias("_n_pairs")))
-    return (base.join(repeats, "source", "left").join(pairs, "source", "left")
-            .select("source", "n_rows", "n_null_product", "n_unknown_product", "n_orphan",
-                    (F.col("n_rows") - F.col("_n_distinct")).alias("n_exact_repeats"),
-                    (F.col("_n_distinct_with_product")
-                     - F.coalesce(F.col("_n_pairs"), F.lit(0))).alias("n_repeated_product")))
+    cols = ["source", "order_id", "product_id", "add_to_cart_order", "reordered"]
+    order_keys = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
+    product_keys = dimension(products.select("product_id").distinct().withColumn("_known", F.lit(True)))
+    rows = (tagged.select(*cols).repartition("order_id")
+            .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
+    pairs = (rows.groupBy("source", "order_id", "product_id")
+             .agg(F.sum("_copies").alias("_n"), F.count(F.lit(1)).alias("_variants")))
+    flagged = (pairs.join(order_keys, "order_id", "left")
+               .join(product_keys, "product_id", "left"))
+    has_product = F.col("product_id").isNotNull()
+    return flagged.groupBy("source").agg(
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(~has_product, F.col("_n"))), F.lit(0)).cast("bigint").alias("n_null_product"),
+        F.coalesce(F.sum(F.when(has_product & F.col("_known").isNull(), F.col("_n"))), F.lit(0))
+        .cast("bigint").alias("n_unknown_product"),
+        F.coalesce(F.sum(F.when(F.col("_has_order").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("n_orphan"),
+        (F.sum("_n") - F.sum("_variants")).cast("bigint").alias("n_exact_repeats"),
+        F.coalesce(F.sum(F.when(has_product, F.col("_variants") - 1)), F.lit(0)).cast("bigint")
+        .alias("n_repeated_product"))
 
 
 def classify_lines_by_set(tagged: DataFrame, current: DataFrame) -> DataFrame:

@@ -43,18 +43,26 @@ def product_reorder_rate(lines: DataFrame) -> DataFrame:
         .withColumn("reorder_rate", ratio("n_reordered", "n_known")))
 
 
-def top_products_per_department(lines: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
+def top_products_per_department(lines: DataFrame, products: DataFrame, k: int = 10,
+                                salts: int = 32) -> DataFrame:
     """``department_id, rank, product_id, n_lines``: the ``k`` best sellers of each department.
 
-    The window runs over one row per product, so a department's partition is bounded
-    by the catalogue, not by its line volume.
+    Ranking runs in two stages so that no department, however many products it
+    holds, is ranked in one task: first within (department, product hash bucket),
+    keeping ``k`` per bucket, then within the department over at most
+    ``salts * k`` survivors. The overall top ``k`` always survives the first stage.
     """
     counts = product_frequency(lines.where(F.col("product_id").isNotNull()))
     catalogue = dimension(products.where(F.col("department_id").isNotNull())
                           .select("product_id", "department_id"))
-    ranked = counts.join(catalogue, "product_id").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("department_id")
-                                    .orderBy(F.desc("n_lines"), F.asc("product_id"))))
+    order = [F.desc("n_lines"), F.asc("product_id")]
+    bucketed = (counts.join(catalogue, "product_id")
+                .withColumn("_bucket", F.pmod(F.xxhash64("product_id"), F.lit(salts))))
+    survivors = (bucketed.withColumn("_r", F.row_number().over(
+        Window.partitionBy("department_id", "_bucket").orderBy(*order)))
+        .where(F.col("_r") <= k).drop("_r", "_bucket"))
+    ranked = survivors.withColumn("rank", F.row_number().over(
+        Window.partitionBy("department_id").orderBy(*order)))
     return (ranked.where(F.col("rank") <= k)
             .select("department_id", F.col("rank").cast("int").alias("rank"), "product_id", "n_lines"))
 

@@ -64,33 +64,28 @@ def chi_square_independence(cells: DataFrame, row: str, col: str, count: str,
     """Pearson chi-square test of independence per ``group`` from a long table of cell counts.
 
     ``cells`` holds one row per (group, row, col) cell, zero cells included. Rows and
-    columns whose total is zero are dropped first. Returns ``group..., n_cells,
-    statistic, dof, p_value``; statistic and p-value are NULL when ``dof`` is 0.
-    Windows run over one group's cells, which a contingency table keeps small.
+    columns whose total is zero are left out of the test. Returns ``group...,
+    n_cells, statistic, dof, p_value``; statistic and p-value are NULL when ``dof``
+    is 0. The totals are windows over one group's cells, which a contingency table
+    keeps small, and the test itself is a single conditional aggregation.
     """
     group = list(group)
     g = Window.partitionBy(*group) if group else Window.partitionBy()
     c = F.col(count).cast("double")
-    with_totals = (cells
-                   .withColumn("_rt", F.sum(c).over(Window.partitionBy(*group, row)))
-                   .withColumn("_ct", F.sum(c).over(Window.partitionBy(*group, col))))
-    kept = with_totals.where((F.col("_rt") > 0) & (F.col("_ct") > 0))
-    kept = kept.withColumn("_n", F.sum(c).over(g))
+    t = (cells.withColumn("_rt", F.sum(c).over(Window.partitionBy(*group, row)))
+         .withColumn("_ct", F.sum(c).over(Window.partitionBy(*group, col)))
+         .withColumn("_n", F.sum(c).over(g)))
+    kept = (F.col("_rt") > 0) & (F.col("_ct") > 0)
     expected = F.col("_rt") * F.col("_ct") / F.col("_n")
-    out = kept.groupBy(*group).agg(
-        F.sum((c - expected) * (c - expected) / expected).alias("_stat"),
-        ((F.count_distinct(row) - 1) * (F.count_distinct(col) - 1)).cast("int").alias("dof"))
-    totals = cells.groupBy(*group).agg(F.sum(F.col(count)).cast("bigint").alias("n_cells"))
-    joined = totals.join(out, group, "left") if group else _attach(totals, out)
-    return joined.select(*group, "n_cells",
-                         F.when(F.col("dof") > 0, F.col("_stat")).alias("statistic"),
-                         F.coalesce("dof", F.lit(0)).cast("int").alias("dof"),
-                         chi2_p_value(F.when(F.col("dof") > 0, F.col("_stat")), F.col("dof")).alias("p_value"))
-
-
-def _attach(totals: DataFrame, out: DataFrame) -> DataFrame:
-    from cartlens.operators.users import side_by_side
-    return side_by_side(totals, out)
+    dof = (F.greatest(F.count_distinct(F.when(kept, F.col(row))) - 1, F.lit(0))
+           * F.greatest(F.count_distinct(F.when(kept, F.col(col))) - 1, F.lit(0))).cast("int")
+    out = t.groupBy(*group).agg(
+        F.sum(F.col(count)).cast("bigint").alias("n_cells"),
+        F.sum(F.when(kept, (c - expected) * (c - expected) / expected)).alias("_stat"),
+        dof.alias("dof"))
+    statistic = F.when(F.col("dof") > 0, F.col("_stat"))
+    return out.select(*group, "n_cells", statistic.alias("statistic"), "dof",
+                      chi2_p_value(statistic, F.col("dof")).alias("p_value"))
 
 
 def chi_square_uniform(counts: DataFrame, column: str, categories: Sequence[int],

@@ -124,12 +124,33 @@ def dow_daypart_counts(grid: DataFrame, days: Sequence[int] = WEEKEND_DAYS,
 
 
 def weekend_daypart_share(cells: DataFrame) -> DataFrame:
-    """Morning and evening shares of the weekend daypart cells; they sum to 1."""
+    """Morning and evening shares of the weekend daypart cells; they sum to 1.
+
+    ``cells`` is the output of ``dow_daypart_counts``.
+    """
     total = F.sum("n_morning") + F.sum("n_evening")
     return cells.agg(ratio(F.sum("n_morning"), total).alias("morning_share"),
                      ratio(F.sum("n_evening"), total).alias("evening_share"))
 
 
+def daypart_study(grid: DataFrame, days: Sequence[int] = WEEKEND_DAYS) -> DataFrame:
+    """Daypart counts and shares of a segment plus its weekend morning/evening split,
+    in one aggregation over the segment grid."""
+    hour, n = F.col("order_hour_of_day"), F.col("n_lines")
+    weekend = F.col("order_dow").isin(list(days))
+    wm = F.sum(F.when(weekend & is_morning(hour), n))
+    we = F.sum(F.when(weekend & is_evening(hour), n))
+    counts = grid.agg(
+        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("n_lines"),
+        F.coalesce(F.sum(F.when(is_morning(hour), n)), F.lit(0)).cast("bigint").alias("n_morning"),
+        F.coalesce(F.sum(F.when(is_evening(hour), n)), F.lit(0)).cast("bigint").alias("n_evening"),
+        ratio(F.coalesce(wm, F.lit(0)), F.coalesce(wm, F.lit(0)) + F.coalesce(we, F.lit(0))).alias("weekend_morning_share"),
+        ratio(F.coalesce(we, F.lit(0)), F.coalesce(wm, F.lit(0)) + F.coalesce(we, F.lit(0))).alias("weekend_evening_share"))
+    return with_daypart_shares(counts).select(
+        "n_lines", "n_morning", "n_evening", "morning_share", "evening_share",
+        "weekend_morning_share", "weekend_evening_share")
+
+
 def volume_by(grid: DataFrame, column: str) -> DataFrame:
     """Segment lines per ``order_dow`` or ``order_hour_of_day``, key descending."""
     return (grid.groupBy(column).agg(F.sum("n_lines").cast("bigint").alias("n_lines"))

@@ -20,16 +20,20 @@ def reorder_prediction(spark: SparkSession, base_dir: str, metrics_dir: str | No
     prior = read_table(spark, base_dir, "order_products_prior")
     train = read_table(spark, base_dir, "order_products_train")
     current = orders_now(spark, base_dir).persist()
-    # Both the training examples and the scored rows start from the same prior
-    # lines and product measures; keep them for the two uses.
+    # The training examples and the scored rows start from the same prior lines
+    # and product measures; keep them while the model is fitted and evaluated.
     lines = PR.prior_user_lines(prior, current).persist()
     products = PR.product_features(prior).persist()
-    model = PR.fit_reorder_model(PR.training_examples(lines, products))
-    scored = PR.score_reorders(model, PR.scoring_rows(lines, products, train, current))
-    if metrics_dir:
-        auc = PR.reorder_auc(scored, PR.train_labels(train))
-        spark.createDataFrame([("area_under_roc", float(auc))], "metric string, value double") \
-            .write.mode("overwrite").json(metrics_dir)
+    try:
+        model = PR.fit_reorder_model(PR.training_examples(lines, products))
+        scored = PR.score_reorders(model, PR.scoring_rows(lines, products, train, current))
+        if metrics_dir:
+            auc = PR.reorder_auc(scored, PR.train_labels(train))
+            spark.createDataFrame([("area_under_roc", float(auc))], "metric string, value double") \
+                .write.mode("overwrite").json(metrics_dir)
+    finally:
+        for df in (products, lines, current):
+            df.unpersist()
     return scored
 
 
@@ -42,6 +46,5 @@ def next_basket_recommendation(spark: SparkSession, base_dir: str, k: int = 10,
                                min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:
     """Each customer's ``k`` most likely next products, from their prior history and mined rules."""
     prior = read_table(spark, base_dir, "order_products_prior")
-    baskets = M.order_baskets(prior).persist()
-    rules = M.association_rules(M.fit_fpgrowth(baskets, min_support, min_confidence))
+    rules = M.association_rules(M.fit_fpgrowth(M.order_baskets(prior), min_support, min_confidence))
     return PR.next_basket_candidates(prior, orders_now(spark, base_dir), rules, k)

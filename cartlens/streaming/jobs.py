@@ -161,8 +161,11 @@ def running_department_dayparts(spark: SparkSession, sources: Sources, products:
            .groupBy("department_id").agg(F.count(F.lit(1)).alias("n_lines"),
                                          F.count_if(is_morning(hour)).alias("n_morning"),
                                          F.count_if(is_evening(hour)).alias("n_evening")))
-    return _aggregate_to_table(
-        spark, agg, "department_id bigint, n_lines bigint, n_morning bigint, n_evening bigint", work)
+    try:
+        return _aggregate_to_table(
+            spark, agg, "department_id bigint, n_lines bigint, n_morning bigint, n_evening bigint", work)
+    finally:
+        orders.unpersist()
 
 
 STREAM_DEPARTMENT_DAYPART_COUNTS_SQL = f"""

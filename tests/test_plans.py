@@ -12,7 +12,9 @@ def plan_of(df):
 
 
 @pytest.fixture(scope="module")
-def base(data_root):
+def base(spark, data_root):
+    # plans are checked on a session without cached tables from other tests
+    spark.catalog.clearCache()
     return os.path.join(data_root, "sf0.001")
 
 
