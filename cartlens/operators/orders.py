@@ -11,7 +11,8 @@ ORDER_COLUMNS = ("order_id", "user_id", "eval_set", "order_number", "order_dow",
                  "order_hour_of_day", "days_since_prior_order", "loaded_at")
 
 
-def current_orders(orders: DataFrame, clean_set: bool = False) -> DataFrame:
+def current_orders(orders: DataFrame, clean_set: bool = False,
+                   columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per ``order_id``: the landed row with the greatest ``loaded_at``.
 
     Corrections are loaded again with a newer ``loaded_at``; rows equal in
@@ -19,8 +20,12 @@ def current_orders(orders: DataFrame, clean_set: bool = False) -> DataFrame:
     leads with ``loaded_at`` picks the latest row deterministically and is computed
     as a partial aggregate before the shuffle on ``order_id``, so repeated loads
     collapse map-side. With ``clean_set`` the ``eval_set`` value is trimmed and
-    lower-cased.
+    lower-cased. ``columns`` names the order columns the caller needs; only those
+    are read and carried through the aggregation (Spark cannot prune fields inside
+    an aggregate, so this narrows the scan and the sort).
     """
+    if columns is not None:
+        orders = orders.select("order_id", "loaded_at", *[c for c in columns if c not in ("order_id", "loaded_at")])
     rest = [c for c in orders.columns if c not in ("order_id", "loaded_at")]
     latest = (orders.groupBy("order_id")
               .agg(F.max(F.struct("loaded_at", *rest)).alias("_latest"))

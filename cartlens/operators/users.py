@@ -87,8 +87,10 @@ def user_order_profile(current: DataFrame, lines: DataFrame) -> DataFrame:
 
 def user_activity(current: DataFrame, lines: DataFrame) -> DataFrame:
     """``user_id, n_orders, n_items`` for customers with at least one line."""
-    return (user_order_profile(current, lines).where(F.col("n_orders_with_lines") > 0)
-            .select("user_id", "n_orders", "n_items"))
+    sized = current.select("order_id", "user_id").join(basket_sizes(lines), "order_id", "left")
+    return (sized.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("basket_size").cast("bigint").alias("n_items"))
+            .where(F.col("n_items").isNotNull()))
 
 
 def user_products(current: DataFrame, lines: DataFrame) -> DataFrame:

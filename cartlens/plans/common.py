@@ -32,5 +32,7 @@ def all_tagged_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return tagged_lines(prior, train)
 
 
-def orders_now(spark: SparkSession, base_dir: str, clean_set: bool = False) -> DataFrame:
-    return current_orders(read_table(spark, base_dir, "basket_orders"), clean_set=clean_set)
+def orders_now(spark: SparkSession, base_dir: str, *columns: str, clean_set: bool = False) -> DataFrame:
+    """Current orders with ``order_id``, ``loaded_at`` and the named columns (all when none)."""
+    return current_orders(read_table(spark, base_dir, "basket_orders"), clean_set=clean_set,
+                          columns=columns or None)

@@ -103,7 +103,7 @@ FROM order_products_train WHERE order_id = 2
 
 
 def orders_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.orders_per_user(orders_now(spark, base_dir))
+    return U.orders_per_user(orders_now(spark, base_dir, "user_id"))
 
 
 ORDERS_PER_USER_SQL = f"""
@@ -113,7 +113,7 @@ SELECT user_id, count(*) AS n_orders FROM cur GROUP BY user_id
 
 
 def avg_basket_size(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.avg_basket_size(orders_now(spark, base_dir), all_lines(spark, base_dir, ("order_id",)))
+    return U.avg_basket_size(orders_now(spark, base_dir, "user_id"), all_lines(spark, base_dir, ("order_id",)))
 
 
 AVG_BASKET_SIZE_SQL = f"""
@@ -125,7 +125,7 @@ FROM cur JOIN sizes USING (order_id) GROUP BY user_id
 
 
 def avg_reorder_interval(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.avg_reorder_interval(orders_now(spark, base_dir))
+    return U.avg_reorder_interval(orders_now(spark, base_dir, "user_id", "days_since_prior_order"))
 
 
 AVG_REORDER_INTERVAL_SQL = f"""
@@ -135,7 +135,7 @@ SELECT user_id, avg(days_since_prior_order) AS avg_days FROM cur GROUP BY user_i
 
 
 def items_per_user(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.items_per_user(orders_now(spark, base_dir), all_lines(spark, base_dir, ("order_id",)))
+    return U.items_per_user(orders_now(spark, base_dir, "user_id"), all_lines(spark, base_dir, ("order_id",)))
 
 
 ITEMS_PER_USER_SQL = f"""
@@ -145,7 +145,7 @@ SELECT user_id, count(*) AS n_items FROM lines JOIN cur USING (order_id) GROUP B
 
 
 def user_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.user_activity(orders_now(spark, base_dir), all_lines(spark, base_dir, ("order_id",)))
+    return U.user_activity(orders_now(spark, base_dir, "user_id"), all_lines(spark, base_dir, ("order_id",)))
 
 
 USER_ACTIVITY_SQL = f"""
@@ -157,7 +157,7 @@ SELECT o.user_id, n_orders, n_items FROM o JOIN i ON o.user_id IS NOT DISTINCT F
 
 
 def user_order_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.user_order_profile(orders_now(spark, base_dir), all_lines(spark, base_dir, ("order_id",)))
+    return U.user_order_profile(orders_now(spark, base_dir, "user_id", "days_since_prior_order"), all_lines(spark, base_dir, ("order_id",)))
 
 
 USER_ORDER_PROFILE_SQL = f"""
@@ -172,7 +172,7 @@ FROM cur LEFT JOIN sizes USING (order_id) GROUP BY user_id
 
 
 def user_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return U.user_products(orders_now(spark, base_dir), all_lines(spark, base_dir))
+    return U.user_products(orders_now(spark, base_dir, "user_id"), all_lines(spark, base_dir))
 
 
 USER_PRODUCTS_SQL = f"""
@@ -310,7 +310,7 @@ FROM k GROUP BY name_key HAVING count(DISTINCT product_id) >= 2
 
 
 def orders_by_dow(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.orders_by_dow(orders_now(spark, base_dir))
+    return T.orders_by_dow(orders_now(spark, base_dir, "order_dow"))
 
 
 ORDERS_BY_DOW_SQL = f"""
@@ -321,7 +321,7 @@ ORDER BY n_orders DESC, order_dow NULLS LAST
 
 
 def orders_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.orders_by_hour(orders_now(spark, base_dir))
+    return T.orders_by_hour(orders_now(spark, base_dir, "order_hour_of_day"))
 
 
 ORDERS_BY_HOUR_SQL = f"""
@@ -332,7 +332,7 @@ ORDER BY n_orders DESC, order_hour_of_day NULLS LAST
 
 
 def dow_hour_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.dow_hour_heatmap(orders_now(spark, base_dir))
+    return T.dow_hour_heatmap(orders_now(spark, base_dir, "order_dow", "order_hour_of_day"))
 
 
 DOW_HOUR_HEATMAP_SQL = f"""
@@ -343,7 +343,7 @@ GROUP BY order_dow, order_hour_of_day
 
 
 def reorder_interval_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return T.reorder_interval_counts(orders_now(spark, base_dir))
+    return T.reorder_interval_counts(orders_now(spark, base_dir, "days_since_prior_order"))
 
 
 REORDER_INTERVAL_COUNTS_SQL = f"""

@@ -57,7 +57,7 @@ def results_json_export(spark: SparkSession, base_dir: str, out_dir: str | None
     out_dir = out_dir or scratch_dir(spark, "results_json_export")
     results = {
         "basket_size": L.basket_sizes(all_lines(spark, base_dir, ("order_id",))),
-        "orders_by_dow": TM.orders_by_dow(orders_now(spark, base_dir)),
+        "orders_by_dow": TM.orders_by_dow(orders_now(spark, base_dir, "order_dow")),
     }
     rows = []
     for name, df in results.items():
@@ -73,7 +73,8 @@ def split_lines_by_eval_set(spark: SparkSession, base_dir: str,
                             quarantine_dir: str | None = None) -> DataFrame:
     """Count lines per (table, status) and write orphan and misplaced lines to a quarantine table."""
     quarantine_dir = quarantine_dir or scratch_dir(spark, "misplaced_lines")
-    classified = L.classify_lines_by_set(all_tagged_lines(spark, base_dir), orders_now(spark, base_dir))
+    classified = L.classify_lines_by_set(all_tagged_lines(spark, base_dir),
+                                          orders_now(spark, base_dir, "eval_set"))
     classified.where(F.col("status") != "match").drop("_set") \
         .write.mode("overwrite").parquet(quarantine_dir)
     return classified.groupBy("source", "status").agg(F.count(F.lit(1)).alias("n_lines"))

@@ -19,7 +19,7 @@ def reorder_prediction(spark: SparkSession, base_dir: str, metrics_dir: str | No
     """
     prior = read_table(spark, base_dir, "order_products_prior")
     train = read_table(spark, base_dir, "order_products_train")
-    current = orders_now(spark, base_dir).persist()
+    current = orders_now(spark, base_dir, "user_id", "order_number").persist()
     # The training examples and the scored rows start from the same prior lines
     # and product measures; keep them while the model is fitted and evaluated.
     lines = PR.prior_user_lines(prior, current).persist()
@@ -39,7 +39,7 @@ def reorder_prediction(spark: SparkSession, base_dir: str, metrics_dir: str | No
 
 def user_time_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Group customers into ``k`` clusters by their weekday and hour-of-day ordering profile."""
-    return PR.cluster_customers(PR.shopping_time_profile(orders_now(spark, base_dir)), k, seed)
+    return PR.cluster_customers(PR.shopping_time_profile(orders_now(spark, base_dir, "user_id", "order_dow", "order_hour_of_day")), k, seed)
 
 
 def next_basket_recommendation(spark: SparkSession, base_dir: str, k: int = 10,
@@ -47,4 +47,4 @@ def next_basket_recommendation(spark: SparkSession, base_dir: str, k: int = 10,
     """Each customer's ``k`` most likely next products, from their prior history and mined rules."""
     prior = read_table(spark, base_dir, "order_products_prior")
     rules = M.association_rules(M.fit_fpgrowth(M.order_baskets(prior), min_support, min_confidence))
-    return PR.next_basket_candidates(prior, orders_now(spark, base_dir), rules, k)
+    return PR.next_basket_candidates(prior, orders_now(spark, base_dir, "user_id", "order_number"), rules, k)

@@ -15,6 +15,8 @@ from cartlens.sources.tables import read_table
 
 DEFAULT_DEPARTMENT = "alcohol"
 DEFAULT_PATTERN = "%Ice Cream%"
+# Order columns a segment needs.
+SEGMENT_ORDER_COLUMNS = ("order_dow", "order_hour_of_day")
 
 
 def department_grid(spark: SparkSession, base_dir: str,
@@ -22,20 +24,20 @@ def department_grid(spark: SparkSession, base_dir: str,
     """Line counts per (day, hour) of one department's segment."""
     chosen = T.department_products(read_table(spark, base_dir, "products"),
                                    read_table(spark, base_dir, "departments"), department)
-    return T.segment_grid(all_lines(spark, base_dir), chosen, orders_now(spark, base_dir))
+    return T.segment_grid(all_lines(spark, base_dir), chosen, orders_now(spark, base_dir, *SEGMENT_ORDER_COLUMNS))
 
 
 def pattern_grid(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """Line counts per (day, hour) of the products whose name matches ``pattern``."""
     chosen = T.pattern_products(read_table(spark, base_dir, "products"), pattern)
-    return T.segment_grid(all_lines(spark, base_dir), chosen, orders_now(spark, base_dir))
+    return T.segment_grid(all_lines(spark, base_dir), chosen, orders_now(spark, base_dir, *SEGMENT_ORDER_COLUMNS))
 
 
 def all_departments_grid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line counts per (department_id, day, hour) for every department at once."""
     products = read_table(spark, base_dir, "products")
     chosen = products.where(F.col("department_id").isNotNull()).select("product_id", "department_id")
-    return T.segment_grid(all_lines(spark, base_dir), chosen, orders_now(spark, base_dir),
+    return T.segment_grid(all_lines(spark, base_dir), chosen, orders_now(spark, base_dir, *SEGMENT_ORDER_COLUMNS),
                           group=["department_id"])
 
 
@@ -71,7 +73,7 @@ def department_lines(spark: SparkSession, base_dir: str,
     """One row per line of the department, with its order's day and hour."""
     chosen = T.department_products(read_table(spark, base_dir, "products"),
                                    read_table(spark, base_dir, "departments"), department)
-    return (T.segment_lines(all_lines(spark, base_dir), chosen, orders_now(spark, base_dir))
+    return (T.segment_lines(all_lines(spark, base_dir), chosen, orders_now(spark, base_dir, *SEGMENT_ORDER_COLUMNS))
             .select("order_dow", "order_hour_of_day", F.lit(department).alias("department")))
 
 
@@ -81,7 +83,7 @@ DEPARTMENT_LINES_SQL = f"WITH {_DEPARTMENT_SEGMENT_CTE} SELECT order_dow, order_
 def product_lines(spark: SparkSession, base_dir: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """One row per line of a matching product, with its order hour and the stored name."""
     chosen = T.pattern_products(read_table(spark, base_dir, "products"), pattern)
-    return (T.segment_lines(all_lines(spark, base_dir), chosen, orders_now(spark, base_dir),
+    return (T.segment_lines(all_lines(spark, base_dir), chosen, orders_now(spark, base_dir, *SEGMENT_ORDER_COLUMNS),
                             extra=["product_name"])
             .select("order_hour_of_day", "product_name"))
 

@@ -183,7 +183,7 @@ def stream_department_daypart_counts(spark: SparkSession, base_dir: str,
     return running_department_dayparts(
         spark, Sources.from_tables(base_dir), read_table(spark, base_dir, "products"),
         read_table(spark, base_dir, "departments"),
-        current_orders(read_table(spark, base_dir, "basket_orders")),
+        current_orders(read_table(spark, base_dir, "basket_orders"), columns=("order_hour_of_day",)),
         work_dir or scratch_dir(spark, "stream_department_daypart_counts"))
 
 
