@@ -19,6 +19,10 @@ from cartlens.operators.orders import current_orders
 from cartlens.sources.tables import ORDERS
 
 
+def _ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
+    return spark.createDataFrame([], ddl).schema
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         self.spark = spark
@@ -73,3 +77,32 @@ class CurrentOrdersTable(SnapshotTable):
         base = self.read()
         return self.commit(current_orders(base.unionByName(updates.select(*base.columns)),
                                           clean_set=True))
+
+
+class UpdateLog:
+    """A keyed table kept as a log of per-batch updates, resolved when read.
+
+    Each batch writes only the rows whose keys changed, into its own folder
+    ``batch_id=<N>``; writing a batch again replaces that folder, so replays are
+    idempotent. Reading keeps, per key, the row of the highest batch. The cost of a
+    batch is proportional to the keys it changed, not to the size of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema if isinstance(schema, T.StructType) else _ddl_schema(spark, schema)
+
+    def write(self, updates: DataFrame, batch_id: int) -> None:
+        updates.select(*self.schema.fieldNames()).write.mode("overwrite") \
+            .parquet(f"{self.path}/batch_id={int(batch_id)}")
+
+    def read(self, keys: Sequence[str]) -> DataFrame:
+        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        try:
+            log = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+        w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
+        return (log.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
+                .select(*self.schema.fieldNames()))

@@ -18,7 +18,7 @@ from cartlens.operators.joins import dimension
 from cartlens.operators.orders import current_orders
 from cartlens.plans.common import ALL_LINES_CTE, CURRENT_ORDERS_CTE
 from cartlens.session import scratch_dir
-from cartlens.sources.current_table import CurrentOrdersTable, SnapshotTable
+from cartlens.sources.current_table import CurrentOrdersTable, SnapshotTable, UpdateLog
 from cartlens.sources.tables import LINES, ORDERS, read_table, table_path
 from cartlens.streaming.io import (line_stream, read_parquet_stream, run_until_caught_up,
                                    single_file_glob, snapshot_writer, upsert_writer)
@@ -107,10 +107,20 @@ def _aggregate_to_table(spark: SparkSession, agg: DataFrame, schema: str, work:
     return table.read()
 
 
+def _updates_to_log(spark: SparkSession, agg: DataFrame, schema: str, keys: list[str],
+                    work: str, finish=None) -> DataFrame:
+    """Run a keyed streaming aggregate in update mode into an update log; return the
+    resolved table, or ``finish`` applied to it."""
+    log = UpdateLog(spark, f"{work}/updates", schema)
+    _start(agg, "update", f"{work}/_checkpoint", lambda df, batch_id: log.write(df, batch_id))
+    resolved = log.read(keys)
+    return finish(resolved) if finish else resolved
+
+
 def running_basket_sizes(spark: SparkSession, sources: Sources, work: str) -> DataFrame:
-    """Lines per order, kept in keyed state and published after every micro-batch."""
+    """Lines per order, kept in keyed state; each micro-batch logs the orders it changed."""
     agg = sources.lines(spark).groupBy("order_id").agg(F.count(F.lit(1)).alias("basket_size"))
-    return _aggregate_to_table(spark, agg, "order_id bigint, basket_size bigint", work)
+    return _updates_to_log(spark, agg, "order_id bigint, basket_size bigint", ["order_id"], work)
 
 
 def stream_basket_sizes(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -119,8 +129,9 @@ def stream_basket_sizes(spark: SparkSession, base_dir: str, work_dir: str | None
 
 
 def running_product_frequency(spark: SparkSession, sources: Sources, work: str) -> DataFrame:
+    """Lines per product in keyed state; each micro-batch logs the products it changed."""
     agg = sources.lines(spark).groupBy("product_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    return _aggregate_to_table(spark, agg, "product_id bigint, n_lines bigint", work)
+    return _updates_to_log(spark, agg, "product_id bigint, n_lines bigint", ["product_id"], work)
 
 
 def stream_product_frequency(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -190,16 +201,17 @@ def stream_department_daypart_counts(spark: SparkSession, base_dir: str,
 def running_orders_by_dow_hour(spark: SparkSession, sources: Sources, work: str) -> DataFrame:
     """Order counts per (day, hour), each order counted once in its latest version.
 
-    State holds the latest (loaded_at, day, hour) per order; a correction replaces
-    it, which moves the order to its new cell when the counts are re-derived.
+    State holds the latest (loaded_at, day, hour) per order; each micro-batch logs
+    the orders whose latest version changed, so a correction moves its order to the
+    new cell when the cells are counted over the resolved log.
     """
     latest = (sources.order_log(spark).groupBy("order_id")
-              .agg(F.max(F.struct("loaded_at", "order_dow", "order_hour_of_day")).alias("v")))
-    return _aggregate_to_table(
-        spark, latest, "order_dow int, order_hour_of_day int, n_orders bigint", work,
-        finish=lambda df: df.groupBy(F.col("v.order_dow").alias("order_dow"),
-                                     F.col("v.order_hour_of_day").alias("order_hour_of_day"))
-        .agg(F.count(F.lit(1)).alias("n_orders")))
+              .agg(F.max(F.struct("loaded_at", "order_dow", "order_hour_of_day")).alias("v"))
+              .select("order_id", F.col("v.order_dow").alias("order_dow"),
+                      F.col("v.order_hour_of_day").alias("order_hour_of_day")))
+    return _updates_to_log(
+        spark, latest, "order_id bigint, order_dow int, order_hour_of_day int", ["order_id"], work,
+        finish=lambda df: df.groupBy("order_dow", "order_hour_of_day").agg(F.count(F.lit(1)).alias("n_orders")))
 
 
 def stream_orders_by_dow_hour(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -222,16 +234,17 @@ def running_user_activity(spark: SparkSession, sources: Sources, work: str) -> D
         F.lit(1).alias("is_line"))
     per_order = (orders.unionByName(lines).groupBy("order_id")
                  .agg(F.max("ov").alias("ov"), F.count("ov").alias("n_loads"),
-                      F.sum("is_line").alias("n_lines")))
+                      F.sum("is_line").alias("n_lines"))
+                 .select("order_id", F.col("ov.user_id").alias("user_id"), "n_loads", "n_lines"))
 
     def finish(df: DataFrame) -> DataFrame:
         return (df.where(F.col("n_loads") > 0)
-                .groupBy(F.col("ov.user_id").alias("user_id"))
+                .groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("n_orders"), F.sum("n_lines").cast("bigint").alias("n_items"))
                 .where(F.col("n_items") > 0))
 
-    return _aggregate_to_table(spark, per_order, "user_id bigint, n_orders bigint, n_items bigint",
-                               work, finish)
+    return _updates_to_log(spark, per_order, "order_id bigint, user_id bigint, n_loads bigint, n_lines bigint",
+                           ["order_id"], work, finish)
 
 
 def stream_user_activity(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
