@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import WEEKEND_DAYS, is_evening, is_morning, ratio
@@ -115,8 +115,7 @@ def dow_daypart_counts(grid: DataFrame, days: Sequence[int] = WEEKEND_DAYS,
                   F.coalesce(F.sum(F.when(is_evening(hour), F.col("n_lines"))), F.lit(0)).cast("bigint").alias("n_evening")))
     if group:
         return counts
-    spark = SparkSession.getActiveSession() or grid.sparkSession
-    listed = spark.createDataFrame([(int(d),) for d in days], "order_dow int")
+    listed = grid.sparkSession.createDataFrame([(int(d),) for d in days], "order_dow int")
     return (F.broadcast(listed).join(counts, "order_dow", "left")
             .select("order_dow",
                     F.coalesce("n_morning", F.lit(0)).cast("bigint").alias("n_morning"),
