@@ -102,3 +102,10 @@ def user_products(current: DataFrame, lines: DataFrame) -> DataFrame:
 def lines_with_orders(lines: DataFrame, current: DataFrame) -> DataFrame:
     """Each line that has a current order, with all of the order's columns."""
     return lines.join(current, "order_id")
+
+
+def basket_size_by_dow(current: DataFrame, lines: DataFrame) -> DataFrame:
+    """``order_dow, n_orders, avg_basket_size`` over current orders that have lines."""
+    return (current.select("order_id", "order_dow").join(basket_sizes(lines), "order_id")
+            .groupBy("order_dow").agg(F.count(F.lit(1)).alias("n_orders"),
+                                      F.avg("basket_size").alias("avg_basket_size")))

@@ -398,3 +398,31 @@ SELECT count(*) AS n_pairs,
             THEN covar_samp(n_orders, n_items) / (stddev_samp(n_orders) * stddev_samp(n_items)) END AS pearson_r
 FROM a
 """
+
+
+def basket_size_by_dow(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean basket size per weekday: are weekend baskets bigger?"""
+    return U.basket_size_by_dow(orders_now(spark, base_dir, "order_dow"),
+                                all_lines(spark, base_dir, ("order_id",)))
+
+
+BASKET_SIZE_BY_DOW_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {ALL_LINES_CTE},
+sizes AS (SELECT order_id, count(*) AS basket_size FROM lines GROUP BY order_id)
+SELECT order_dow, count(*) AS n_orders, avg(basket_size) AS avg_basket_size
+FROM cur JOIN sizes USING (order_id) GROUP BY order_dow
+"""
+
+
+def product_reorder_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product, the mean days since the previous order over the lines that reordered it."""
+    return P.product_reorder_gap(all_lines(spark, base_dir, ("order_id", "product_id", "reordered")),
+                                 orders_now(spark, base_dir, "days_since_prior_order"))
+
+
+PRODUCT_REORDER_GAP_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {ALL_LINES_CTE}
+SELECT product_id, count(*) AS n_reorders, avg(days_since_prior_order) AS avg_days
+FROM lines JOIN cur USING (order_id)
+WHERE product_id IS NOT NULL AND reordered = 1 GROUP BY product_id
+"""
