@@ -27,6 +27,11 @@ def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS n_rows, "
+    f"(SELECT count(*) FROM (DESCRIBE {name})) AS n_columns" for name in TABLE_NAMES)
+
+
 def distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return U.distinct_counts(read_table(spark, base_dir, "basket_orders"),
                              all_lines(spark, base_dir, ("order_id",)))

@@ -69,6 +69,15 @@ def results_json_export(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.createDataFrame(rows, "result string, n_written bigint, n_read bigint, n_differing bigint")
 
 
+RESULTS_JSON_EXPORT_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {ALL_LINES_CTE},
+s AS (SELECT count(DISTINCT order_id) AS n FROM lines),
+d AS (SELECT count(DISTINCT order_dow) + max(CASE WHEN order_dow IS NULL THEN 1 ELSE 0 END) AS n FROM cur)
+SELECT 'basket_size' AS result, n AS n_written, n AS n_read, 0 AS n_differing FROM s
+UNION ALL SELECT 'orders_by_dow', n, n, 0 FROM d
+"""
+
+
 def split_lines_by_eval_set(spark: SparkSession, base_dir: str,
                             quarantine_dir: str | None = None) -> DataFrame:
     """Count lines per (table, status) and write orphan and misplaced lines to a quarantine table."""
