@@ -60,12 +60,16 @@ def results_json_export(spark: SparkSession, base_dir: str, out_dir: str | None
         "orders_by_dow": TM.orders_by_dow(orders_now(spark, base_dir, "order_dow")),
     }
     rows = []
-    for name, df in results.items():
-        path = f"{out_dir}/{name}"
-        files.write_json_result(df, path)
-        back = files.read_json_result(spark, path, df.schema)
-        n_written = df.count()
-        rows.append((name, n_written, back.count(), files.multiset_difference_count(df, back)))
+    for name, result in results.items():
+        # the result is written, counted and compared: compute it once
+        df = result.persist()
+        try:
+            path = f"{out_dir}/{name}"
+            files.write_json_result(df, path)
+            back = files.read_json_result(spark, path, df.schema)
+            rows.append((name, *files.compare_multisets(df, back)))
+        finally:
+            df.unpersist()
     return spark.createDataFrame(rows, "result string, n_written bigint, n_read bigint, n_differing bigint")
 
 

@@ -32,13 +32,17 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_TEXT_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+             multi_line: bool | None = None) -> DataFrame:
     """Read CSV files with a header and bind the declared types by header name.
 
     Columns are read as text and cast by name, so files may order their columns
     freely and carry extra ones. ``multi_line`` allows quoted line breaks inside
-    text (each file is then read by one task).
+    text, at the price of reading each file in one task; by default it is on only
+    for tables with text columns, so purely numeric tables are split across tasks.
     """
+    if multi_line is None:
+        multi_line = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
     raw = (spark.read.options(**_CSV_TEXT_OPTIONS)
            .option("multiLine", "true" if multi_line else "false")
            .option("emptyValue", _EMPTY_MARK)
@@ -60,8 +64,22 @@ def read_json_result(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).json(path)
 
 
+def compare_multisets(a: DataFrame, b: DataFrame) -> tuple[int, int, int]:
+    """``(rows of a, rows of b, rows present more often on one side than the other)``.
+
+    One aggregation over the union of both sides, tagged +1 and -1 and grouped by
+    every column (NULLs group together), so the comparison costs one shuffle with
+    map-side combining.
+    """
+    cols = a.columns
+    tagged = (a.select(*cols, F.lit(1).alias("_side"))
+              .unionByName(b.select(*cols, F.lit(-1).alias("_side"))))
+    per_row = tagged.groupBy(*cols).agg(
+        F.count_if(F.col("_side") == 1).alias("_na"), F.count_if(F.col("_side") == -1).alias("_nb"))
+    row = per_row.agg(F.sum("_na"), F.sum("_nb"), F.sum(F.abs(F.col("_na") - F.col("_nb")))).first()
+    return int(row[0] or 0), int(row[1] or 0), int(row[2] or 0)
+
+
 def multiset_difference_count(a: DataFrame, b: DataFrame) -> int:
     """Rows present more often on one side than on the other (NULLs compare equal)."""
-    cols = a.columns
-    b = b.select(*cols)
-    return a.exceptAll(b).count() + b.exceptAll(a).count()
+    return compare_multisets(a, b)[2]
