@@ -93,17 +93,20 @@ UNION ALL SELECT order_id, product_id FROM order_products_train
 """
 
 
-def order_lookup(spark: SparkSession, base_dir: str, order_id: int | str = 2) -> DataFrame:
-    """All lines of one order, from both tables, tagged with their source table."""
+def order_lookup(spark: SparkSession, base_dir: str, order_id: int | str = "1") -> DataFrame:
+    """All lines of one order, from both tables, tagged with their source table.
+
+    The id may be given as text, as order ids arrive from request parameters.
+    """
     return L.order_lookup(all_tagged_lines(spark, base_dir), order_id)
 
 
 ORDER_LOOKUP_SQL = """
 SELECT order_id, product_id, add_to_cart_order, reordered, 'prior' AS source
-FROM order_products_prior WHERE order_id = 2
+FROM order_products_prior WHERE order_id = 1
 UNION ALL
 SELECT order_id, product_id, add_to_cart_order, reordered, 'train' AS source
-FROM order_products_train WHERE order_id = 2
+FROM order_products_train WHERE order_id = 1
 """
 
 
