@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlens.operators.joins import dimension
 from cartlens.operators.orders import current_orders
 from cartlens.sources.tables import ORDERS
 
@@ -73,10 +74,20 @@ class CurrentOrdersTable(SnapshotTable):
         super().__init__(spark, path, ORDERS)
 
     def merge(self, updates: DataFrame) -> int:
-        """Merge landed order rows; older loads never replace newer ones."""
+        """Merge landed order rows; older loads never replace newer ones.
+
+        Only orders named in ``updates`` are re-resolved: their ids (as many as the
+        batch holds, broadcast after a size check) split the current snapshot into
+        untouched rows, which stream through unchanged, and touched rows, which are
+        resolved together with the new loads.
+        """
         base = self.read()
-        return self.commit(current_orders(base.unionByName(updates.select(*base.columns)),
-                                          clean_set=True))
+        updates = updates.select(*base.columns)
+        keys = dimension(updates.select("order_id").distinct())
+        untouched = base.join(keys, "order_id", "left_anti")
+        touched = base.join(keys, "order_id", "left_semi")
+        resolved = current_orders(touched.unionByName(updates), clean_set=True)
+        return self.commit(untouched.unionByName(resolved.select(*base.columns)))
 
 
 class UpdateLog:
