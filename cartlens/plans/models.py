@@ -7,33 +7,39 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlens.operators import mining as M
 from cartlens.operators import prediction as PR
 from cartlens.plans.common import orders_now
+from cartlens.session import scratch_dir
 from cartlens.sources.tables import read_table
 
 
-def reorder_prediction(spark: SparkSession, base_dir: str, metrics_dir: str | None = None) -> DataFrame:
+def reorder_prediction(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score each train line's product with the probability that the customer reorders it.
 
     The model sees prior orders and prior lines only; the train lines' own
-    ``reordered`` flags are used solely for the optional evaluation, whose area
-    under the ROC curve is written to ``metrics_dir`` when one is given.
+    ``reordered`` flags are used solely to evaluate it. The scores are written to
+    ``out_dir/scores`` and the area under the ROC curve to ``out_dir/metrics``; the
+    returned DataFrame reads the written scores, so scoring runs once.
     """
+    out_dir = out_dir or scratch_dir(spark, "reorder_prediction")
     prior = read_table(spark, base_dir, "order_products_prior")
     train = read_table(spark, base_dir, "order_products_train")
     current = orders_now(spark, base_dir, "user_id", "order_number").persist()
     # The training examples and the scored rows start from the same prior lines
-    # and product measures; keep them while the model is fitted and evaluated.
+    # and product measures; keep them while the model is fitted and applied.
     lines = PR.prior_user_lines(prior, current).persist()
     products = PR.product_features(prior).persist()
+    # The fit passes over the examples several times (scaling, then each iteration).
+    examples = PR.training_examples(lines, products).persist()
     try:
-        model = PR.fit_reorder_model(PR.training_examples(lines, products))
-        scored = PR.score_reorders(model, PR.scoring_rows(lines, products, train, current))
-        if metrics_dir:
-            auc = PR.reorder_auc(scored, PR.train_labels(train))
-            spark.createDataFrame([("area_under_roc", float(auc))], "metric string, value double") \
-                .write.mode("overwrite").json(metrics_dir)
+        model = PR.fit_reorder_model(examples)
+        PR.score_reorders(model, PR.scoring_rows(lines, products, train, current)) \
+            .write.mode("overwrite").parquet(f"{out_dir}/scores")
     finally:
-        for df in (products, lines, current):
+        for df in (examples, products, lines, current):
             df.unpersist()
+    scored = spark.read.parquet(f"{out_dir}/scores")
+    auc = PR.reorder_auc(scored, PR.train_labels(train))
+    spark.createDataFrame([("area_under_roc", float(auc))], "metric string, value double") \
+        .write.mode("overwrite").json(f"{out_dir}/metrics")
     return scored
 
 

@@ -73,11 +73,11 @@ def test_support_search_reports_first_sufficient_support(spark, base):
 def test_reorder_model_auc(spark, data_root, scratch):
     for scale in ("sf0.001", "sf0.01"):
         base = os.path.join(data_root, scale)
-        scored = models.reorder_prediction(spark, base, metrics_dir=f"{scratch}/{scale}")
+        scored = models.reorder_prediction(spark, base, out_dir=f"{scratch}/{scale}")
         rows = scored.collect()
         assert all(0.0 <= r.p_reorder <= 1.0 for r in rows)
         assert len({(r.order_id, r.product_id) for r in rows}) == len(rows)
-        auc = spark.read.json(f"{scratch}/{scale}").first().value
+        auc = spark.read.json(f"{scratch}/{scale}/metrics").first().value
         assert auc >= 0.75
 
 
