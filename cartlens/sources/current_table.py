@@ -56,16 +56,6 @@ class SnapshotTable:
             .write.mode("append").json(self._log)
         return new
 
-    def upsert(self, updates: DataFrame, keys: Sequence[str]) -> int:
-        """Replace the rows whose ``keys`` appear in ``updates``; keep all others."""
-        tagged_old = self.read().withColumn("_rank", F.lit(0))
-        tagged_new = updates.select(*tagged_old.columns[:-1]).withColumn("_rank", F.lit(1))
-        w = Window.partitionBy(*keys).orderBy(F.desc("_rank"))
-        merged = (tagged_old.unionByName(tagged_new)
-                  .withColumn("_keep", F.row_number().over(w))
-                  .where(F.col("_keep") == 1).drop("_keep", "_rank"))
-        return self.commit(merged)
-
 
 class CurrentOrdersTable(SnapshotTable):
     """One row per order: its latest load. Merges are commutative and idempotent."""
@@ -108,12 +98,17 @@ class UpdateLog:
         updates.select(*self.schema.fieldNames()).write.mode("overwrite") \
             .parquet(f"{self.path}/batch_id={int(batch_id)}")
 
-    def read(self, keys: Sequence[str]) -> DataFrame:
+    def read_all(self) -> DataFrame:
+        """Every logged row with its ``batch_id``."""
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
-            log = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+            return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
         except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], full)
+
+    def read(self, keys: Sequence[str]) -> DataFrame:
+        """Per key, the row of the highest batch."""
+        log = self.read_all()
         w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
         return (log.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
                 .select(*self.schema.fieldNames()))

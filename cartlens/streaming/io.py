@@ -52,13 +52,6 @@ def snapshot_writer(table: SnapshotTable,
     return write
 
 
-def upsert_writer(table: SnapshotTable, keys: list[str]):
-    """A ``foreachBatch`` function upserting each update-mode batch by ``keys``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, keys)
-    return write
-
-
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to drain its input and stop."""
     query.awaitTermination()

@@ -21,7 +21,7 @@ from cartlens.session import scratch_dir
 from cartlens.sources.current_table import CurrentOrdersTable, SnapshotTable, UpdateLog
 from cartlens.sources.tables import LINES, ORDERS, read_table, table_path
 from cartlens.streaming.io import (line_stream, read_parquet_stream, run_until_caught_up,
-                                   single_file_glob, snapshot_writer, upsert_writer)
+                                   single_file_glob, snapshot_writer)
 
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered", "source"]
 
@@ -258,21 +258,19 @@ def daily_load_counts(spark: SparkSession, sources: Sources, work: str,
 
     Rows whose ``loaded_at`` is older than the latest seen minus ``allowed_lateness``
     are dropped as too late, and exact repeats (same order and load time) within the
-    watermark count once. Each micro-batch's per-day counts are stored under its
-    batch id, so a replayed batch replaces itself, and the table sums them.
+    watermark count once. Each micro-batch's per-day counts are logged under its
+    batch id, so a replayed batch replaces itself, and reading sums the batches.
     """
     fresh = (sources.order_log(spark).withWatermark("loaded_at", allowed_lateness)
              .dropDuplicatesWithinWatermark(["order_id", "loaded_at"]))
-    table = SnapshotTable(spark, f"{work}/per_batch", "batch_id bigint, load_date date, n_orders bigint")
+    log = UpdateLog(spark, f"{work}/per_batch", "load_date date, n_orders bigint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = (batch.groupBy(F.to_date("loaded_at").alias("load_date"))
-                  .agg(F.count(F.lit(1)).alias("n_orders"))
-                  .select(F.lit(batch_id).cast("bigint").alias("batch_id"), "load_date", "n_orders"))
-        table.upsert(counts, ["batch_id", "load_date"])
+        log.write(batch.groupBy(F.to_date("loaded_at").alias("load_date"))
+                  .agg(F.count(F.lit(1)).alias("n_orders")), batch_id)
 
     _start(fresh, "append", f"{work}/_checkpoint", write)
-    return (table.read().groupBy("load_date")
+    return (log.read_all().groupBy("load_date")
             .agg(F.sum("n_orders").cast("bigint").alias("n_orders")))
 
 
