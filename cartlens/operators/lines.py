@@ -47,17 +47,17 @@ def order_lookup(lines: DataFrame, order_id: int | str) -> DataFrame:
 def line_quality_report(tagged: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Counts of each kind of dirty line per ``source`` table.
 
-    The lines are shuffled once, by ``order_id``. Exact repeats (whole rows) and
-    repeated products (an order's product at several positions) are both groups
-    within one order, and the order-key table is partitioned the same way by its
-    own de-duplication, so everything after that shuffle runs where the rows are.
-    Catalogue membership is a broadcast lookup after a size check.
+    Lines are counted per whole row (exact repeats) and then per (order, product)
+    (repeated products), both with map-side combining and keyed by more than the
+    order, so even an order holding a large share of all lines is spread over many
+    tasks. Only one row per (order, product) meets the order keys, in a join whose
+    skewed partitions adaptive execution splits; catalogue membership is a
+    broadcast lookup after a size check.
     """
     cols = ["source", "order_id", "product_id", "add_to_cart_order", "reordered"]
     order_keys = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
     product_keys = dimension(products.select("product_id").distinct().withColumn("_known", F.lit(True)))
-    rows = (tagged.select(*cols).repartition("order_id")
-            .groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")))
+    rows = tagged.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     pairs = (rows.groupBy("source", "order_id", "product_id")
              .agg(F.sum("_copies").alias("_n"), F.count(F.lit(1)).alias("_variants")))
     flagged = (pairs.join(order_keys, "order_id", "left")
