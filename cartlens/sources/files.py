@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlens.sources.tables import bind_schema
+from cartlens.sources.tables import SCHEMAS, TABLE_NAMES, bind_schema
 
 # Timestamps in landing files: ISO 8601 with microseconds and zone offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -32,15 +32,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_TEXT_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multi_line: bool | None = None) -> DataFrame:
     """Read CSV files with a header and bind the declared types by header name.
 
     Columns are read as text and cast by name, so files may order their columns
-    freely and carry extra ones. ``multi_line`` allows quoted line breaks inside
-    text, at the price of reading each file in one task; by default it is on only
-    for tables with text columns, so purely numeric tables are split across tasks.
+    freely and carry extra ones. Without a ``schema`` the types are inferred, which
+    costs an extra pass over the files. ``multi_line`` allows quoted line breaks
+    inside text, at the price of reading each file in one task; by default it is on
+    only for tables with text columns, so purely numeric tables are split across tasks.
     """
+    if schema is None:
+        return (spark.read.options(**_CSV_TEXT_OPTIONS)
+                .option("multiLine", "true" if multi_line else "false")
+                .option("inferSchema", "true").csv(path))
     if multi_line is None:
         multi_line = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
     raw = (spark.read.options(**_CSV_TEXT_OPTIONS)
@@ -55,6 +60,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     return bind_schema(typed, schema)
 
 
+def load_csv_tables(spark: SparkSession, folder: str,
+                    names: tuple[str, ...] = TABLE_NAMES) -> dict[str, DataFrame]:
+    """The shop tables from ``<folder>/<name>.csv`` (a file or a folder of parts)."""
+    return {name: read_csv(spark, f"{folder.rstrip('/')}/{name}.csv", SCHEMAS[name]) for name in names}
+
+
 def write_json_result(df: DataFrame, path: str) -> None:
     """Write one named result as JSON lines, replacing an earlier run's folder."""
     df.write.mode("overwrite").json(path)

@@ -80,3 +80,9 @@ def read_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame
     """The prior and train line tables."""
     return (read_table(spark, base_dir, "order_products_prior"),
             read_table(spark, base_dir, "order_products_train"))
+
+
+def load_tables(spark: SparkSession, base_dir: str,
+                names: tuple[str, ...] = TABLE_NAMES) -> dict[str, DataFrame]:
+    """All shop tables under ``base_dir`` by name, each with its declared types."""
+    return {name: read_table(spark, base_dir, name) for name in names}

@@ -97,3 +97,22 @@ def test_report_jobs_write_named_folders(spark, scratch, tmp_path_factory):
     by = {(r.result, r.item): r.value for r in df.collect()}
     assert by[("n_orders", "")] == 10 and by[("avg_days", "4")] is None
     assert by[("orders_by_hour", "null")] == 1
+
+
+def test_csv_folder_loads_every_table(spark, scratch, tmp_path_factory):
+    from cartlens.sources.tables import load_tables
+    folder = write_shop(spark, str(tmp_path_factory.mktemp("shop_csv_src")))
+    tables = load_tables(spark, folder)
+    for name, df in tables.items():
+        files.write_csv(df, f"{scratch}/csv/{name}.csv")
+    loaded = files.load_csv_tables(spark, f"{scratch}/csv")
+    for name, df in tables.items():
+        assert files.compare_multisets(df, loaded[name].select(*df.columns))[2] == 0
+
+
+def test_csv_without_schema_infers_types(spark, scratch):
+    # Made-up export for the test.
+    with open(f"{scratch}/d.csv", "w") as fh:
+        fh.write("department_id,department\n1,frozen\n2,bakery\n")
+    df = files.read_csv(spark, f"{scratch}/d.csv")
+    assert dict(df.dtypes) == {"department_id": "int", "department": "string"}
