@@ -16,7 +16,9 @@ def dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
 
     Fact tables here are skewed by product (one product sits on about a tenth of
     all lines), so joining them to the catalogue by broadcast avoids a hot shuffle
-    partition. The row count is checked first; a larger side is joined by shuffle.
+    partition. The row count is checked first, reading at most ``max_rows + 1``
+    rows so that a large side is not counted in full; a larger side is joined by
+    shuffle.
     """
-    n = df.count()
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
