@@ -116,3 +116,15 @@ def test_csv_without_schema_infers_types(spark, scratch):
         fh.write("department_id,department\n1,frozen\n2,bakery\n")
     df = files.read_csv(spark, f"{scratch}/d.csv")
     assert dict(df.dtypes) == {"department_id": "int", "department": "string"}
+
+
+def test_update_log_replays_and_resolves_latest(spark, scratch):
+    from cartlens.sources.current_table import UpdateLog
+    log = UpdateLog(spark, f"{scratch}/log", "k bigint, v bigint")
+    assert log.read(["k"]).count() == 0
+    log.write(spark.createDataFrame([(1, 10), (2, 20), (None, 5)], "k bigint, v bigint"), 0)
+    log.write(spark.createDataFrame([(1, 11)], "k bigint, v bigint"), 1)
+    log.write(spark.createDataFrame([(1, 11)], "k bigint, v bigint"), 1)  # replayed batch
+    got = sorted((r.k if r.k is not None else -1, r.v) for r in log.read(["k"]).collect())
+    assert got == [(-1, 5), (1, 11), (2, 20)]
+    assert log.read_all().count() == 4
