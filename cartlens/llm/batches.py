@@ -120,3 +120,43 @@ def lower_ascii() -> np.ndarray:
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
     return table
+
+
+class Lookup:
+    """Values of 64-bit keys, found by open addressing for whole arrays at a time."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.keys, self.values = keys.astype(np.uint64), values
+        self.bits = max(4, int(4 * len(keys)).bit_length())
+        self.slots = np.full(1 << self.bits, -1, np.int32)
+        left, slot = np.arange(len(keys)), self._slot(self.keys)
+        while len(left):
+            free = self.slots[slot] < 0
+            self.slots[slot[free]] = left[free]
+            out = self.slots[slot] != left
+            left, slot = left[out], (slot[out] + 1) & (len(self.slots) - 1)
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def get(self, keys: np.ndarray, missing: float = 0.0) -> np.ndarray:
+        keys = keys.astype(np.uint64, copy=False)
+        out = np.full(len(keys), missing, self.values.dtype)
+        if not len(self.keys):
+            return out
+        slot, left = self._slot(keys), None
+        while True:
+            at = self.slots[slot]
+            wanted = keys if left is None else keys[left]
+            hit = (self.keys[at] == wanted) & (at >= 0)
+            if left is None:
+                out[hit] = self.values[at[hit]]
+                left = np.flatnonzero(~hit & (at >= 0))
+                slot = slot[left]
+            else:
+                out[left[hit]] = self.values[at[hit]]
+                on = ~hit & (at >= 0)
+                left, slot = left[on], slot[on]
+            if not len(left):
+                return out
+            slot = (slot + 1) & (len(self.slots) - 1)
