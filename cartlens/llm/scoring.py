@@ -26,7 +26,7 @@ from cartlens.llm.batches import Lookup, lower_ascii, share, slices, span_hashes
 from cartlens.session import scratch_dir
 
 #: Bytes of context.
-DEPTH = 5
+DEPTH = 6
 #: Text of one block.
 BLOCK_BYTES = 16 << 20
 #: Follows each text, and stands before it as the context of its first bytes. Not a byte of UTF-8.
