@@ -7,8 +7,9 @@ documents and then stay fixed, so the probability of a byte after its context is
 number, which is worked out once for each that occurs.
 
 Documents are stored in compressed blocks. Each block lists its distinct contexts and
-words once, these meet their counts in a join, and the answers go back to the block.
-So no table of counts has to fit into one task, however large the corpus.
+words once. The lists are dealt by hash into buckets, where those of all blocks meet
+and are counted, and the answers go back to the blocks. So no table of counts has to
+fit into one task, however large the corpus.
 """
 
 from __future__ import annotations
@@ -19,16 +20,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.batches import Lookup, lower_ascii, share, slices, span_hashes, words
+from cartlens.llm.batches import Lookup, lower_ascii, scrambled, share, slices, span_hashes, words
 from cartlens.session import scratch_dir
 
 #: Bytes of context.
-DEPTH = 6
+DEPTH = 5
 #: Text of one block.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 24 << 20
+#: Text of which the contexts and words make one bucket's share, over all blocks.
+BUCKET_TEXT = 48 << 20
 #: Follows each text, and stands before it as the context of its first bytes. Not a byte of UTF-8.
 END = 255
 
@@ -112,10 +115,23 @@ def _merged(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return found, np.bincount(at, np.concatenate([n for _, n in pairs]), len(found)).astype(np.int64)
 
 
-def occurrences(packed: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """The distinct contexts and words (``key``) of each block and how often training texts of the block have them."""
+def _squeezed(values: np.ndarray) -> bytes:
+    return zlib.compress(values.tobytes(), 1)
+
+
+def _keys_of(stored: bytes) -> np.ndarray:
+    """Keys in rising order, of which the differences are stored."""
+    return np.cumsum(np.frombuffer(zlib.decompress(stored), np.uint64))
+
+
+def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
+    return (scrambled(keys) % np.uint64(buckets)).astype(np.int64)
+
+
+def occurrences(packed: DataFrame, depth: int, buckets: int) -> DataFrame:
+    """For each block and bucket: the distinct contexts and words there, and how often training texts have them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in (batch.slice(k, 1).to_pylist()[0] for batch in batches for k in range(batch.num_rows)):
             train, pairs = np.array(row["train"], bool), []
             for first, texts in _parts(row["texts"], len(train)):
                 learnt = train[first:first + len(texts)]
@@ -124,15 +140,40 @@ def occurrences(packed: DataFrame, depth: int = DEPTH) -> DataFrame:
                 for k in range(1, depth):
                     held[ends[:-1] + k] = False
                 held[ends[-1] + 1:] = False
-                of = np.repeat(learnt, ends - starts + 1)
-                pairs.append(_counted(codes[held], of))
+                pairs.append(_counted(codes[held], np.repeat(learnt, ends - starts + 1)))
                 hashes, rows = _tokens(texts)
                 pairs.append(_counted(hashes, learnt[rows]))
-            pairs.append((np.array([_END_KEY]), np.array([train.sum()])))
-            keys, n = _merged(pairs)
-            yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "block": np.full(len(keys), row["block"]), "n": n})
+            keys, n = _merged([*pairs, (np.array([_END_KEY]), np.array([train.sum()]))])
+            of = _bucket(keys, buckets)
+            order = np.argsort(of, kind="stable")
+            edges = np.searchsorted(of[order], np.arange(buckets + 1))
+            parts = [(k, order[a:b]) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+            yield pa.RecordBatch.from_pydict({
+                "bucket": [k for k, _ in parts], "block": [row["block"]] * len(parts),
+                "keys": [_squeezed(np.diff(keys[at], prepend=np.uint64(0))) for _, at in parts],
+                "n": [_squeezed(n[at]) for _, at in parts]})
+
+    return packed.mapInArrow(count, "bucket long, block long, keys binary, n binary")
+
 
-    return packed.mapInArrow(count, "key long, block long, n long")
+def _bucket_totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of a bucket and how often each occurs in all training texts."""
+    return _merged([(_keys_of(k.as_py()), np.frombuffer(zlib.decompress(n.as_py()), np.int64))
+                    for k, n in zip(table["keys"], table["n"])])
+
+
+def totals(lists: DataFrame) -> DataFrame:
+    """How often training texts have each context (``key``, ``total``), and two sums over words for each bucket.
+
+    Rows with key -1 have the number of words, those with -2 that of different ones.
+    """
+    def add(table: pa.Table) -> pa.Table:
+        keys, n = _bucket_totals(table)
+        at = int(np.searchsorted(keys, np.uint64(1 << 63)))
+        return pa.table({"key": np.append(keys[:at].view(np.int64), [-1, -2]),
+                         "total": np.append(n[:at], [n[at:].sum(), np.count_nonzero(n[at:])])})
+
+    return lists.groupBy("bucket").applyInArrow(add, "key long, total long")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -204,8 +245,8 @@ def log_probabilities(keys: np.ndarray, tree: dict[int, Level], depth: int) -> n
     return total
 
 
-def _tree_values(grams: DataFrame, depth: int, parts: int) -> DataFrame:
-    """The log10 probability of each key, from how often each occurs (``key``, ``total``).
+def _tree_values(grams: DataFrame, depth: int, parts: int, buckets: int) -> DataFrame:
+    """The log10 probability of each key and its bucket, from how often each occurs (``key``, ``total``).
 
     Contexts are grouped by their two nearest bytes. What lies above, at most 256
     contexts of one byte and the empty one, is combined on the driver and shared.
@@ -232,9 +273,21 @@ def _tree_values(grams: DataFrame, depth: int, parts: int) -> DataFrame:
         for d, (ids, zeros, ones, own_share) in enumerate(shared.value):
             tree[d] = Level(ids, zeros, ones, np.zeros(len(ids)))
             tree[d].own_share = own_share
-        return pa.table({"key": table["key"], "value": log_probabilities(keys, tree, depth)})
+        return pa.table({"bucket": _bucket(keys, buckets), "key": table["key"], "value": log_probabilities(keys, tree, depth)})
+
+    return grouped.applyInArrow(values, "bucket long, key long, value double")
+
+
+def answers(lists: DataFrame, values: DataFrame) -> DataFrame:
+    """Each block's lists with the value of each key: a context's log10 probability, a word's total."""
+    def answer(left: pa.Table, right: pa.Table) -> pa.Table:
+        keys, n = _bucket_totals(left)
+        value = n.astype(float)
+        value[np.searchsorted(keys, right["key"].to_numpy().view(np.uint64))] = right["value"].to_numpy().astype(np.float32)
+        return pa.table({"block": left["block"], "keys": left["keys"], "values": pa.array(
+            [_squeezed(value[np.searchsorted(keys, _keys_of(k.as_py()))]) for k in left["keys"]], pa.binary())})
 
-    return grouped.applyInArrow(values, "key long, value double")
+    return lists.groupBy("bucket").cogroup(values.groupBy("bucket")).applyInArrow(answer, "block long, keys binary, values binary")
 
 
 def score_texts(documents: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text", depth: int = DEPTH,
@@ -250,23 +303,19 @@ def score_texts(documents: DataFrame, train: Column, doc_id: str = "doc_id", tex
     spark, path = documents.sparkSession, scratch_dir(documents.sparkSession, "scores")
     blocks(documents, doc_id, text, train, block_bytes).write.parquet(f"{path}/blocks")
     packed = spark.read.parquet(f"{path}/blocks")
-    by_key = Window.partitionBy("key")
-    (occurrences(packed, depth)
-     .select("key", "block", F.sum("n").over(by_key).alias("total"),
-             (F.row_number().over(by_key.orderBy("block")) == 1).alias("first"))
-     .write.parquet(f"{path}/counts"))
-    counts = spark.read.parquet(f"{path}/counts")
-    n, distinct, grams = (counts.where("first").agg(
-        F.sum(F.when(F.col("key") < 0, F.col("total"))), F.count_if((F.col("key") < 0) & (F.col("total") > 0)),
-        F.count_if(F.col("key") >= 0)).first())
-    parts = 1 + (grams or 0) // 100_000
-    _tree_values(counts.where("first and key >= 0"), depth, parts).write.parquet(f"{path}/values")
-    answers = (counts.where("key >= 0").join(spark.read.parquet(f"{path}/values"), "key").select("block", "key", "value")
-               .union(counts.where("key < 0").select("block", "key", F.col("total").cast("double"))))
+    buckets = 1 + packed.count() * block_bytes // BUCKET_TEXT
+    occurrences(packed, depth, buckets).write.parquet(f"{path}/lists")
+    lists = spark.read.parquet(f"{path}/lists")
+    totals(lists).write.parquet(f"{path}/totals")
+    counted = spark.read.parquet(f"{path}/totals")
+    n, distinct, grams = counted.agg(F.sum(F.when(F.col("key") == -1, F.col("total"))),
+                                     F.sum(F.when(F.col("key") == -2, F.col("total"))), F.count_if(F.col("key") >= 0)).first()
+    values = _tree_values(counted.where("key >= 0"), depth, 1 + (grams or 0) // 100_000, buckets)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
-        keys, value = right["key"].to_numpy().view(np.uint64), right["value"].to_numpy()
+        keys = np.concatenate([_keys_of(k.as_py()) for k in right["keys"]])
+        value = np.concatenate([np.frombuffer(zlib.decompress(v.as_py()), float) for v in right["values"]])
         gram = keys < np.uint64(1 << 63)
         tree, known = Lookup(keys[gram], value[gram]), Lookup(keys[~gram], value[~gram])
         size = len(row["ids"])
@@ -283,7 +332,7 @@ def score_texts(documents: DataFrame, train: Column, doc_id: str = "doc_id", tex
         return pa.table({"doc_id": pa.array(row["ids"], pa.int64()), "n_tokens": out[0].astype(np.int64),
                          "n_known": out[1].astype(np.int64), "base": out[2], "score": out[3], "n_bytes": out[4]})
 
-    scored = packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    scored = packed.groupBy("block").cogroup(answers(lists, values).groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, base double, score double, n_bytes double")
     each = float(np.log10((n or 0) + 0.5 * ((distinct or 0) + 1)))
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(n or 0).cast("long").alias("train_tokens"),
