@@ -82,12 +82,21 @@ def scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte spans ``data[start:end]``, equal for equal bytes anywhere."""
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_MIX[data] * _powers(_BASE, max(len(data) - 1, 0))[:len(data)], out=total[1:])
-    shift = _powers(_INVERSE, len(data))
-    return scrambled((total[ends] - total[starts]) * shift[starts] + (ends - starts).astype(np.uint64))
+class SpanHashes:
+    """64-bit hashes of the byte spans of ``data``, equal for equal bytes anywhere."""
+
+    def __init__(self, data: np.ndarray):
+        self.total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_MIX[data] * _powers(_BASE, len(data))[:len(data)], out=self.total[1:])
+        self.shift = _powers(_INVERSE, len(data))
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return scrambled((self.total[ends] - self.total[starts]) * self.shift[starts] + (ends - starts).astype(np.uint64))
+
+    def windows(self, width: int) -> np.ndarray:
+        """Of the spans of ``width`` bytes at each place."""
+        n = max(0, len(self.total) - width)
+        return scrambled((self.total[width:] - self.total[:n]) * self.shift[:n] + np.uint64(width))
 
 
 def words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -14,7 +14,6 @@ fit into one task, however large the corpus.
 
 from __future__ import annotations
 
-import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -23,17 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.batches import Lookup, lower_ascii, scrambled, share, slices, span_hashes, words
+from cartlens.llm.batches import Lookup, SpanHashes, lower_ascii, scrambled, share, words
+from cartlens.llm.blocks import BLOCK_BYTES, END, blocks, rows_of, runs
 from cartlens.session import scratch_dir
 
 #: Bytes of context.
 DEPTH = 5
-#: Text of one block.
-BLOCK_BYTES = 24 << 20
 #: Text of which the contexts and words make one bucket's share, over all blocks.
 BUCKET_TEXT = 48 << 20
-#: Follows each text, and stands before it as the context of its first bytes. Not a byte of UTF-8.
-END = 255
 
 _LOWER = lower_ascii().tobytes()
 _TOKEN = np.ones(256, bool)
@@ -41,41 +37,6 @@ _TOKEN[[32, *range(9, 14), END]] = False
 _END_KEY = np.uint64((1 << 64) - 1)
 
 
-def blocks(documents: DataFrame, doc_id: str, text: str, train: Column, size: int = BLOCK_BYTES) -> DataFrame:
-    """The documents in lower case, packed into compressed blocks of about ``size`` bytes."""
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-            rows = pa.Table.from_batches(parts)
-            texts = [(t or "").encode().translate(_LOWER) for t in rows["text"].to_pylist()]
-            return pa.RecordBatch.from_pydict({
-                "block": [uuid.uuid4().int >> 65], "ids": [rows["id"].to_pylist()], "train": [rows["train"].to_pylist()],
-                "texts": [zlib.compress(bytes([END]).join(texts), 1)]})
-
-        held, total = [], 0
-        for part in (p for batch in batches for p in slices(batch, "text", size)):
-            held, total = [*held, part], total + part["text"].nbytes
-            if total >= size:
-                yield block(held)
-                held, total = [], 0
-        if held:
-            yield block(held)
-
-    rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"),
-                            F.coalesce(train, F.lit(False)).alias("train"))
-    return rows.mapInArrow(pack, "block long, ids array<long>, train array<boolean>, texts binary")
-
-
-def _parts(texts: bytes, n: int, size: int = 2 << 20) -> Iterator[tuple[int, list[bytes]]]:
-    """The texts of a block in runs of about ``size`` bytes, each with the number of its first text."""
-    first, run, total = 0, [], 0
-    for k, text in enumerate(zlib.decompress(texts).split(bytes([END])) if n else []):
-        run.append(text)
-        total += len(text)
-        if total >= size or k == n - 1:
-            yield first, run
-            first, run, total = k + 1, [], 0
-
-
 def _contexts(texts: list[bytes], depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each byte and end: its context, nearest byte first, then itself, as one number.
 
@@ -97,7 +58,7 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     joined = np.frombuffer(bytes([END]).join([*texts, b""]), np.uint8)
     offsets = np.concatenate([[0], np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)])
     starts, ends, rows = words(joined, offsets, _TOKEN)
-    return span_hashes(joined, starts, ends) | np.uint64(1 << 63), rows
+    return SpanHashes(joined).of(starts, ends) | np.uint64(1 << 63), rows
 
 
 def _counted(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -131,9 +92,9 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
 def occurrences(packed: DataFrame, depth: int, buckets: int) -> DataFrame:
     """For each block and bucket: the distinct contexts and words there, and how often training texts have them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(k, 1).to_pylist()[0] for batch in batches for k in range(batch.num_rows)):
-            train, pairs = np.array(row["train"], bool), []
-            for first, texts in _parts(row["texts"], len(train)):
+        for row in rows_of(batches):
+            train, pairs = np.array(row["marks"], bool), []
+            for first, texts in runs(row["texts"]):
                 learnt = train[first:first + len(texts)]
                 codes, starts, ends = _contexts(texts, depth)
                 held = np.ones(len(codes), bool)
@@ -301,7 +262,7 @@ def score_texts(documents: DataFrame, train: Column, doc_id: str = "doc_id", tex
     told apart by 63-bit hashes.
     """
     spark, path = documents.sparkSession, scratch_dir(documents.sparkSession, "scores")
-    blocks(documents, doc_id, text, train, block_bytes).write.parquet(f"{path}/blocks")
+    blocks(documents, doc_id, text, train, block_bytes, _LOWER).write.parquet(f"{path}/blocks")
     packed = spark.read.parquet(f"{path}/blocks")
     buckets = 1 + packed.count() * block_bytes // BUCKET_TEXT
     occurrences(packed, depth, buckets).write.parquet(f"{path}/lists")
@@ -321,7 +282,7 @@ def score_texts(documents: DataFrame, train: Column, doc_id: str = "doc_id", tex
         size = len(row["ids"])
         out = np.zeros((5, size))
         ends_met = known.get(np.array([_END_KEY]))[0]
-        for first, texts in _parts(row["texts"], size):
+        for first, texts in runs(row["texts"]):
             here, m = slice(first, first + len(texts)), len(texts)
             codes, starts, ends = _contexts(texts, depth)
             summed = np.add.reduceat(np.append(tree.get(codes), 0.0), np.stack([starts, ends + 1], 1).ravel())[::2]
