@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm import decontamination, exact_duplicates, packing, quality
+from cartlens.llm import decontamination, exact_duplicates, near_duplicates, packing, quality
 from cartlens.session import scratch_dir
 
 
@@ -25,6 +25,12 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return marked.dropDuplicates(["doc_id", "text_sha256"]).select(*docs.columns)
 
 
+def unlike_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each class of near duplicates; documents without an id stay."""
+    classes = near_duplicates.near_copies(docs)
+    return docs.join(classes.where("doc_id != class_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
     found = decontamination.find_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
@@ -39,6 +45,7 @@ def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality", good_text),
     ("exact duplicates", distinct_texts),
+    ("near duplicates", unlike_texts),
     ("decontamination", without_benchmark),
     ("packing", sequences),
 ]
