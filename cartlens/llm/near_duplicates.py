@@ -217,7 +217,8 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
         for part in (p for batch in batches for p in slices(batch, text)):
             yield pa.RecordBatch.from_arrays([pa.array(shingles(part[text])[3].view(np.int64)), part[text]], ["node", "text"])
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    # Texts outgrow any broadcast, so they are joined in the same way at every size.
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().hint("merge")
     (documents.select(text).mapInArrow(name, "node long, text string").join(asked, "node", "left_semi")
      .groupBy("node").agg(F.any_value("text").alias("text")).write.parquet(f"{path}/texts"))
     _verified(pairs, spark.read.parquet(f"{path}/texts"), shared, least).write.parquet(f"{path}/links")
