@@ -87,7 +87,7 @@ def build_index(documents: DataFrame, path: str, doc_id: str = "doc_id", text: s
     listed = spark.createDataFrame(list(enumerate(slots)), "slot long, bucket int")
     (entries.withColumn("slot", _slot("key", len(slots).bit_length() - 1)).join(F.broadcast(listed), "slot").drop("slot")
      .repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/buckets"))
-    return spark.read.parquet(f"{path}/buckets").drop("bucket")
+    return spark.read.schema(entries.schema).parquet(f"{path}/buckets")
 
 
 def mark_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text",

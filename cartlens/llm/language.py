@@ -155,8 +155,9 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", order: Colu
         yield pa.RecordBatch.from_pydict({"weights": [w.astype(np.float32).tobytes()],
                                           "temperature": [temperature(scores, named[aside])]})
 
-    first = labelled.select(text, lang).orderBy(order if order is not None else F.xxhash64(text)).limit(sample)
-    made = first.coalesce(1).mapInArrow(learn, "weights binary, temperature double").first()
+    order = order if order is not None else F.xxhash64(text)
+    last = labelled.select(order.alias("at")).orderBy("at").limit(sample).agg(F.max("at")).first()[0]
+    made = labelled.where(order <= last).select(text, lang).limit(sample).coalesce(1).mapInArrow(learn, "weights binary, temperature double").first()
     w = np.frombuffer(made[0], np.float32).reshape(-1, len(languages))
     return Trained(languages, idf.astype(np.float32),
                    np.ascontiguousarray((SCALE * idf[:, None] * w[:-1]).T, np.float32), w[-1], made[1])
