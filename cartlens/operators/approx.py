@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.operators.joins import dimension
 
 
 def approx_distinct(df: DataFrame, column: str, lg_config_k: int = 14) -> DataFrame:
@@ -47,7 +46,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, candidate_share:
     kept = df.where(F.col(column).isNotNull()).select(column)
     candidates = (kept.freqItems([column], candidate_share)
                   .select(F.explode(f"{column}_freqItems").alias(column)))
-    counted = (kept.join(dimension(candidates), column, "left_semi")
+    counted = (kept.join(candidates, column, "left_semi")
                .groupBy(column).agg(F.count(F.lit(1)).alias("n_estimate")))
     total = kept.agg(F.count(F.lit(1)).alias("_total"))
     n_total = total.first()["_total"]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import clean_eval_set
-from cartlens.operators.joins import dimension
 
 
 def union_lines(prior: DataFrame, train: DataFrame,
@@ -56,7 +55,7 @@ def line_quality_report(tagged: DataFrame, orders: DataFrame, products: DataFram
     """
     cols = ["source", "order_id", "product_id", "add_to_cart_order", "reordered"]
     order_keys = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))
-    product_keys = dimension(products.select("product_id").distinct().withColumn("_known", F.lit(True)))
+    product_keys = products.select("product_id").distinct().withColumn("_known", F.lit(True))
     rows = tagged.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     pairs = (rows.groupBy("source", "order_id", "product_id")
              .agg(F.sum("_copies").alias("_n"), F.count(F.lit(1)).alias("_variants")))

@@ -27,6 +27,9 @@ def current_orders(orders: DataFrame, clean_set: bool = False,
     if columns is not None:
         orders = orders.select("order_id", "loaded_at", *[c for c in columns if c not in ("order_id", "loaded_at")])
     rest = [c for c in orders.columns if c not in ("order_id", "loaded_at")]
+    if "eval_set" not in rest:  # fixed-width columns, which a hash aggregate can hold
+        return orders.groupBy("order_id").agg(*[F.max_by(c, "loaded_at").alias(c) for c in rest],
+                                              F.max("loaded_at").alias("loaded_at"))
     latest = (orders.groupBy("order_id")
               .agg(F.max(F.struct("loaded_at", *rest)).alias("_latest"))
               .select("order_id", *[F.col(f"_latest.{c}").alias(c) for c in rest],

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import ratio
-from cartlens.operators.mining import recommend_items
+from cartlens.operators.mining import fired_rules
 
 FEATURES = ["up_orders", "up_rate", "orders_since", "user_orders", "product_rate", "product_lines_log"]
 # Stand-in gap for a product the customer never bought: more orders than anyone places.
@@ -145,7 +145,8 @@ def next_basket_candidates(prior: DataFrame, current: DataFrame, rules: DataFram
 
     A product's score is the share of the customer's prior orders that held it,
     weighted up when it was in the latest one; products that mined rules suggest
-    from the latest basket add the rule confidence. Candidates per customer are
+    from the latest basket add the confidence of the
+    strongest rule that fired. Candidates per customer are
     bounded by the products they bought plus the rule consequents.
     """
     lines = prior_user_lines(prior, current)
@@ -157,10 +158,10 @@ def next_basket_candidates(prior: DataFrame, current: DataFrame, rules: DataFram
                         * F.when(F.col("up_last") == F.col("_last"), 1.5).otherwise(1.0)).alias("score")))
     latest = (lines.join(last, "user_id").where(F.col("order_number") == F.col("_last"))
               .groupBy("user_id").agg(F.collect_set("product_id").alias("items")))
-    suggested = (recommend_items(latest.withColumnRenamed("user_id", "order_id"), rules)
-                 .select(F.col("order_id").alias("user_id"), F.explode("prediction").alias("product_id"))
-                 .join(rules.groupBy("consequent").agg(F.max("confidence").alias("score"))
-                       .withColumnRenamed("consequent", "product_id"), "product_id"))
+    suggested = (fired_rules(latest.withColumnRenamed("user_id", "order_id"), rules)
+                 .where(~F.array_contains("items", F.col("consequent")))
+                 .groupBy(F.col("order_id").alias("user_id"), F.col("consequent").alias("product_id"))
+                 .agg(F.max("confidence").alias("score")))
     scored = (history.unionByName(suggested).groupBy("user_id", "product_id")
               .agg(F.sum("score").alias("score")))
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("product_id"))

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import name_key, ratio
-from cartlens.operators.joins import dimension
 
 
 def product_frequency(lines: DataFrame) -> DataFrame:
@@ -53,7 +52,7 @@ def top_products_per_department(lines: DataFrame, products: DataFrame, k: int =
     ``salts * k`` survivors. The overall top ``k`` always survives the first stage.
     """
     counts = product_frequency(lines.where(F.col("product_id").isNotNull()))
-    catalogue = dimension(products.where(F.col("department_id").isNotNull())
+    catalogue = (products.where(F.col("department_id").isNotNull())
                           .select("product_id", "department_id"))
     order = [F.desc("n_lines"), F.asc("product_id")]
     bucketed = (counts.join(catalogue, "product_id")
@@ -70,12 +69,12 @@ def top_products_per_department(lines: DataFrame, products: DataFrame, k: int =
 def _share_of_lines(lines: DataFrame, products: DataFrame, names: DataFrame, key: str,
                     name: str) -> DataFrame:
     counts = product_frequency(lines)
-    catalogue = dimension(products.select("product_id", key))
+    catalogue = products.select("product_id", key)
     per_key = (counts.join(catalogue, "product_id", "left")
                .groupBy(key).agg(F.sum("n_lines").alias("n_lines")))
     total = F.sum("n_lines").over(Window.partitionBy())
     # per_key has one row per catalogue group (plus NULL), so the global window is small.
-    return (per_key.join(dimension(names.select(key, name)), key, "left")
+    return (per_key.join(names.select(key, name), key, "left")
             .select(key, name, "n_lines", ratio(F.col("n_lines"), total).alias("share")))
 
 

@@ -102,9 +102,9 @@ def chi_square_uniform(counts: DataFrame, column: str, categories: Sequence[int]
     observed = (F.broadcast(cats).join(
         counts.groupBy(column).agg(F.sum(count).alias("_o")), column, "left")
         .select(F.coalesce("_o", F.lit(0)).cast("double").alias("o")))
-    n = F.sum("o")
-    e = n / F.lit(float(k))
-    stat = F.when(n > 0, F.sum(F.col("o") * F.col("o")) / e - n)
+    n, e = F.sum("o"), F.col("e")
+    observed = observed.crossJoin(observed.agg((n / F.lit(float(k))).alias("e")))  # one row beside the categories
+    stat = F.when(n > 0, F.sum((F.col("o") - e) * (F.col("o") - e) / e))
     res = observed.agg(n.cast("bigint").alias("n_lines"), stat.alias("statistic"))
     return res.select("n_lines", "statistic", F.lit(k - 1).cast("int").alias("dof"),
                       chi2_p_value(F.col("statistic"), F.lit(k - 1)).alias("p_value"))

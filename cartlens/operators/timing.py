@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import WEEKEND_DAYS, is_evening, is_morning, ratio
-from cartlens.operators.joins import dimension
 
 
 def orders_by_dow(current: DataFrame) -> DataFrame:
@@ -46,7 +45,7 @@ def department_products(products: DataFrame, departments: DataFrame,
                         department: str) -> DataFrame:
     """Product ids whose department has the given name (exact match)."""
     chosen = departments.where(F.col("department") == F.lit(department)).select("department_id")
-    return (products.join(dimension(chosen), "department_id", "left_semi")
+    return (products.join(chosen, "department_id", "left_semi")
             .select("product_id").distinct())
 
 
@@ -59,7 +58,7 @@ def pattern_products(products: DataFrame, pattern: str) -> DataFrame:
 def segment_lines(lines: DataFrame, chosen_products: DataFrame, current: DataFrame,
                   extra: Sequence[str] = ()) -> DataFrame:
     """The segment's lines, one row per line, with the day and hour of the current order."""
-    chosen = dimension(chosen_products.select("product_id", *extra))
+    chosen = chosen_products.select("product_id", *extra)
     return (lines.select("order_id", "product_id").join(chosen, "product_id")
             .join(current.select("order_id", "order_dow", "order_hour_of_day"), "order_id"))
 
@@ -73,7 +72,7 @@ def segment_grid(lines: DataFrame, chosen_products: DataFrame, current: DataFram
     join sees one row per order instead of one per line.
     """
     group = list(group)
-    chosen = dimension(chosen_products.select("product_id", *group))
+    chosen = chosen_products.select("product_id", *group)
     per_order = (lines.select("order_id", "product_id").join(chosen, "product_id")
                  .groupBy("order_id", *group).agg(F.count(F.lit(1)).alias("_n")))
     return (per_order.join(current.select("order_id", "order_dow", "order_hour_of_day"), "order_id")

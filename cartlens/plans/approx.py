@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.operators import approx as A
-from cartlens.operators.joins import dimension
 from cartlens.operators.lines import basket_sizes
 from cartlens.plans.common import all_lines
 from cartlens.sources.tables import read_table
@@ -33,7 +32,7 @@ def approx_heavy_products(spark: SparkSession, base_dir: str, min_share: float =
 def approx_distinct_products_per_department(spark: SparkSession, base_dir: str,
                                             lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct products sold per department, one HLL sketch per department."""
-    catalogue = dimension(read_table(spark, base_dir, "products").select("product_id", "department_id"))
+    catalogue = read_table(spark, base_dir, "products").select("product_id", "department_id")
     lines = all_lines(spark, base_dir, ("product_id",)).join(catalogue, "product_id")
     return lines.groupBy("department_id").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("product_id", lg_config_k)).cast("double")

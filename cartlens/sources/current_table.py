@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartlens.operators.joins import dimension
 from cartlens.operators.orders import current_orders
 from cartlens.sources.tables import ORDERS
 
@@ -73,7 +72,7 @@ class CurrentOrdersTable(SnapshotTable):
         """
         base = self.read()
         updates = updates.select(*base.columns)
-        keys = dimension(updates.select("order_id").distinct())
+        keys = updates.select("order_id").distinct()
         untouched = base.join(keys, "order_id", "left_anti")
         touched = base.join(keys, "order_id", "left_semi")
         resolved = current_orders(touched.unionByName(updates), clean_set=True)

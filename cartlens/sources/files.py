@@ -11,6 +11,9 @@ from cartlens.sources.tables import SCHEMAS, TABLE_NAMES, bind_schema
 # Timestamps in landing files: ISO 8601 with microseconds and zone offset.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# Columns whose text may hold line breaks.
+FREE_TEXT = frozenset({"product_name", "aisle", "department"})
+
 # Marker the reader gives a quoted empty field ("") so that it stays an empty
 # string, while an unquoted empty field reads as NULL. NUL never occurs in text.
 _EMPTY_MARK = "\u0000"
@@ -36,21 +39,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multi_line: bool | None = None) -> DataFrame:
     """Read CSV files with a header and bind the declared types by header name.
 
-    Columns are read as text and cast by name, so files may order their columns
-    freely and carry extra ones. Without a ``schema`` the types are inferred, which
+    Columns are read as text and cast by name, so a folder may order its columns
+    freely and carry extra ones. All files of one read need the same header; one that
+    differs raises an error. Without a ``schema`` the types are inferred, which
     costs an extra pass over the files. ``multi_line`` allows quoted line breaks
     inside text, at the price of reading each file in one task; by default it is on
-    only for tables with text columns, so purely numeric tables are split across tasks.
+    only for tables with free text, so the others are split across tasks.
     """
     if schema is None:
         return (spark.read.options(**_CSV_TEXT_OPTIONS)
                 .option("multiLine", "true" if multi_line else "false")
                 .option("inferSchema", "true").csv(path))
     if multi_line is None:
-        multi_line = any(isinstance(f.dataType, T.StringType) for f in schema.fields)
+        multi_line = not FREE_TEXT.isdisjoint(schema.fieldNames())
     raw = (spark.read.options(**_CSV_TEXT_OPTIONS)
            .option("multiLine", "true" if multi_line else "false")
            .option("emptyValue", _EMPTY_MARK)
+           .option("enforceSchema", "false")  # a file with another header fails instead of swapping columns
            .option("inferSchema", "false").csv(path))
     typed = raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
                          for c in raw.columns])

@@ -10,11 +10,10 @@ incrementally.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import is_evening, is_morning
-from cartlens.operators.joins import dimension
 from cartlens.operators.orders import current_orders
 from cartlens.plans.common import ALL_LINES_CTE, CURRENT_ORDERS_CTE
 from cartlens.session import scratch_dir
@@ -162,7 +161,7 @@ def running_department_dayparts(spark: SparkSession, sources: Sources, products:
     departments, broadcast after a size check) and the current orders, persisted so
     that micro-batches do not recompute them.
     """
-    catalogue = dimension(products.where(F.col("department_id").isNotNull())
+    catalogue = (products.where(F.col("department_id").isNotNull())
                           .select("product_id", "department_id")
                           .join(departments.select("department_id"), "department_id", "left_semi"))
     orders = current.select("order_id", "order_hour_of_day").persist()
@@ -252,6 +251,12 @@ def stream_user_activity(spark: SparkSession, base_dir: str, work_dir: str | Non
                                  work_dir or scratch_dir(spark, "stream_user_activity"))
 
 
+def utc_day(column: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(column) / 86_400_000_000).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def daily_load_counts(spark: SparkSession, sources: Sources, work: str,
                       allowed_lateness: str = "3 days") -> DataFrame:
     """Orders loaded per UTC day, with a watermark on ``loaded_at``.
@@ -266,7 +271,7 @@ def daily_load_counts(spark: SparkSession, sources: Sources, work: str,
     log = UpdateLog(spark, f"{work}/per_batch", "load_date date, n_orders bigint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.groupBy(F.to_date("loaded_at").alias("load_date"))
+        log.write(batch.groupBy(utc_day("loaded_at").alias("load_date"))
                   .agg(F.count(F.lit(1)).alias("n_orders")), batch_id)
 
     _start(fresh, "append", f"{work}/_checkpoint", write)

@@ -52,15 +52,6 @@ def test_per_customer_join_needs_no_extra_shuffle(spark, base):
     assert plan.count("Exchange hashpartitioning") == 3
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    from cartlens.operators.joins import dimension
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        big = spark.range(1000).withColumnRenamed("id", "k")
-        small = spark.range(10).withColumnRenamed("id", "k")
-        assert "BroadcastHashJoin" in plan_of(big.join(dimension(small, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in plan_of(big.join(dimension(big, max_rows=10), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.enabled")
+def test_catalogue_joins_are_left_to_spark(spark, base):
+    assert "BroadcastHashJoin" in plan_of(descriptive.top_products_per_department(spark, base))
+    assert "SortAggregate" not in plan_of(descriptive.orders_by_dow(spark, base))
