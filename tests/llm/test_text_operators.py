@@ -251,7 +251,7 @@ def test_local_search_empties_bins():
 def test_context_tree_scores(spark):
     r = random.Random(5)
     word = lambda: "".join(r.choices(["tion", "ing", "the", "re", "on", "ble"], k=r.randint(1, 4)))
-    rows = [(k, " ".join(word() for _ in range(40))) for k in range(60)] + [(100, None), (101, "a B a"), (102, "zz\tq")]
+    rows = [(k, " ".join(word() for _ in range(40))) for k in range(1500)] + [(9000, None), (9001, "a B a"), (9002, "zz\tq")]
     frame = spark.createDataFrame(rows, DOC)
     found = by_id(scoring.score_texts(frame, F.col("doc_id") % 3 != 0, depth=3))
     tokens = {d: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None] for d, t in rows}
@@ -260,7 +260,7 @@ def test_context_tree_scores(spark):
     for d, ws in tokens.items():
         assert found[d]["base_score"] == pytest.approx(sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in ws))
         assert (found[d]["n_tokens"], found[d]["n_known"], found[d]["train_tokens"]) == (len(ws), sum(counts[w] > 0 for w in ws), n)
-    assert np.mean([found[d]["score"] > found[d]["base_score"] for d in range(0, 60, 3)]) > 0.9
+    assert np.mean([found[d]["score"] > found[d]["base_score"] for d in range(0, 1500, 3)]) > 0.9
 
 
 def test_context_tree_probabilities_sum_to_one():
