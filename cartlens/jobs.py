@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlens.plans import approx, descriptive, landing, mining, models, reports, timing
+from cartlens.plans import approx, descriptive, history, landing, mining, models, reports, timing
 from cartlens.streaming import jobs as streaming
 
 Job = Callable[..., DataFrame]
@@ -69,6 +69,7 @@ JOBS: dict[str, Job] = {
     "department_itemsets": mining.department_itemsets,
     "product_pair_counts": mining.product_pair_counts,
     "department_pair_lift": mining.department_pair_lift,
+    "aisle_itemsets": mining.aisle_itemsets,
     "sampled_frequent_itemsets": mining.sampled_frequent_itemsets,
     "mining_support_search": mining.mining_support_search,
     # approximate
@@ -82,6 +83,12 @@ JOBS: dict[str, Job] = {
     "results_json_export": landing.results_json_export,
     "split_lines_by_eval_set": landing.split_lines_by_eval_set,
     "line_quality_report": landing.line_quality_report,
+    # purchase history
+    "reorder_flag_audit": history.reorder_flag_audit,
+    "customer_product_history": history.customer_product_history,
+    "product_purchase_cycle": history.product_purchase_cycle,
+    "first_order_basket_profile": history.first_order_basket_profile,
+    "substitute_products": history.substitute_products,
     # reports
     "order_statistics_report": reports.order_statistics_report,
     "department_daypart_study": reports.department_daypart_study,

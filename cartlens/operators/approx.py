@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def approx_distinct(df: DataFrame, column: str, lg_config_k: int = 14) -> DataFrame:
     """Estimated count of distinct non-null values from an HLL sketch.
 
@@ -23,10 +22,10 @@ def approx_distinct(df: DataFrame, column: str, lg_config_k: int = 14) -> DataFr
                   .cast("double").alias("estimate"))
 
 
-def approx_quantiles(df: DataFrame, column: str, qs: Sequence[float], k: int = 400) -> DataFrame:
+def approx_quantiles(df: DataFrame, column: str, qs: Sequence[float], k: int = 4000) -> DataFrame:
     """``q, value``: quantiles of an integer column from one KLL sketch.
 
-    A KLL sketch with ``k = 400`` keeps the rank error below about 0.7%.
+    A KLL sketch with ``k = 4000`` keeps the rank error below about 0.1%.
     """
     sketch = df.agg(F.kll_sketch_agg_bigint(F.col(column).cast("bigint"), k).alias("s"))
     return sketch.select(F.explode(F.array(*[
@@ -40,15 +39,14 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, candidate_share:
 
     Candidates come from Spark's frequent-items sketch (bounded counters per
     partition, no false negatives above ``candidate_share``). There are at most
-    ``1 / candidate_share`` of them, so they are broadcast to count their rows
-    exactly in one more pass; the share test then uses exact counts.
+    ``1 / candidate_share`` of them, so they are broadcast to count their rows, and
+    all others together, exactly in one more pass.
     """
     kept = df.where(F.col(column).isNotNull()).select(column)
     candidates = (kept.freqItems([column], candidate_share)
-                  .select(F.explode(f"{column}_freqItems").alias(column)))
-    counted = (kept.join(candidates, column, "left_semi")
-               .groupBy(column).agg(F.count(F.lit(1)).alias("n_estimate")))
-    total = kept.agg(F.count(F.lit(1)).alias("_total"))
-    n_total = total.first()["_total"]
-    return (counted.where(F.col("n_estimate") >= F.lit(min_share * n_total))
-            .select(column, F.col("n_estimate").cast("double").alias("n_estimate")))
+                  .select(F.explode(f"{column}_freqItems").alias("_candidate")))
+    counted = (kept.join(F.broadcast(candidates), F.col(column) == F.col("_candidate"), "left")
+               .groupBy("_candidate").agg(F.count(F.lit(1)).alias("_n"))
+               .withColumn("_total", F.sum("_n").over(Window.partitionBy())))  # one row per candidate
+    return (counted.where(F.col("_candidate").isNotNull() & (F.col("_n") >= min_share * F.col("_total")))
+            .select(F.col("_candidate").alias(column), F.col("_n").cast("double").alias("n_estimate")))

@@ -14,33 +14,29 @@ def equal_width_histogram(values: DataFrame, column: str, bins: int,
                           below: float | None = None) -> DataFrame:
     """``bin, bin_lo, bin_hi, n_users``: an equal-width histogram of a numeric column.
 
-    NULLs are dropped (and values not below ``below`` when it is set). The range
-    comes from one global min/max aggregate, whose two numbers are the only values
-    brought to the driver; equal ends are widened by 0.5 each way. The last bin is
-    closed, and empty bins are filled from a ``bins``-row range.
+    NULLs are dropped (and values not below ``below`` when it is set). The range is a
+    scalar subquery over the same values, whose shuffle Spark reuses; equal ends are
+    widened by 0.5 each way. The last bin is closed, and empty bins are filled from a
+    ``bins``-row range. Without values the result is empty.
     """
     v = F.col(column).cast("double")
     kept = values.where(v.isNotNull())
     if below is not None:
         kept = kept.where(v < F.lit(float(below)))
     kept = kept.select(v.alias("v"))
-    lo, hi = kept.agg(F.min("v"), F.max("v")).first()
-    spark = values.sparkSession
-    schema = "bin int, bin_lo double, bin_hi double, n_users bigint"
-    if lo is None:
-        return spark.createDataFrame([], schema)
-    if lo == hi:
-        lo, hi = lo - 0.5, hi + 0.5
-    width = hi - lo
-    idx = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width) * F.lit(bins)),
-                  F.lit(bins - 1)).cast("int")
+    ends = kept.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
+    one_value = ends["lo"] == ends["hi"]
+    lo = F.when(one_value, ends["lo"] - 0.5).otherwise(ends["lo"])
+    width = F.when(one_value, 1.0).otherwise(ends["hi"] - ends["lo"])
+    idx = F.least(F.floor((F.col("v") - lo) / width * F.lit(bins)), F.lit(bins - 1)).cast("int")
     counts = kept.select(idx.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    edges = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    edges = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     return (edges.join(counts, "bin", "left")
             .select("bin",
-                    (F.lit(lo) + F.col("bin") * F.lit(width) / F.lit(bins)).alias("bin_lo"),
-                    (F.lit(lo) + (F.col("bin") + 1) * F.lit(width) / F.lit(bins)).alias("bin_hi"),
-                    F.coalesce("n", F.lit(0)).cast("bigint").alias("n_users")))
+                    (lo + F.col("bin") * width / F.lit(bins)).alias("bin_lo"),
+                    (lo + (F.col("bin") + 1) * width / F.lit(bins)).alias("bin_hi"),
+                    F.coalesce("n", F.lit(0)).cast("bigint").alias("n_users"))
+            .where(F.col("bin_lo").isNotNull()))
 
 
 def pearson(pairs: DataFrame, x: str, y: str) -> DataFrame:

@@ -84,13 +84,20 @@ UNION ALL SELECT 'orders_by_dow', n, n, 0 FROM d
 
 def split_lines_by_eval_set(spark: SparkSession, base_dir: str,
                             quarantine_dir: str | None = None) -> DataFrame:
-    """Count lines per (table, status) and write orphan and misplaced lines to a quarantine table."""
+    """Count lines per (table, status) and write orphan and misplaced lines to a quarantine table.
+
+    Orders are classified once, with their line counts; only those that don't match are
+    joined back to their lines.
+    """
     quarantine_dir = quarantine_dir or scratch_dir(spark, "misplaced_lines")
-    classified = L.classify_lines_by_set(all_tagged_lines(spark, base_dir),
-                                          orders_now(spark, base_dir, "eval_set"))
-    classified.where(F.col("status") != "match").drop("_set") \
-        .write.mode("overwrite").parquet(quarantine_dir)
-    return classified.groupBy("source", "status").agg(F.count(F.lit(1)).alias("n_lines"))
+    lines, path = all_tagged_lines(spark, base_dir), scratch_dir(spark, "classified_orders")
+    counted = lines.groupBy("order_id", "source").agg(F.count(F.lit(1)).alias("n_lines"))
+    L.classify_lines_by_set(counted, orders_now(spark, base_dir, "eval_set")).drop("_set").write.parquet(path)
+    classified = spark.read.parquet(path)
+    misplaced = classified.where(F.col("status") != "match").select("order_id", "source", "status")
+    (lines.join(misplaced, ["order_id", "source"]).select(*lines.columns, "status")
+     .write.mode("overwrite").parquet(quarantine_dir))
+    return classified.groupBy("source", "status").agg(F.sum("n_lines").alias("n_lines"))
 
 
 SPLIT_LINES_BY_EVAL_SET_SQL = f"""

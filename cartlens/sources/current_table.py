@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,16 @@ def _ddl_schema(spark: SparkSession, ddl: str) -> T.StructType:
     return spark.createDataFrame([], ddl).schema
 
 
+def _highest(spark: SparkSession, path: str, column: str) -> int | None:
+    """The greatest number in a small JSON log; None if it was never written."""
+    try:
+        return spark.read.schema(f"{column} bigint").json(path).agg(F.max(column)).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class SnapshotTable:
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         self.spark = spark
@@ -35,11 +45,7 @@ class SnapshotTable:
 
     def version(self) -> int:
         """The highest committed snapshot number, 0 for a table never written."""
-        try:
-            row = self.spark.read.schema("version bigint").json(self._log).agg(F.max("version")).first()
-        except AnalysisException:
-            return 0
-        return int(row[0] or 0)
+        return _highest(self.spark, self._log, "version") or 0
 
     def read(self) -> DataFrame:
         v = self.version()
@@ -65,8 +71,7 @@ class CurrentOrdersTable(SnapshotTable):
     def merge(self, updates: DataFrame) -> int:
         """Merge landed order rows; older loads never replace newer ones.
 
-        Only orders named in ``updates`` are re-resolved: their ids (as many as the
-        batch holds, broadcast after a size check) split the current snapshot into
+        Only orders named in ``updates`` are re-resolved: their ids split the current snapshot into
         untouched rows, which stream through unchanged, and touched rows, which are
         resolved together with the new loads.
         """
@@ -78,6 +83,19 @@ class CurrentOrdersTable(SnapshotTable):
         resolved = current_orders(touched.unionByName(updates), clean_set=True)
         return self.commit(untouched.unionByName(resolved.select(*base.columns)))
 
+    def merge_log(self, log: UpdateLog) -> None:
+        """Merge the batches of a log that were not merged before, all at once.
+
+        They are marked as merged after the table is written. A stop in between merges
+        them again, which changes nothing.
+        """
+        done = _highest(self.spark, f"{log.path}/_merged", "batch_id")
+        pending = log.read_all().where(F.col("batch_id") > F.lit(-1 if done is None else done))
+        last = pending.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            self.merge(pending.drop("batch_id"))
+            self.spark.createDataFrame([(last,)], "batch_id bigint").coalesce(1).write.mode("append").json(f"{log.path}/_merged")
+
 
 class UpdateLog:
     """A keyed table kept as a log of per-batch updates, resolved when read.
@@ -86,6 +104,7 @@ class UpdateLog:
     ``batch_id=<N>``; writing a batch again replaces that folder, so replays are
     idempotent. Reading keeps, per key, the row of the highest batch. The cost of a
     batch is proportional to the keys it changed, not to the size of the table.
+    ``compact`` resolves what is logged so far, so that later reads start from there.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
@@ -102,12 +121,27 @@ class UpdateLog:
         full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
         try:
             return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], full)
 
+    def _resolved(self, keys: Sequence[str]) -> DataFrame:
+        compacted = self._compacted.read()
+        upto = compacted.agg(F.max("batch_id")).first()[0]
+        log = self.read_all().where(F.col("batch_id") > F.lit(-1 if upto is None else upto)).unionByName(compacted)
+        rest = [c for c in self.schema.fieldNames() if c not in keys]
+        return log.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in rest], F.max("batch_id").alias("batch_id"))
+
+    @property
+    def _compacted(self) -> SnapshotTable:
+        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        return SnapshotTable(self.spark, f"{self.path}/_compacted", full)
+
+    def compact(self, keys: Sequence[str]) -> None:
+        """Store the resolved table; batches up to now are no longer read. Call it between runs."""
+        self._compacted.commit(self._resolved(keys))
+
     def read(self, keys: Sequence[str]) -> DataFrame:
         """Per key, the row of the highest batch."""
-        log = self.read_all()
-        w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-        return (log.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1)
-                .select(*self.schema.fieldNames()))
+        return self._resolved(keys).select(*self.schema.fieldNames())

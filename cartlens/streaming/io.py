@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from cartlens.sources.current_table import SnapshotTable
 
@@ -52,8 +52,19 @@ def snapshot_writer(table: SnapshotTable,
     return write
 
 
-def run_until_caught_up(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to drain its input and stop."""
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run a stream, with its state in RocksDB, until it has drained its input."""
+    spark = SparkSession.active()
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings it starts with
+    try:
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

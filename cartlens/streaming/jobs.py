@@ -3,9 +3,7 @@ that has landed, in micro-batches, records its progress in a checkpoint and stop
 Run again with the same checkpoint, it resumes where it stopped, so a stop or a
 lost executor neither drops nor repeats rows.
 
-Keyed state lives in Spark's state store; on a large cluster configure the
-RocksDB state store provider so state is kept off-heap and checkpointed
-incrementally.
+Keyed state lives in RocksDB state stores, outside the heap, so it may outgrow memory.
 """
 
 from __future__ import annotations
@@ -46,9 +44,7 @@ class Sources:
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, writer) -> None:
-    query = (df.writeStream.outputMode(mode).foreachBatch(writer)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    run_until_caught_up(df.writeStream.outputMode(mode).foreachBatch(writer), checkpoint)
 
 
 # --- line ingestion ---------------------------------------------------------------
@@ -61,9 +57,7 @@ def ingest_lines(spark: SparkSession, sources: Sources, out_dir: str, checkpoint
     make the append exactly-once across restarts.
     """
     rows = sources.lines(spark).select(*LINE_COLUMNS).dropDuplicates(LINE_COLUMNS)
-    query = (rows.writeStream.format("parquet").option("path", out_dir)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    run_until_caught_up(rows.writeStream.format("parquet").option("path", out_dir), checkpoint)
     return spark.read.parquet(out_dir)
 
 
@@ -84,11 +78,13 @@ def lines_stream_ingest(spark: SparkSession, base_dir: str, work_dir: str | None
 def upsert_orders(spark: SparkSession, sources: Sources, table_dir: str, checkpoint: str) -> DataFrame:
     """Keep a current-orders table up to date from the streamed landing log.
 
-    Every micro-batch is merged with latest-load-wins semantics, so a late older
-    load never replaces a newer one and a replayed batch changes nothing.
+    Micro-batches are logged beside the checkpoint and merged into the table once, at
+    the end of the run; what a stopped run left unmerged, the next one merges. The
+    latest load wins, so a late older one never replaces a newer one.
     """
-    table = CurrentOrdersTable(spark, table_dir)
-    _start(sources.order_log(spark), "append", checkpoint, lambda df, _: table.merge(df))
+    table, log = CurrentOrdersTable(spark, table_dir), UpdateLog(spark, f"{checkpoint}-landed", ORDERS)
+    _start(sources.order_log(spark), "append", checkpoint, log.write)
+    table.merge_log(log)
     return table.read()
 
 
@@ -259,19 +255,19 @@ def utc_day(column: str) -> Column:
 
 def daily_load_counts(spark: SparkSession, sources: Sources, work: str,
                       allowed_lateness: str = "3 days") -> DataFrame:
-    """Orders loaded per UTC day, with a watermark on ``loaded_at``.
+    """Distinct orders loaded per UTC day, with a watermark on ``loaded_at``.
 
     Rows whose ``loaded_at`` is older than the latest seen minus ``allowed_lateness``
-    are dropped as too late, and exact repeats (same order and load time) within the
-    watermark count once. Each micro-batch's per-day counts are logged under its
+    are dropped as too late. An order loaded several times on one day counts once, and
+    again on another day; ``allowed_lateness`` must be a day or more for that. Each micro-batch's per-day counts are logged under its
     batch id, so a replayed batch replaces itself, and reading sums the batches.
     """
     fresh = (sources.order_log(spark).withWatermark("loaded_at", allowed_lateness)
-             .dropDuplicatesWithinWatermark(["order_id", "loaded_at"]))
+             .withColumn("load_date", utc_day("loaded_at")).dropDuplicatesWithinWatermark(["order_id", "load_date"]))
     log = UpdateLog(spark, f"{work}/per_batch", "load_date date, n_orders bigint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch.groupBy(utc_day("loaded_at").alias("load_date"))
+        log.write(batch.groupBy("load_date")
                   .agg(F.count(F.lit(1)).alias("n_orders")), batch_id)
 
     _start(fresh, "append", f"{work}/_checkpoint", write)
@@ -279,6 +275,11 @@ def daily_load_counts(spark: SparkSession, sources: Sources, work: str,
             .agg(F.sum("n_orders").cast("bigint").alias("n_orders")))
 
 
+STREAM_DAILY_LOAD_COUNTS_SQL = """
+SELECT CAST(loaded_at AS DATE) AS load_date, count(DISTINCT order_id) AS n_orders FROM basket_orders GROUP BY 1
+"""
+
+
 def stream_daily_load_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
     return daily_load_counts(spark, Sources.from_tables(base_dir),
                              work_dir or scratch_dir(spark, "stream_daily_load_counts"))

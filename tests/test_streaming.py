@@ -119,8 +119,8 @@ def test_daily_load_counts_drop_only_late_rows(spark, landed, scratch):
     src = jobs.Sources(f"{scratch}/none", f"{scratch}/none", live, max_files_per_trigger=1)
     work = f"{scratch}/daily"
     out = jobs.daily_load_counts(spark, src, work, "3 days")
-    exact = (orders.select("order_id", "loaded_at").distinct()
-             .groupBy(F.to_date("loaded_at").alias("load_date")).agg(F.count(F.lit(1)).alias("n")))
+    exact = (orders.groupBy(F.to_date("loaded_at").alias("load_date"))
+             .agg(F.count_distinct("order_id").alias("n")))
     want = {r.load_date: r.n for r in exact.collect()}
     assert {r.load_date: r.n_orders for r in out.collect()} == want
     # A file of loads from the first week arriving after everything else is too late.
