@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cartlens.operators.orders import current_orders
 from cartlens.sources import files
-from cartlens.sources.current_table import CurrentOrdersTable
+from cartlens.sources.current_table import CurrentOrdersTable, UpdateLog
 from cartlens.sources.tables import ORDERS, PRODUCTS
 from cartlens.sources.validate import load_and_validate
-from tests.shop_fixture import write_shop
+from tests.shop_fixture import orders_rows, write_shop
 
 
 def test_validation_counts_and_reasons(spark, data_root, scratch):
@@ -119,7 +119,6 @@ def test_csv_without_schema_infers_types(spark, scratch):
 
 
 def test_update_log_replays_and_resolves_latest(spark, scratch):
-    from cartlens.sources.current_table import UpdateLog
     log = UpdateLog(spark, f"{scratch}/log", "k bigint, v bigint")
     assert log.read(["k"]).count() == 0
     log.write(spark.createDataFrame([(1, 10), (2, 20), (None, 5)], "k bigint, v bigint"), 0)
@@ -128,3 +127,15 @@ def test_update_log_replays_and_resolves_latest(spark, scratch):
     got = sorted((r.k if r.k is not None else -1, r.v) for r in log.read(["k"]).collect())
     assert got == [(-1, 5), (1, 11), (2, 20)]
     assert log.read_all().count() == 4
+
+
+def test_order_log_is_merged_once_and_survives_a_stop_before_the_merge(spark, scratch):
+    rows = orders_rows()
+    log, table = UpdateLog(spark, f"{scratch}/ck-landed", ORDERS), CurrentOrdersTable(spark, f"{scratch}/orders")
+    for batch in range(3):  # logged, but stopped before the merge
+        log.write(spark.createDataFrame(rows[batch::4], ORDERS), batch)
+    assert table.version() == 0
+    log.write(spark.createDataFrame(rows[3::4], ORDERS), 3)
+    table.merge_log(log)
+    table.merge_log(log)  # nothing new
+    assert table.version() == 1 and table.read().count() == 10
