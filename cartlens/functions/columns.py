@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import sys
 import unicodedata
 
@@ -49,26 +48,18 @@ def clean_eval_set(col: Column | str = "eval_set") -> Column:
     return F.lower(F.trim(col))
 
 
-_SPACE_RUN = re.compile(r"[ \t\n\r\f\v]+")
+def _composed(names: pd.Series) -> pd.Series:
+    return names.map(lambda name: None if name is None else unicodedata.normalize("NFC", name))
 
 
-def _name_key_values(names: pd.Series) -> pd.Series:
-    def one(name):
-        if name is None:
-            return None
-        folded = unicodedata.normalize("NFC", name).lower()
-        return _SPACE_RUN.sub(" ", folded).strip(" ")
-    return names.map(one)
-
-
-_name_key_udf = F.pandas_udf(_name_key_values, T.StringType())
+_composed_udf = F.pandas_udf(_composed, T.StringType())
 
 
 def name_key(col: Column | str = "product_name") -> Column:
     """Normal form of a product name: NFC, lower case, white space trimmed and collapsed.
 
-    Spark has no Unicode normalisation function, so this one step runs as an
+    Spark has no Unicode normalisation function, so that one step runs as an
     Arrow-batched pandas UDF.
     """
     col = F.col(col) if isinstance(col, str) else col
-    return _name_key_udf(col)
+    return F.trim(F.regexp_replace(F.lower(_composed_udf(col)), r"[ \t\n\r\f\x0B]+", " "))

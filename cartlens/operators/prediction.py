@@ -13,31 +13,39 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import ratio
 from cartlens.operators.mining import fired_rules
 
-FEATURES = ["up_orders", "up_rate", "orders_since", "user_orders", "product_rate", "product_lines_log"]
-# Stand-in gap for a product the customer never bought: more orders than anyone places.
-NEVER_BOUGHT_GAP = 100.0
+FEATURES = ["up_orders", "up_rate", "bought", "orders_since", "user_orders", "product_rate", "product_lines_log"]
 
 
-def prior_user_lines(prior: DataFrame, current: DataFrame) -> DataFrame:
-    """Distinct (order, product) prior lines with the order's customer and order number."""
-    orders = current.where(F.col("user_id").isNotNull()).select("order_id", "user_id", "order_number")
-    return (prior.where(F.col("product_id").isNotNull())
-            .groupBy("order_id", "product_id").agg(F.max("reordered").alias("reordered"))
-            .join(orders, "order_id"))
-
+def purchases(prior: DataFrame, current: DataFrame) -> DataFrame:
+    """One row per (customer, product) of the prior lines, which every feature comes from.
 
-def _history_features(history: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(customer, product) and customer aggregates of a set of prior lines."""
-    up = history.groupBy("user_id", "product_id").agg(
-        F.count(F.lit(1)).alias("up_orders"), F.max("order_number").alias("up_last"))
-    user = history.groupBy("user_id").agg(F.count_distinct("order_id").alias("user_orders"))
-    return up, user
+    ``up_orders`` and ``up_last`` are the number of orders with the product and the
+    number of the latest one; ``before_orders`` and ``before_last`` are the same without
+    the customer's last order. ``reordered`` is the flag of the last order's line.
+    ``user_orders`` and ``user_last`` repeat the customer's order count and last order.
+    One shuffle by customer serves the window, over at most one customer's lines, and
+    the aggregation.
+    """
+    orders = current.where(F.col("user_id").isNotNull()).select("order_id", "user_id", "order_number")
+    lines = (prior.where(F.col("product_id").isNotNull())
+             .groupBy("order_id", "product_id").agg(F.max("reordered").alias("reordered"))
+             .join(orders, "order_id"))
+    customer = Window.partitionBy("user_id")
+    number, last = F.col("order_number"), F.col("user_last")
+    return (lines.withColumn("user_last", F.max("order_number").over(customer))
+            .withColumn("user_orders", F.size(F.collect_set("order_id").over(customer)))
+            .groupBy("user_id", "product_id").agg(
+                F.count(F.lit(1)).alias("up_orders"), F.max(number).alias("up_last"),
+                F.count_if(number < last).alias("before_orders"),
+                F.max(F.when(number < last, number)).alias("before_last"),
+                F.max(F.when(number == last, F.col("reordered"))).alias("reordered"),
+                F.first("user_orders").alias("user_orders"), F.first(last).alias("user_last")))
 
 
 def product_features(prior: DataFrame) -> DataFrame:
@@ -47,48 +55,41 @@ def product_features(prior: DataFrame) -> DataFrame:
         F.log1p(F.count(F.lit(1)).cast("double")).alias("product_lines_log")))
 
 
-def _assemble(pairs: DataFrame, up: DataFrame, user: DataFrame, products: DataFrame) -> DataFrame:
-    """Feature columns for (order_id, user_id, order_number, product_id[, label]) rows."""
-    joined = (pairs.join(up.withColumnRenamed("up_orders", "_upo"), ["user_id", "product_id"], "left")
-              .join(user.withColumnRenamed("user_orders", "_uo"), "user_id", "left")
-              .join(products, "product_id", "left"))
-    upo = F.coalesce(F.col("_upo"), F.lit(0)).cast("double")
-    uo = F.coalesce(F.col("_uo"), F.lit(0)).cast("double")
-    return joined.select(
-        *pairs.columns,
-        upo.alias("up_orders"),
-        F.coalesce(ratio(upo, uo), F.lit(0.0)).alias("up_rate"),
-        F.coalesce((F.col("order_number") - F.col("up_last")).cast("double"),
-                   F.lit(NEVER_BOUGHT_GAP)).alias("orders_since"),
-        uo.alias("user_orders"),
+def _features(pairs: DataFrame, products: DataFrame, orders: str, last: str, user_orders: Column, keep: list[str]) -> DataFrame:
+    """Feature columns beside ``keep``, from the columns that count and date a customer's purchases of a product."""
+    bought, total = F.coalesce(F.col(orders), F.lit(0)).cast("double"), F.coalesce(user_orders, F.lit(0)).cast("double")
+    return pairs.join(products, "product_id", "left").select(
+        *keep,
+        bought.alias("up_orders"),
+        F.coalesce(ratio(bought, total), F.lit(0.0)).alias("up_rate"),
+        F.when(bought > 0, 1.0).otherwise(0.0).alias("bought"),
+        F.coalesce((F.col("order_number") - F.col(last)).cast("double"), F.lit(0.0)).alias("orders_since"),
+        total.alias("user_orders"),
         F.coalesce("product_rate", F.lit(0.0)).alias("product_rate"),
         F.coalesce("product_lines_log", F.lit(0.0)).alias("product_lines_log"))
 
 
-def training_examples(lines: DataFrame, products: DataFrame) -> DataFrame:
+def training_examples(bought: DataFrame, products: DataFrame) -> DataFrame:
     """Labelled examples from prior data only.
 
-    ``lines`` comes from ``prior_user_lines`` and ``products`` from
-    ``product_features``. For every customer the last prior order with lines is
-    the target; features come from that customer's earlier prior orders, and the
-    label is the target line's own ``reordered`` flag.
+    ``bought`` comes from ``purchases`` and ``products`` from ``product_features``. For
+    every customer the last prior order with lines is the target; features come from
+    that customer's earlier prior orders, and the label is the target line's own
+    ``reordered`` flag.
     """
-    last = lines.groupBy("user_id").agg(F.max("order_number").alias("_last"))
-    tagged = lines.join(last, "user_id")
-    history = tagged.where(F.col("order_number") < F.col("_last")).drop("_last")
-    target = (tagged.where((F.col("order_number") == F.col("_last")) & F.col("reordered").isNotNull())
-              .select("order_id", "user_id", "order_number", "product_id",
-                      F.col("reordered").cast("double").alias("label")))
-    up, user = _history_features(history)
-    return _assemble(target, up, user, products)
+    target = (bought.where((F.col("up_last") == F.col("user_last")) & F.col("reordered").isNotNull())
+              .withColumn("order_number", F.col("user_last")).withColumn("label", F.col("reordered").cast("double")))
+    return _features(target, products, "before_orders", "before_last", F.col("user_orders") - 1, ["label"])
 
 
-def scoring_rows(lines: DataFrame, products: DataFrame, train: DataFrame, current: DataFrame) -> DataFrame:
+def scoring_rows(bought: DataFrame, products: DataFrame, train: DataFrame, current: DataFrame) -> DataFrame:
     """Features for the distinct (order, product) pairs of the train lines, from all prior history."""
+    customers = bought.groupBy("user_id").agg(F.first("user_orders").alias("user_orders"))
     pairs = (train.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-             .join(current.select("order_id", "user_id", "order_number"), "order_id"))
-    up, user = _history_features(lines)
-    return _assemble(pairs, up, user, products)
+             .join(current.select("order_id", "user_id", "order_number"), "order_id")
+             .join(bought.select("user_id", "product_id", "up_orders", "up_last"), ["user_id", "product_id"], "left")
+             .join(customers, "user_id", "left"))
+    return _features(pairs, products, "up_orders", "up_last", F.col("user_orders"), ["order_id", "product_id"])
 
 
 def fit_reorder_model(examples: DataFrame):
@@ -149,15 +150,11 @@ def next_basket_candidates(prior: DataFrame, current: DataFrame, rules: DataFram
     strongest rule that fired. Candidates per customer are
     bounded by the products they bought plus the rule consequents.
     """
-    lines = prior_user_lines(prior, current)
-    last = lines.groupBy("user_id").agg(F.max("order_number").alias("_last"))
-    up, user = _history_features(lines)
-    history = (up.join(user, "user_id").join(last, "user_id")
-               .select("user_id", "product_id",
-                       (ratio("up_orders", "user_orders")
-                        * F.when(F.col("up_last") == F.col("_last"), 1.5).otherwise(1.0)).alias("score")))
-    latest = (lines.join(last, "user_id").where(F.col("order_number") == F.col("_last"))
-              .groupBy("user_id").agg(F.collect_set("product_id").alias("items")))
+    bought = purchases(prior, current)
+    in_last = F.col("up_last") == F.col("user_last")
+    history = bought.select("user_id", "product_id",
+                            (ratio("up_orders", "user_orders") * F.when(in_last, 1.5).otherwise(1.0)).alias("score"))
+    latest = bought.where(in_last).groupBy("user_id").agg(F.collect_set("product_id").alias("items"))
     suggested = (fired_rules(latest.withColumnRenamed("user_id", "order_id"), rules)
                  .where(~F.array_contains("items", F.col("consequent")))
                  .groupBy(F.col("order_id").alias("user_id"), F.col("consequent").alias("product_id"))

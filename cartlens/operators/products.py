@@ -103,15 +103,13 @@ def product_reorder_gap(lines: DataFrame, current: DataFrame) -> DataFrame:
     """``product_id, n_reorders, avg_days``: how long customers waited before the orders
     in which they bought a product again.
 
-    Reordered lines are first counted per (order, product), so the join with the
-    orders carries one row per pair; ``avg_days`` is the line-weighted mean of the
-    orders' non-null ``days_since_prior_order`` (NULL when none is known).
+    ``n_reorders`` counts reordered lines. ``avg_days`` is the mean of the orders'
+    non-null ``days_since_prior_order`` (NULL when none is known), in which an order
+    counts once, however often its line was delivered. Lines are first counted per
+    (order, product), so the join with the orders carries one row per pair.
     """
     per_pair = (lines.where(F.col("product_id").isNotNull() & (F.col("reordered") == 1))
                 .groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("_n")))
-    joined = per_pair.join(current.select("order_id", "days_since_prior_order"), "order_id")
-    days = F.col("days_since_prior_order")
-    return joined.groupBy("product_id").agg(
-        F.sum("_n").cast("bigint").alias("n_reorders"),
-        F.try_divide(F.sum(F.when(days.isNotNull(), days * F.col("_n"))),
-                     F.sum(F.when(days.isNotNull(), F.col("_n")))).alias("avg_days"))
+    return (per_pair.join(current.select("order_id", "days_since_prior_order"), "order_id")
+            .groupBy("product_id").agg(F.sum("_n").cast("bigint").alias("n_reorders"),
+                                       F.avg("days_since_prior_order").alias("avg_days")))

@@ -423,14 +423,15 @@ FROM cur JOIN sizes USING (order_id) GROUP BY order_dow
 
 
 def product_reorder_gap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per product, the mean days since the previous order over the lines that reordered it."""
+    """Per product, the mean days since the previous order over the orders that bought it again."""
     return P.product_reorder_gap(all_lines(spark, base_dir, ("order_id", "product_id", "reordered")),
                                  orders_now(spark, base_dir, "days_since_prior_order"))
 
 
 PRODUCT_REORDER_GAP_SQL = f"""
 WITH {CURRENT_ORDERS_CTE}, {ALL_LINES_CTE}
-SELECT product_id, count(*) AS n_reorders, avg(days_since_prior_order) AS avg_days
-FROM lines JOIN cur USING (order_id)
-WHERE product_id IS NOT NULL AND reordered = 1 GROUP BY product_id
+SELECT product_id, sum(n)::BIGINT AS n_reorders, avg(days_since_prior_order) AS avg_days
+FROM (SELECT order_id, product_id, count(*) AS n FROM lines
+      WHERE product_id IS NOT NULL AND reordered = 1 GROUP BY ALL)
+JOIN cur USING (order_id) GROUP BY product_id
 """

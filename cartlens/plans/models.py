@@ -22,20 +22,19 @@ def reorder_prediction(spark: SparkSession, base_dir: str, out_dir: str | None =
     out_dir = out_dir or scratch_dir(spark, "reorder_prediction")
     prior = read_table(spark, base_dir, "order_products_prior")
     train = read_table(spark, base_dir, "order_products_train")
-    current = orders_now(spark, base_dir, "user_id", "order_number").persist()
-    # The training examples and the scored rows start from the same prior lines
-    # and product measures; keep them while the model is fitted and applied.
-    lines = PR.prior_user_lines(prior, current).persist()
-    products = PR.product_features(prior).persist()
+    current = orders_now(spark, base_dir, "user_id", "order_number")
+    # Training and scoring start from one row per customer and product, which is stored once.
+    path = scratch_dir(spark, "purchases")
+    PR.purchases(prior, current).write.parquet(path)
+    bought, products = spark.read.parquet(path), PR.product_features(prior)
     # The fit passes over the examples several times (scaling, then each iteration).
-    examples = PR.training_examples(lines, products).persist()
+    examples = PR.training_examples(bought, products).persist()
     try:
         model = PR.fit_reorder_model(examples)
-        PR.score_reorders(model, PR.scoring_rows(lines, products, train, current)) \
-            .write.mode("overwrite").parquet(f"{out_dir}/scores")
     finally:
-        for df in (examples, products, lines, current):
-            df.unpersist()
+        examples.unpersist()
+    PR.score_reorders(model, PR.scoring_rows(bought, products, train, current)) \
+        .write.mode("overwrite").parquet(f"{out_dir}/scores")
     scored = spark.read.parquet(f"{out_dir}/scores")
     auc = PR.reorder_auc(scored, PR.train_labels(train))
     spark.createDataFrame([("area_under_roc", float(auc))], "metric string, value double") \

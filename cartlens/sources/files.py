@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,34 +38,54 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_TEXT_OPTIONS).csv(path)
 
 
+def header_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The different headers among the CSV files at ``path``, each with the files that have it.
+
+    Costs one pass over the text. Only the first line of each file is brought back.
+    """
+    lines = (spark.read.text(path).where("_metadata.file_block_start = 0")
+             .select("value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at")))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect():
+        found.setdefault(tuple(next(csv.reader([row.header]))), []).append(row.file)
+    return found
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              multi_line: bool | None = None) -> DataFrame:
     """Read CSV files with a header and bind the declared types by header name.
 
-    Columns are read as text and cast by name, so a folder may order its columns
-    freely and carry extra ones. All files of one read need the same header; one that
-    differs raises an error. Without a ``schema`` the types are inferred, which
-    costs an extra pass over the files. ``multi_line`` allows quoted line breaks
+    Columns are read as text and cast by name, file by file, so each file may order its
+    columns freely and carry extra ones; these are NULL for files without them. A file
+    that lacks a declared column raises an error. Files without any line have no rows.
+    Without a ``schema`` the types are inferred, and all files need the same header.
+    Both ways cost an extra pass over the files. ``multi_line`` allows quoted line breaks
     inside text, at the price of reading each file in one task; by default it is on
     only for tables with free text, so the others are split across tasks.
     """
     if schema is None:
         return (spark.read.options(**_CSV_TEXT_OPTIONS)
                 .option("multiLine", "true" if multi_line else "false")
+                .option("enforceSchema", "false")
                 .option("inferSchema", "true").csv(path))
     if multi_line is None:
         multi_line = not FREE_TEXT.isdisjoint(schema.fieldNames())
-    raw = (spark.read.options(**_CSV_TEXT_OPTIONS)
-           .option("multiLine", "true" if multi_line else "false")
-           .option("emptyValue", _EMPTY_MARK)
-           .option("enforceSchema", "false")  # a file with another header fails instead of swapping columns
-           .option("inferSchema", "false").csv(path))
-    typed = raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
-                         for c in raw.columns])
-    for f in schema.fields:
-        if isinstance(f.dataType, T.TimestampType):
-            typed = typed.withColumn(f.name, F.to_timestamp(f.name, CSV_TIMESTAMP_FORMAT))
-    return bind_schema(typed, schema)
+    reader = (spark.read.options(**_CSV_TEXT_OPTIONS)
+              .option("multiLine", "true" if multi_line else "false")
+              .option("emptyValue", _EMPTY_MARK))
+    layouts, tables = header_layouts(spark, path), []
+    for header, held_by in layouts.items():
+        raw = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).csv(path)
+        if len(layouts) > 1:
+            raw = raw.where(F.col("_metadata.file_path").isin(held_by))  # skips the other files
+        typed = raw.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) for c in header])
+        for f in schema.fields:
+            if isinstance(f.dataType, T.TimestampType) and f.name in header:
+                typed = typed.withColumn(f.name, F.to_timestamp(f.name, CSV_TIMESTAMP_FORMAT))
+        tables.append(bind_schema(typed, schema))
+    if not tables:
+        return spark.createDataFrame([], schema)
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
 
 def load_csv_tables(spark: SparkSession, folder: str,

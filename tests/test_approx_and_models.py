@@ -68,6 +68,9 @@ def test_support_search_reports_first_sufficient_support(spark, base):
     row = mining.mining_support_search(spark, base, target=20).first()
     assert row.n_rules >= 20 or row.min_support < 0.002
     assert row.min_support == pytest.approx(0.1 / 2 ** (row.n_steps - 1))
+    assert row.n_steps > 1
+    before = mining.M.fit_fpgrowth(mining.prior_baskets(spark, base), 2 * row.min_support, 0.6)
+    assert before.associationRules.count() < 20
 
 
 def test_reorder_model_auc(spark, data_root, scratch):
