@@ -14,7 +14,6 @@ from __future__ import annotations
 import html
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -35,6 +34,8 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*.?true", re.I)
 
+#: Kinds of page, or wrappers, of one host that a task aligns.
+GROUP_KINDS = 200
 #: Elements within a line of text; others begin a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
@@ -201,19 +202,40 @@ def slots_of(pages: DataFrame) -> DataFrame:
             .groupBy("host", "stream", "place").agg(*total, F.min("low").alias("low"), F.max("high").alias("high")))
 
 
+def _merged(rows: list[tuple[str, set[str]]]) -> tuple[str, set[str]]:
+    """One wrapper that matches all of the given ones, in their order, and the places of main text in any of them."""
+    split = lambda wrapper: re.findall(r"\(.*?\)\+\??|[^\s()]+", wrapper)
+    whole, places = split(rows[0][0]), set(rows[0][1])
+    for wrapper, main in rows[1:]:
+        whole, places = aligned(whole, split(wrapper)), places.union(main)
+    return " ".join(whole), places
+
+
 def wrappers(slots: DataFrame) -> DataFrame:
-    """The wrapper of each host (``host``, ``wrapper``) and the places in it that hold main text (``places``)."""
-    def infer(rows: pd.DataFrame) -> pd.DataFrame:
-        kinds = [(group["pages"].max(), stream, group) for stream, group in rows.groupby("stream")]
-        wrapper: list[str] = []
-        places: Counter = Counter()
-        for k, (_, stream, group) in enumerate(sorted(kinds, key=lambda x: (-x[0], x[1]))):
-            items = re.findall(r"\(.*?\)\++|[^\s()]+", stream)
-            wrapper = aligned(wrapper, items) if k else items
-            places.update(main_places(group))
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [" ".join(wrapper)], "places": [sorted(places)]})
+    """The wrapper of each host (``host``, ``wrapper``) and the places in it that hold main text (``places``).
 
-    return slots.groupBy("host").applyInPandas(infer, "host string, wrapper string, places array<string>")
+    The kinds of page of a host are aligned in groups of about ``GROUP_KINDS``, then the
+    wrappers of these groups in the same way, until each host has one. So a host with
+    any number of kinds is spread over tasks. ``slots`` is read twice and should be stored.
+    """
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        kinds = [(-group["pages"].max(), stream, main_places(group)) for stream, group in rows.groupby("stream")]
+        wrapper, places = _merged([(stream, main) for _, stream, main in sorted(kinds, key=lambda k: k[:2])])
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [wrapper], "places": [sorted(places)]})
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        wrapper, places = _merged(sorted(zip(rows["wrapper"], map(set, rows["places"])), key=lambda r: r[0]))
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [wrapper], "places": [sorted(places)]})
+
+    fields = "host string, wrapper string, places array<string>"
+    most = slots.groupBy("host").agg(F.count_distinct("stream").alias("n")).agg(F.max("n")).first()[0] or 0
+    parts = -(-most // GROUP_KINDS)
+    dealt = lambda column: F.pmod(F.xxhash64(column), F.lit(max(parts, 1))).alias("part")
+    found = slots.groupBy("host", dealt("stream")).applyInPandas(learn, fields)
+    while parts > 1:
+        parts = -(-parts // GROUP_KINDS)
+        found = found.groupBy("host", dealt("wrapper")).applyInPandas(merge, fields)
+    return found
 
 
 def extract_text(pages: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
@@ -223,8 +245,9 @@ def extract_text(pages: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
     that is null or empty has no text. Pages without a host are taken as one host.
     """
     spark, path = pages.sparkSession, scratch_dir(pages.sparkSession, "wrappers")
-    wrappers(slots_of(pages)).write.parquet(path)
-    known = spark.read.parquet(path).select(F.col("host").alias("_host"), F.col("places").alias("_places"))
+    slots_of(pages).write.parquet(f"{path}/slots")
+    wrappers(spark.read.parquet(f"{path}/slots")).write.parquet(f"{path}/wrappers")
+    known = spark.read.parquet(f"{path}/wrappers").select(F.col("host").alias("_host"), F.col("places").alias("_places"))
 
     def work(part: pa.RecordBatch) -> dict[str, pa.Array]:
         texts = []

@@ -132,6 +132,17 @@ def test_wrappers_fold_repeats_and_mark_what_is_optional():
     assert html_text.aligned(["a", "(b)+"], ["a", "b"]) == ["a", "(b)+"]
 
 
+def test_a_host_with_many_kinds_of_page_has_one_wrapper(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "GROUP_KINDS", 2)
+    kinds = ["".join(f"<{t}>{prose(k)}</{t}>" for t in order) for k, order in enumerate(
+        [["p"], ["p", "h2"], ["h2", "p"], ["h3", "p", "h2"], ["p", "h3"], ["h2", "h3"], ["h3"]])]
+    pages = spark.createDataFrame([(k, "http://a.example/", f"<nav>Menu {k}</nav><article>{kind}</article>")
+                                   for k, kind in enumerate(kinds)], "page_id long, url string, html string")
+    found = html_text.wrappers(html_text.slots_of(pages)).collect()
+    assert len(found) == 1 and found[0]["places"] == ["article/h2", "article/h3", "article/p"]
+    assert all("Menu" not in r["text"] and prose(r["page_id"]) in r["text"] for r in html_text.extract_text(pages).collect())
+
+
 def test_near_copies(documents):
     found = by_id(near_duplicates.near_copies(documents[0], least=0.7))
     assert {found[k]["class_id"] for k in (1, 2, 3, 4)} == {1}
