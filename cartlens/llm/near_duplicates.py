@@ -158,6 +158,14 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / max(weights.sum() - shared, 1e-12))
 
 
+def alike(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], least: float) -> bool:
+    """Whether two sets are similar by their weights or by their codes alone.
+
+    Many copies of a text make what they share common and so light; the codes alone don't depend on it.
+    """
+    return similarity(a, b) >= least or similarity((a[0], np.ones(len(a[0]))), (b[0], np.ones(len(b[0])))) >= least
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, shared, least: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole texts are similar."""
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +178,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, shared, least: float) -> DataF
             return [(codes[i:j], weights[i:j]) for i, j in zip(edges, edges[1:])]
 
         for part in (p for batch in batches for p in slices(batch, "x")):
-            alike = [similarity(x, y) >= least for x, y in zip(sets(part["x"]), sets(part["y"]))]
-            yield part.select(["a", "b"]).filter(pa.array(alike, pa.bool_()))
+            kept = [alike(x, y, least) for x, y in zip(sets(part["x"]), sets(part["y"]))]
+            yield part.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     return (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b").select("a", "b", "x", "y")
             .mapInArrow(verify, "a long, b long"))

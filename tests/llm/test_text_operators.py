@@ -150,6 +150,22 @@ def test_near_copies(documents):
     assert all(found[k]["class_id"] == k for k in (5, 6, 7, 8, 9, 10, 11))
 
 
+def edited(text, places):
+    """The text with made-up words in these places."""
+    ws = text.split()
+    for k in places:
+        ws[k] = prose(f"{text[:9]} {places}", 1, "stuvwxyz") + str(k)
+    return " ".join(ws)
+
+
+def test_copies_do_not_hide_a_near_copy(spark):
+    base = prose(20, 200)
+    rows = [(k, base) for k in range(60)] + [(60, edited(base, [50, 150]))] + [(k, prose(k, 200)) for k in range(100, 160)]
+    found = by_id(near_duplicates.near_copies(spark.createDataFrame(rows, DOC)))  # 186 of 206 shingles are shared
+    assert found[60]["class_id"] == 0 and found[60]["n_links"] == 1
+    assert all(found[k]["class_id"] == k for k in range(100, 160))
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     r = np.random.default_rng(1)
     codes = np.sort(r.integers(0, 1 << 63, 300, np.uint64))
