@@ -2,10 +2,14 @@
 
 A text is a weighted set: its shingles of five words, weighted by TF-IDF. Two texts draw
 the same sample with the probability of their weighted Jaccard similarity. Samples are
-taken in bands; texts that share a band are candidates. In each bucket of a band a text
-is compared with the bucket's first text and with its neighbour in the order of samples,
-so a bucket of any size gives two pairs a text. Pairs are verified on whole texts, and
-what hangs together by verified links is a class. Equal texts are handled once.
+taken in bands; texts that share a band are candidates. Pairs are verified on whole texts,
+and what hangs together by verified links is a class. Equal texts are handled once.
+
+In each bucket of a band a text is first compared with the one that shares bands with most
+others, as an original does with its copies, and with its neighbour in the order of samples.
+Then the texts of a bucket that are still outside its first text's class are compared with
+all others of the bucket, tile by tile. So the classes are those that all pairs in a bucket
+would give, though a large class takes few comparisons.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ BANDS, ROWS = 10, 3
 BUCKETS = 1 << 18
 #: Candidates that share fewer of their samples can't plausibly reach the similarity.
 LEAST_SHARED = 0.4
+#: Text of a bucket that is compared at a time with as much of it, and what each text counts beside its length.
+TILE_TEXT, TEXT_COST = 1 << 20, 4000
 
 _LOWER = lower_ascii()
 _INSIDE = np.ones(256, bool)
@@ -127,18 +133,30 @@ def _sketches(documents: DataFrame, doc_id: str, text: str, shared) -> DataFrame
             .mapInArrow(sketch, "doc_id long, node long, bands array<long>, drawn binary"))
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs of different texts (``a`` < ``b``) that share a band and enough samples."""
-    nodes = sketches.where("node != 0").groupBy("node").agg(F.any_value("bands").alias("bands"), F.any_value("drawn").alias("drawn"))
-    bucket = Window.partitionBy("band").orderBy("near", "node")
+def _buckets(nodes: DataFrame) -> DataFrame:
+    """The texts of each band's buckets of two or more: ``size`` of the bucket, ``place`` in it, its ``head`` and the neighbour ``before``.
+
+    Texts that share bands with most others come first.
+    """
+    bucket = Window.partitionBy("band")
     # the next band's value brings together those that share more than this one
     near = F.transform("bands", lambda x, k: F.struct(x.alias("band"), F.get("bands", (k + 1) % BANDS).alias("near")))
-    placed = nodes.select("node", F.inline(near)).select(
-        "node", F.array(F.first("node").over(bucket), F.lag("node").over(bucket)).alias("others"))
-    pairs = (placed.select("node", F.explode("others").alias("other")).where("other != node")
-             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    drawn = nodes.select("node", "drawn")
+    shared = nodes.select("node", F.inline(near)).select(
+        "node", "band", F.count(F.lit(1)).over(bucket).alias("size"),
+        F.lag("node").over(bucket.orderBy("near", "node")).alias("before")).where("size > 1")
+    ranked = bucket.orderBy(F.desc("met"), "node")
+    return shared.withColumn("met", F.sum("size").over(Window.partitionBy("node"))).select(
+        "node", "band", "size", "before", F.row_number().over(ranked).alias("place"), F.first("node").over(ranked).alias("head"))
+
+
+def _first_pairs(members: DataFrame) -> DataFrame:
+    """Each text with its bucket's first and its neighbour (``a`` < ``b``)."""
+    return (members.select("node", F.explode(F.array("head", "before")).alias("other")).where("other != node")
+            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+
 
+def _plausible(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The pairs that share enough samples."""
     def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(-1, BANDS * ROWS) for c in ("x", "y"))
@@ -185,6 +203,74 @@ def _verified(pairs: DataFrame, texts: DataFrame, shared, least: float) -> DataF
             .mapInArrow(verify, "a long, b long"))
 
 
+def _elements(column: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles of each text, a repeated one as several elements: codes, rows, weights, and whether it is the first."""
+    codes, rows, counts, _ = shingles(column)
+    again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    weights = np.repeat(idf[(codes % np.uint64(BUCKETS)).astype(np.int64)], counts)
+    codes = np.repeat(codes, counts)
+    return np.where(again > 0, scrambled(codes + again.astype(np.uint64) * _STEP), codes), np.repeat(rows, counts), weights, again == 0
+
+
+def all_alike(x: pa.Array, y: pa.Array, idf: np.ndarray, least: float, width: int = 1024) -> np.ndarray:
+    """For each text of ``x`` and each of ``y`` what ``alike`` says, from products of the matrices of their shingles."""
+    sides = [_elements(column, idf) for column in (x, y)]
+    both, shared, held = np.intersect1d(sides[0][0], sides[1][0]), np.zeros((2, len(x), len(y)), np.float32), []
+    for codes, rows, weights, first in sides:
+        some = np.flatnonzero(np.isin(codes, both))
+        some = some[np.argsort(codes[some], kind="stable")]
+        held.append((np.searchsorted(both, codes[some]), rows[some], weights[some], first[some]))
+    # what one text of each side has adds to one pair, and needs no product
+    once = np.all([np.bincount(k, minlength=len(both)) == 1 for k, *_ in held], axis=0)
+    (_, i, weights, first), (_, j, _, _) = ([part[once[side[0]]] for part in side] for side in held)
+    np.add.at(shared[0], (i, j), weights)
+    np.add.at(shared[1], (i, j), first)
+    column = np.cumsum(~once) - 1
+    held = [(column[side[0]][many], *(part[many] for part in side[1:])) for side in held for many in [~once[side[0]]]]
+    for low in range(0, np.count_nonzero(~once), width):
+        left, right = (np.zeros((2, n, width), np.float32) for n in (len(x), len(y)))
+        for matrix, (k, rows, weights, first) in zip((left, right), held):
+            some = slice(*np.searchsorted(k, [low, low + width]))
+            matrix[0, rows[some], k[some] - low] = weights[some] if matrix is left else 1
+            matrix[1, rows[some], k[some] - low] = first[some]
+        shared += left @ right.transpose(0, 2, 1)
+    sizes = [[np.bincount(rows, w, n) for w in (weights, first)] for (_, rows, weights, first), n in zip(sides, (len(x), len(y)))]
+    return np.any([shared[k] >= (least - 1e-6) * np.maximum(sizes[0][k][:, None] + sizes[1][k] - shared[k], 1e-12) for k in (0, 1)], axis=0)
+
+
+def _other_links(members: DataFrame, roots: DataFrame, texts: DataFrame, shared, least: float) -> DataFrame:
+    """The similar pairs (``a`` < ``b``) of a bucket that are not yet of one class.
+
+    One of such a pair is outside the class of the bucket's first text.
+    """
+    bucket, costs = Window.partitionBy("band"), F.octet_length("text") + TEXT_COST
+    known = (members.where("size > 2").join(roots, "node", "left")
+             .select("node", "band", "place", F.coalesce("root", "node").alias("root"))
+             .withColumn("outside", F.col("root") != F.max(F.when(F.col("place") == 1, F.col("root"))).over(bucket))
+             .withColumn("mixed", F.max("outside").over(bucket)).where("mixed"))
+    tile = lambda cost: F.floor(F.sum(cost).over(bucket.orderBy("place")) / TILE_TEXT)
+    placed = (known.join(texts.select("node", costs.alias("cost")), "node")
+              .select("node", "band", "root", "outside", tile(F.col("cost")).alias("j"),
+                      tile(F.when(F.col("outside"), F.col("cost")).otherwise(0)).alias("i"))
+              .withColumns({"last_i": F.max("i").over(bucket), "last_j": F.max("j").over(bucket)}))
+    picked = placed.where("outside").select("node", "band", "root", F.lit(True).alias("picked"), "i", F.explode(F.sequence(F.lit(0), "last_j")).alias("j"))
+    others = placed.select("node", "band", "root", F.lit(False).alias("picked"), F.explode(F.sequence(F.lit(0), "last_i")).alias("i"), "j")
+
+    def compare(table: pa.Table) -> pa.Table:
+        mask = table["picked"].combine_chunks()
+        x, y = table.filter(mask), table.filter(pa.array(~mask.to_numpy(zero_copy_only=False)))
+        found = np.zeros((len(x), len(y)), bool)
+        if len(x) and len(y):
+            found = all_alike(x["text"].combine_chunks(), y["text"].combine_chunks(), shared.value[0], least)
+            found &= x["root"].to_numpy()[:, None] != y["root"].to_numpy()
+        i, j = np.nonzero(found)
+        a, b = x["node"].to_numpy()[i], y["node"].to_numpy()[j]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return (picked.unionByName(others).join(texts, "node").groupBy("band", "i", "j")
+            .applyInArrow(compare, "a long, b long").distinct())
+
+
 def components(edges: DataFrame, path: str) -> DataFrame:
     """The smallest ``root`` that each ``node`` of the edges (``a``, ``b``) hangs together with.
 
@@ -211,6 +297,8 @@ def components(edges: DataFrame, path: str) -> DataFrame:
 def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """For each row its ``doc_id``, ``class_id`` and ``n_links``, the verified links of its text to different ones.
 
+    Texts already known to be of one class are not compared again, so their links are not counted.
+
     A class is named by its smallest id. Equal texts, but for case and white space, are
     of one class. A text without words is a class of its own.
     """
@@ -218,20 +306,27 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
     shared = spark.sparkContext.broadcast((_frequencies(documents, text), _gamma_table()))
     _sketches(documents, doc_id, text, shared).write.parquet(f"{path}/sketches")
     sketches = spark.read.parquet(f"{path}/sketches")
-    _candidates(sketches).write.parquet(f"{path}/candidates")
-    pairs = spark.read.parquet(f"{path}/candidates")
+    nodes = sketches.where("node != 0").groupBy("node").agg(F.any_value("bands").alias("bands"), F.any_value("drawn").alias("drawn"))
+    _buckets(nodes).write.parquet(f"{path}/buckets")
+    members = spark.read.parquet(f"{path}/buckets")
+    asked = members.select("node").distinct()
+    nodes.select("node", "drawn").join(asked, "node", "left_semi").write.parquet(f"{path}/drawn")
+    drawn = spark.read.parquet(f"{path}/drawn")
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (p for batch in batches for p in slices(batch, text)):
             yield pa.RecordBatch.from_arrays([pa.array(shingles(part[text])[3].view(np.int64)), part[text]], ["node", "text"])
 
     # Texts outgrow any broadcast, so they are joined in the same way at every size.
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().hint("merge")
-    (documents.select(text).mapInArrow(name, "node long, text string").join(asked, "node", "left_semi")
+    (documents.select(text).mapInArrow(name, "node long, text string").join(asked.hint("merge"), "node", "left_semi")
      .groupBy("node").agg(F.any_value("text").alias("text")).write.parquet(f"{path}/texts"))
-    _verified(pairs, spark.read.parquet(f"{path}/texts"), shared, least).write.parquet(f"{path}/links")
-    links = spark.read.parquet(f"{path}/links")
-    roots = components(links, f"{path}/components")
+    texts = spark.read.parquet(f"{path}/texts")
+    _plausible(_first_pairs(members), drawn).write.parquet(f"{path}/candidates")
+    _verified(spark.read.parquet(f"{path}/candidates"), texts, shared, least).write.parquet(f"{path}/links/0")
+    first = components(spark.read.parquet(f"{path}/links/0"), f"{path}/components/0")
+    _other_links(members, first, texts, shared, least).write.parquet(f"{path}/links/1")
+    links = spark.read.parquet(f"{path}/links/0", f"{path}/links/1")
+    roots = components(links, f"{path}/components/1")
     counted = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
     placed = (sketches.select("doc_id", "node").join(roots, "node", "left").join(counted, "node", "left")
               .select("doc_id", F.coalesce("root", "node").alias("root"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -166,6 +167,34 @@ def test_copies_do_not_hide_a_near_copy(spark):
     assert all(found[k]["class_id"] == k for k in range(100, 160))
 
 
+@pytest.mark.parametrize("tile", [1 << 20, 20_000])
+def test_copies_around_one_original_are_its_class(spark, monkeypatch, tile):
+    monkeypatch.setattr(near_duplicates, "TILE_TEXT", tile)
+    r, base = random.Random(21), prose(21, 300)
+    copies = [edited(base, [10 * k + 5 for k in r.sample(range(29), 5)]) for _ in range(60)]
+    texts = [*copies[:30], base, *copies[30:], *(prose(k, 300) for k in range(100, 700))]
+    sets = [{tuple(ws[i:i + 5]) for i in range(len(ws) - 4)} for ws in map(str.split, texts[:61])]
+    wanted = list(range(61))
+    for i in range(61):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                wanted = [min(wanted[i], wanted[j]) if x in (wanted[i], wanted[j]) else x for x in wanted]
+    found = by_id(near_duplicates.near_copies(spark.createDataFrame(list(enumerate(texts)), DOC)))
+    assert [found[k]["class_id"] for k in range(61)] == wanted == [0] * 61
+    assert all(found[k]["class_id"] == k for k in range(61, len(texts)))
+
+
+def test_all_pairs_agree_with_single_comparisons():
+    texts = [prose(1), edited(prose(1), [30]), edited(prose(1), [9]), "For " * 300, "For " * 250, "", "a b", prose(2, 900), f"{prose(1)} {prose(1)}"]
+    idf = np.random.default_rng(2).random(near_duplicates.BUCKETS).astype(np.float32) + 1
+    codes, rows, counts, _ = near_duplicates.shingles(pa.array(texts))
+    weights = counts * idf[(codes % np.uint64(near_duplicates.BUCKETS)).astype(np.int64)]
+    sets = [(codes[rows == k], weights[rows == k]) for k in range(len(texts))]
+    for least in (0.5, 0.7, 0.8):
+        found = near_duplicates.all_alike(pa.array(texts), pa.array(texts[::-1]), idf, least, width=64)
+        assert found.tolist() == [[near_duplicates.alike(x, y, least) for y in sets[::-1]] for x in sets]
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     r = np.random.default_rng(1)
     codes = np.sort(r.integers(0, 1 << 63, 300, np.uint64))
