@@ -27,7 +27,7 @@ from cartlens.llm.blocks import BLOCK_BYTES, END, blocks, rows_of, runs
 from cartlens.session import scratch_dir
 
 #: Bytes of context.
-DEPTH = 5
+DEPTH = 6
 #: Text of which the contexts and words make one bucket's share, over all blocks.
 BUCKET_TEXT = 48 << 20
 

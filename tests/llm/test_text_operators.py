@@ -320,6 +320,12 @@ def test_context_tree_scores(spark):
     assert np.mean([found[d]["bits_per_byte"] for d in range(0, 1500, 3)]) < 2
 
 
+def test_six_bytes_back_tell_the_next(spark):
+    rows = [(k, "a12345x" if k % 2 else "b12345y") for k in range(60)] + [(100, "a12345x"), (101, "a12345y")]
+    found = by_id(scoring.score_texts(spark.createDataFrame(rows, DOC), F.col("doc_id") < 100))
+    assert found[100]["score"] > found[101]["score"] + 1
+
+
 def test_context_tree_probabilities_sum_to_one():
     text = np.frombuffer(b"abracadabra abracadabra", np.uint8).astype(np.uint64)
     keys, n = np.unique((text[1:-1] << np.uint64(16)) | (text[:-2] << np.uint64(8)) | text[2:], return_counts=True)
