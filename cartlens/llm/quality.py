@@ -6,6 +6,7 @@ it: each adds how much it changes what shorter n-grams predict, and the weight t
 leaves to them as a context. So scoring is a join of a text's n-grams with a table of
 weights, shard by shard, whose results add up. A document is rejected if its
 perplexity exceeds a high quantile of that of the trusted documents in its language.
+Where these are few, the threshold is wider; where there are none, nothing is rejected.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,15 +138,37 @@ def trusted_ids(labels: DataFrame) -> DataFrame:
             .where("q = 1 and coalesce(t, 0) = 0").select("doc_id"))
 
 
+def _student(quantile: float, free: int) -> float:
+    """The quantile of Student's t distribution with so many degrees of freedom."""
+    angle = np.linspace(0, np.pi / 2, 20_001)
+    density = np.cos((angle[1:] + angle[:-1]) / 2) ** (free - 1)
+    below = np.append(0, np.cumsum(density)) / density.sum()
+    return float(np.sqrt(free) * np.tan(np.interp(2 * quantile - 1, below, angle)))
+
+
+def _limit(quantile: float) -> Column:
+    """The highest perplexity that passes, from those of a group of trusted documents; null for fewer than two.
+
+    A group too small to have such a quantile has the limit that one more document of
+    a log-normal distribution stays below with this probability.
+    """
+    enough = round(1 / max(1 - quantile, 0.001))
+    n, log = F.count("perplexity"), F.log("perplexity")
+    factors = F.array(*(F.lit(_student(quantile, k - 1) * (1 + 1 / k) ** 0.5 if k > 1 else None).cast("double") for k in range(enough)))
+    own = F.percentile_approx("perplexity", quantile, 10_000)
+    wide = F.exp(F.avg(log) + F.get(factors, n.cast("int")) * F.stddev(log))
+    return F.when(n >= enough, own).when(n > 1, F.greatest(own, wide))
+
+
 def judge(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, sample: int = SAMPLE,
           drop: tuple[str, ...] = ()) -> DataFrame:
     """Documents (``doc_id``, ``text``, ``lang``) with ``perplexity``, ``threshold`` and ``accepted``.
 
     Columns of these names are replaced. The model is fitted on up to ``sample``
     documents of one half of the trusted ones. The threshold of a language is the
-    quantile over all other trusted documents; a language without any, or none, has
-    that of all languages together.
-    With nothing to go by, every document is accepted.
+    quantile over all other trusted documents, and wider if they are few. The model says
+    nothing about a language with fewer than two, so its documents are all accepted.
+    Documents of no stated language have the threshold of all languages together.
     """
     spark, path = documents.sparkSession, scratch_dir(documents.sparkSession, "quality")
     trusted = trusted_ids(labels)
@@ -157,10 +180,10 @@ def judge(documents: DataFrame, labels: DataFrame, quantile: float = QUANTILE, s
     scored = spark.read.parquet(f"{path}/scored")
     measured = (scored.select("doc_id", "lang", "perplexity").join(trusted, "doc_id", "left_semi")
                 .join(chosen, "doc_id", "left_anti"))
-    limit = F.percentile_approx("perplexity", quantile, 10_000)
+    limit = _limit(quantile)
     limits = measured.where("lang is not null").groupBy("lang").agg(limit.alias("_own"))
     overall = measured.agg(limit).first()[0]
-    threshold = F.coalesce("_own", F.lit(overall).cast("double"), F.lit(float("inf")))
+    threshold = F.coalesce("_own", F.when(F.col("lang").isNull(), F.lit(overall).cast("double")), F.lit(float("inf")))
     return (scored.join(F.broadcast(limits), "lang", "left")
             .select(*scored.columns, threshold.alias("threshold"), (F.col("perplexity") <= threshold).alias("accepted")))
 

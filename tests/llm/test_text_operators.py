@@ -255,6 +255,16 @@ def test_junk_is_told_from_trusted_text(spark):
     assert not any(found[1000 + k]["accepted"] for k in range(5)) and 2000 in found
 
 
+def test_languages_with_few_trusted_texts_are_kept(spark):
+    rare = [(5000 + k, prose(k, 80, "абвгдежз"), "ru") for k in range(60)]
+    unknown = [(6000 + k, prose(k, 80, "αβγδεζηθ"), "el") for k in range(20)]
+    good = [(k, prose(k, 80), "en") for k in range(500)]
+    labels = spark.createDataFrame([(k, 1, 0) for k in [*range(500), *range(5000, 5008)]], "doc_id long, quality long, toxic long")
+    found = by_id(quality.judge(spark.createDataFrame(good + rare + unknown, DOC + ", lang string"), labels))
+    assert all(found[k]["accepted"] for k, *_ in rare + unknown)
+    assert quality._student(0.995, 1) == pytest.approx(63.657, rel=1e-3) and quality._student(0.995, 30) == pytest.approx(2.75, rel=1e-3)
+
+
 def test_suffix_array_is_the_sorted_order():
     r = random.Random(4)
     for _ in range(500):
