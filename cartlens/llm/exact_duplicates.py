@@ -3,8 +3,8 @@
 The index has one entry for each distinct text, white space left out. Its buckets are
 files, which a directory finds by the leading bits of a text's hash. A bucket with
 too many entries splits; where it already uses every bit of the directory, the
-directory doubles. The task that owns a range of hashes chains texts of equal hash
-and tells them apart by their bytes. Copies are combined before texts are moved, so
+directory doubles. The entries are found beforehand, by grouping on hash and whole text,
+which tells texts of equal hash apart. Copies are combined before texts are moved, so
 one text that fills much of the corpus costs no more than another.
 """
 
