@@ -30,6 +30,7 @@ CROWD = 500
 #: Text of one suffix array.
 ARRAY_BYTES = 1 << 18
 
+_END = bytes([END])
 #: Hashes are compared in full bits but for these, which hold a place.
 _PLACE = np.uint64((1 << 28) - 1)
 COVERED = "block long, at long, length long"
@@ -108,6 +109,14 @@ def _ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _joined(at: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of what the ranges cover, in order; ranges that touch are one."""
+    order = np.argsort(at)
+    starts, ends = at[order], np.maximum.accumulate((at + length)[order])
+    first = np.concatenate([[True], starts[1:] > ends[:-1]]) if len(at) else np.empty(0, bool)
+    return starts[first], ends[np.roll(first, -1)]
+
+
 def _undecided_texts(packed: DataFrame, picked: DataFrame, width: int) -> DataFrame:
     """The texts of the picked spans; of crowded anchors, the hash of each window instead."""
     def read(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -179,19 +188,17 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
                .union(single.select("block", "at", F.lit(width).cast("long"))))
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        row = left.to_pylist()[0]
-        joined = zlib.decompress(row["texts"])
-        depth = np.zeros(len(joined) + 1, np.int32)
-        at = right["at"].to_numpy()
-        np.add.at(depth, at, 1)
-        np.add.at(depth, at + right["length"].to_numpy(), -1)
-        gone = np.cumsum(depth[:-1]) > 0
-        data, start, out = np.frombuffer(joined, np.uint8), 0, []
-        for size, doc in zip(map(len, joined.split(bytes([END]))), row["ids"]):
-            here = gone[start:start + size]
-            kept = data[start:start + size][~here].tobytes()
-            out.append((doc, size, size - len(kept), len(_ranges(here)[0]), hashlib.sha256(kept).hexdigest(), kept))
-            start += size + 1
+        joined = zlib.decompress(left["texts"][0].as_py())
+        starts, ends = _joined(right["at"].to_numpy(), right["length"].to_numpy())
+        start, out = 0, []
+        for doc in left["ids"][0].values.to_pylist():
+            end = joined.find(_END, start)
+            end = len(joined) if end < 0 else end
+            here = slice(*np.searchsorted(starts, [start, end]))
+            edges = [start, *np.stack([starts[here], ends[here]], 1).ravel().tolist(), end]
+            kept = b"".join(joined[a:b] for a, b in zip(edges[::2], edges[1::2]))
+            out.append((doc, end - start, end - start - len(kept), here.stop - here.start, hashlib.sha256(kept).hexdigest(), kept))
+            start = end + 1
         kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
         names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
         return pa.table({n: pa.array([r[k] for r in out], kind) for k, (n, kind) in enumerate(zip(names, kinds))})
