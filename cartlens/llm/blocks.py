@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlens.llm.batches import slices
+from cartlens.llm.storage import opened, squeezed
 
 #: Text of one block.
 BLOCK_BYTES = 24 << 20
@@ -31,7 +31,7 @@ def blocks(documents: DataFrame, doc_id: str, text: str, mark: Column, size: int
             texts = _END.join([(t or "").encode() for t in rows["text"].to_pylist()])
             return pa.RecordBatch.from_pydict({
                 "block": [uuid.uuid4().int >> 65], "ids": [rows["id"].to_pylist()], "marks": [rows["mark"].to_pylist()],
-                "texts": [zlib.compress(texts.translate(translated) if translated else texts, 1)]})
+                "texts": [squeezed(texts.translate(translated) if translated else texts)]})
 
         held, total = [], 0
         for part in (p for batch in batches for p in slices(batch, "text", size)):
@@ -55,7 +55,7 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def runs(texts: bytes, size: int = 2 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """The texts of a block in runs of about ``size`` bytes, each with the number of its first text."""
     first, run, total = 0, [], 0
-    held = zlib.decompress(texts).split(_END)
+    held = opened(texts).split(_END)
     for k, text in enumerate(held):
         run.append(text)
         total += len(text)

@@ -11,7 +11,6 @@ the same anchors, where equal windows are neighbours.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cartlens.llm.batches import SpanHashes
 from cartlens.llm.blocks import BLOCK_BYTES, END, blocks, rows_of, runs
+from cartlens.llm.storage import opened
 from cartlens.llm.suffixes import suffix_array
 from cartlens.session import scratch_dir
 
@@ -120,7 +120,7 @@ def _joined(at: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _undecided_texts(packed: DataFrame, picked: DataFrame, width: int) -> DataFrame:
     """The texts of the picked spans; of crowded anchors, the hash of each window instead."""
     def read(left: pa.Table, right: pa.Table) -> pa.Table:
-        joined = zlib.decompress(left["texts"][0].as_py()) if len(left) else b""
+        joined = opened(left["texts"][0].as_py()) if len(left) else b""
         out: dict[str, list] = {"key": [], "block": [], "at": [], "windows": [], "text": []}
         for span in right.to_pylist():
             text = joined[span["at"]:span["at"] + span["windows"] + width - 1]
@@ -188,7 +188,7 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
                .union(single.select("block", "at", F.lit(width).cast("long"))))
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        joined = zlib.decompress(left["texts"][0].as_py())
+        joined = opened(left["texts"][0].as_py())
         starts, ends = _joined(right["at"].to_numpy(), right["length"].to_numpy())
         start, out = 0, []
         for doc in left["ids"][0].values.to_pylist():

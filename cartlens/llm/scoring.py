@@ -7,14 +7,13 @@ documents and then stay fixed, so the probability of a byte after its context is
 number, which is worked out once for each that occurs.
 
 Documents are stored in compressed blocks. Each block lists its distinct contexts and
-words once. The lists are dealt by hash into buckets, where those of all blocks meet
+words once. The lists are dealt by ranges into buckets, where those of all blocks meet
 and are counted, and the answers go back to the blocks. So no table of counts has to
 fit into one task, however large the corpus.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,14 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlens.llm.batches import Lookup, SpanHashes, lower_ascii, scrambled, share, words
+from cartlens.llm.batches import Lookup, SpanHashes, lower_ascii, share, words
 from cartlens.llm.blocks import BLOCK_BYTES, END, blocks, rows_of, runs
+from cartlens.llm.storage import freed_shuffles, opened_array, squeezed_array
 from cartlens.session import scratch_dir
 
 #: Bytes of context.
 DEPTH = 6
 #: Text of which the contexts and words make one bucket's share, over all blocks.
-BUCKET_TEXT = 48 << 20
+BUCKET_TEXT = 24 << 20
+#: Ranges of keys in which the lists of a block are merged, one after the other.
+RANGES = 8
+#: Text of a block that is handled at a time.
+RUN_BYTES = 1 << 20
 
 _LOWER = lower_ascii().tobytes()
 _TOKEN = np.ones(256, bool)
@@ -66,9 +70,9 @@ def _counted(keys: np.ndarray, train: np.ndarray) -> tuple[np.ndarray, np.ndarra
     order = np.sort((keys << np.uint64(1)) | train) if len(keys) and not keys[0] >> np.uint64(63) else None
     if order is not None:  # the keys leave room for the mark
         first = np.flatnonzero(np.concatenate([[True], order[1:] >> np.uint64(1) != order[:-1] >> np.uint64(1)]))
-        return order[first] >> np.uint64(1), np.add.reduceat((order & np.uint64(1)).astype(np.int64), first)
+        return order[first] >> np.uint64(1), np.add.reduceat((order & np.uint64(1)).astype(np.int32), first, dtype=np.int32)
     found, at = np.unique(keys, return_inverse=True)
-    return found, np.bincount(at, train, len(found)).astype(np.int64)
+    return found, np.bincount(at, train, len(found)).astype(np.int32)
 
 
 def _merged(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,50 +80,77 @@ def _merged(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return found, np.bincount(at, np.concatenate([n for _, n in pairs]), len(found)).astype(np.int64)
 
 
-def _squeezed(values: np.ndarray) -> bytes:
-    return zlib.compress(values.tobytes(), 1)
+def _by_range(pairs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The merged lists, in ranges of keys. Each list is in rising order; the first one tells where to part them."""
+    known = pairs[0][0]
+    edges = [known[len(known) * k // RANGES] for k in range(1, RANGES)] if len(known) else []
+    at = [np.concatenate([[0], np.searchsorted(keys, np.array([*edges, 1 << 63], np.uint64)), [len(keys)]]) for keys, _ in pairs]
+    for k in range(len(edges) + 2):
+        yield _merged([(keys[a[k]:a[k + 1]], n[a[k]:a[k + 1]]) for (keys, n), a in zip(pairs, at)])
+
+
+def _gathered(lists: Iterator[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The lists, merged every now and then, so that they take little more memory than their distinct keys."""
+    held: list[tuple[np.ndarray, np.ndarray]] = []
+    for pair in lists:
+        held.append(pair)
+        if len(held) > 12:
+            keys, n = zip(*_by_range(held))
+            held = [(np.concatenate(keys), np.concatenate(n).astype(np.int32))]
+    return held
 
 
 def _keys_of(stored: bytes) -> np.ndarray:
     """Keys in rising order, of which the differences are stored."""
-    return np.cumsum(np.frombuffer(zlib.decompress(stored), np.uint64))
-
+    return np.cumsum(opened_array(stored, np.uint64))
+
+
+def _occurring(row: dict, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each run of a block's texts its distinct contexts, and then its words, with how often training texts have them."""
+    train = np.array(row["marks"], bool)
+    for first, texts in runs(row["texts"], RUN_BYTES):
+        learnt = train[first:first + len(texts)]
+        codes, starts, ends = _contexts(texts, depth)
+        held = np.ones(len(codes), bool)
+        for k in range(1, depth):
+            held[ends[:-1] + k] = False
+        held[ends[-1] + 1:] = False
+        yield _counted(codes[held], np.repeat(learnt, ends - starts + 1))
+        hashes, rows = _tokens(texts)
+        yield _counted(hashes, learnt[rows])
+    yield np.array([_END_KEY]), np.array([train.sum()])
+
+
+def bucket_edges(packed: DataFrame, depth: int, buckets: int) -> np.ndarray:
+    """Keys that part contexts and words into so many buckets of about equal size, by a sample of at most some 100 blocks."""
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            of = _occurring(row, depth)
+            yield pa.RecordBatch.from_pydict({"key": np.concatenate([next(of)[0][::100], next(of)[0][::100]]).view(np.int64)})
 
-def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
-    return (scrambled(keys) % np.uint64(buckets)).astype(np.int64)
+    some = packed.where(F.col("block") % F.lit(1 + buckets // 50) == 0)  # blocks have random numbers
+    keys = np.sort(some.mapInArrow(sample, "key long").toArrow()["key"].to_numpy().view(np.uint64))
+    return np.unique(keys[np.arange(1, buckets) * len(keys) // buckets]) if len(keys) else keys
 
 
-def occurrences(packed: DataFrame, depth: int, buckets: int) -> DataFrame:
-    """For each block and bucket: the distinct contexts and words there, and how often training texts have them."""
+def occurrences(packed: DataFrame, depth: int, edges: np.ndarray) -> DataFrame:
+    """For each block, range of keys and bucket: the distinct contexts and words there, and how often training texts have them."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            train, pairs = np.array(row["marks"], bool), []
-            for first, texts in runs(row["texts"]):
-                learnt = train[first:first + len(texts)]
-                codes, starts, ends = _contexts(texts, depth)
-                held = np.ones(len(codes), bool)
-                for k in range(1, depth):
-                    held[ends[:-1] + k] = False
-                held[ends[-1] + 1:] = False
-                pairs.append(_counted(codes[held], np.repeat(learnt, ends - starts + 1)))
-                hashes, rows = _tokens(texts)
-                pairs.append(_counted(hashes, learnt[rows]))
-            keys, n = _merged([*pairs, (np.array([_END_KEY]), np.array([train.sum()]))])
-            of = _bucket(keys, buckets)
-            order = np.argsort(of, kind="stable")
-            edges = np.searchsorted(of[order], np.arange(buckets + 1))
-            parts = [(k, order[a:b]) for k, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-            yield pa.RecordBatch.from_pydict({
-                "bucket": [k for k, _ in parts], "block": [row["block"]] * len(parts),
-                "keys": [_squeezed(np.diff(keys[at], prepend=np.uint64(0))) for _, at in parts],
-                "n": [_squeezed(n[at]) for _, at in parts]})
+            for keys, n in _by_range(_gathered(_occurring(row, depth))):
+                found, first = np.unique(np.searchsorted(edges, keys, "right"), return_index=True)
+                parts = [slice(*ends) for ends in zip(first, np.append(first[1:], len(keys)))]
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": found, "block": np.full(len(found), row["block"]),
+                    "keys": pa.array([squeezed_array(np.diff(keys[at], prepend=np.uint64(0))) for at in parts], pa.binary()),
+                    "n": pa.array([squeezed_array(n[at]) for at in parts], pa.binary())})
 
     return packed.mapInArrow(count, "bucket long, block long, keys binary, n binary")
 
 
 def _bucket_totals(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of a bucket and how often each occurs in all training texts."""
-    return _merged([(_keys_of(k.as_py()), np.frombuffer(zlib.decompress(n.as_py()), np.int64))
+    return _merged([(_keys_of(k.as_py()), opened_array(n.as_py(), np.int64))
                     for k, n in zip(table["keys"], table["n"])])
 
 
@@ -206,7 +237,7 @@ def log_probabilities(keys: np.ndarray, tree: dict[int, Level], depth: int) -> n
     return total
 
 
-def _tree_values(grams: DataFrame, depth: int, parts: int, buckets: int) -> DataFrame:
+def _tree_values(grams: DataFrame, depth: int, parts: int, edges: np.ndarray) -> DataFrame:
     """The log10 probability of each key and its bucket, from how often each occurs (``key``, ``total``).
 
     Contexts are grouped by their two nearest bytes. What lies above, at most 256
@@ -234,7 +265,7 @@ def _tree_values(grams: DataFrame, depth: int, parts: int, buckets: int) -> Data
         for d, (ids, zeros, ones, own_share) in enumerate(shared.value):
             tree[d] = Level(ids, zeros, ones, np.zeros(len(ids)))
             tree[d].own_share = own_share
-        return pa.table({"bucket": _bucket(keys, buckets), "key": table["key"], "value": log_probabilities(keys, tree, depth)})
+        return pa.table({"bucket": np.searchsorted(edges, keys, "right"), "key": table["key"], "value": log_probabilities(keys, tree, depth)})
 
     return grouped.applyInArrow(values, "bucket long, key long, value double")
 
@@ -246,7 +277,7 @@ def answers(lists: DataFrame, values: DataFrame) -> DataFrame:
         value = n.astype(float)
         value[np.searchsorted(keys, right["key"].to_numpy().view(np.uint64))] = right["value"].to_numpy().astype(np.float32)
         return pa.table({"block": left["block"], "keys": left["keys"], "values": pa.array(
-            [_squeezed(value[np.searchsorted(keys, _keys_of(k.as_py()))]) for k in left["keys"]], pa.binary())})
+            [squeezed_array(value[np.searchsorted(keys, _keys_of(k.as_py()))]) for k in left["keys"]], pa.binary())})
 
     return lists.groupBy("bucket").cogroup(values.groupBy("bucket")).applyInArrow(answer, "block long, keys binary, values binary")
 
@@ -262,27 +293,28 @@ def score_texts(documents: DataFrame, train: Column, doc_id: str = "doc_id", tex
     told apart by 63-bit hashes.
     """
     spark, path = documents.sparkSession, scratch_dir(documents.sparkSession, "scores")
-    blocks(documents, doc_id, text, train, block_bytes, _LOWER).write.parquet(f"{path}/blocks")
-    packed = spark.read.parquet(f"{path}/blocks")
-    buckets = 1 + packed.count() * block_bytes // BUCKET_TEXT
-    occurrences(packed, depth, buckets).write.parquet(f"{path}/lists")
-    lists = spark.read.parquet(f"{path}/lists")
-    totals(lists).write.parquet(f"{path}/totals")
-    counted = spark.read.parquet(f"{path}/totals")
-    n, distinct, grams = counted.agg(F.sum(F.when(F.col("key") == -1, F.col("total"))),
-                                     F.sum(F.when(F.col("key") == -2, F.col("total"))), F.count_if(F.col("key") >= 0)).first()
-    values = _tree_values(counted.where("key >= 0"), depth, 1 + (grams or 0) // 100_000, buckets)
+    with freed_shuffles(spark):
+        blocks(documents, doc_id, text, train, block_bytes, _LOWER).write.parquet(f"{path}/blocks")
+        packed = spark.read.parquet(f"{path}/blocks")
+        edges = bucket_edges(packed, depth, 1 + packed.count() * block_bytes // BUCKET_TEXT)
+        occurrences(packed, depth, edges).write.parquet(f"{path}/lists")
+        lists = spark.read.parquet(f"{path}/lists")
+        totals(lists).write.parquet(f"{path}/totals")
+        counted = spark.read.parquet(f"{path}/totals")
+        n, distinct, grams = counted.agg(F.sum(F.when(F.col("key") == -1, F.col("total"))),
+                                         F.sum(F.when(F.col("key") == -2, F.col("total"))), F.count_if(F.col("key") >= 0)).first()
+        values = _tree_values(counted.where("key >= 0"), depth, 1 + (grams or 0) // 100_000, edges)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
         keys = np.concatenate([_keys_of(k.as_py()) for k in right["keys"]])
-        value = np.concatenate([np.frombuffer(zlib.decompress(v.as_py()), float) for v in right["values"]])
-        gram = keys < np.uint64(1 << 63)
-        tree, known = Lookup(keys[gram], value[gram]), Lookup(keys[~gram], value[~gram])
+        value = np.concatenate([opened_array(v.as_py(), float) for v in right["values"]])
+        tree, known = (Lookup(keys[side], value[side]) for side in (keys < np.uint64(1 << 63), keys >= np.uint64(1 << 63)))
+        del keys, value
         size = len(row["ids"])
         out = np.zeros((5, size))
         ends_met = known.get(np.array([_END_KEY]))[0]
-        for first, texts in runs(row["texts"]):
+        for first, texts in runs(row["texts"], RUN_BYTES):
             here, m = slice(first, first + len(texts)), len(texts)
             codes, starts, ends = _contexts(texts, depth)
             summed = np.add.reduceat(np.append(tree.get(codes), 0.0), np.stack([starts, ends + 1], 1).ravel())[::2]

@@ -352,3 +352,19 @@ def test_languages_are_learnt(spark):
     found = by_id(language.predict(frame, model))
     assert all(found[k]["lang_pred"] == lang and 0 <= found[k]["score"] <= 1 for k, _, lang in rows)
     assert all(found[k]["lang_pred"] == "und" for k in (90, 91, 92))
+
+
+def test_ranges_that_touch_are_one():
+    starts, ends = repeated_text._joined(np.array([9, 0, 3, 20, 5]), np.array([2, 3, 4, 1, 1]))
+    assert starts.tolist() == [0, 9, 20] and ends.tolist() == [7, 11, 21]
+    assert [len(x) for x in repeated_text._joined(np.empty(0, int), np.empty(0, int))] == [0, 0]
+
+
+def test_a_document_larger_than_a_block(spark):
+    """Blocks of 1,000 bytes leave the results as they are with one block for all."""
+    shared = prose(40, 60)
+    rows = [(1, f"{prose(41, 3000)} {shared}"), (2, shared), (3, prose(42, 20)), (4, "")]
+    frame = spark.createDataFrame(rows, DOC)
+    for work in (lambda size: repeated_text.remove_repeats(frame, block_bytes=size).drop("kept"),
+                 lambda size: scoring.score_texts(frame, F.col("doc_id") != 3, block_bytes=size).select("doc_id", "n_known", F.round("score", 3))):
+        assert sorted(map(tuple, work(1000).collect())) == sorted(map(tuple, work(1 << 20).collect()))
