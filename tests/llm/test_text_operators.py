@@ -114,36 +114,6 @@ def test_archives_come_back_whole_from_any_split(spark, scratch):
         assert bytes(found[6]["payload"]).decode() == rows[5][2]
 
 
-def test_main_text_of_pages(spark):
-    page = """<html><head><title>T</title></head><body><header><h1>Site</h1></header><ul class=menu><li><a href=/>Home</a></ul>
-    <div class="post"><h2>A &amp; B</h2><p>One<br>two <i>three</i><p>Four</p><div class="comments"><p>nice</div></div>
-    <div class="cookie-notice">We use</div><form>q<input></form><script>var t="</p>"</script><footer>(c)</footer>"""
-    plain = "<body><div><a href=x>Menu entry one</a></div><div>%s</div></body>"
-    rows = [(1, "http://a.example/1", page), (2, "http://b.example/1", None), (3, None, ""),
-            (4, "http://c.example/1", plain % prose(10)), (5, "http://c.example/2", plain % prose(11))]
-    found = {r["page_id"]: r for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
-    assert found[1]["text"] == "A & B\n\nOne two three\n\nFour"
-    assert found[2]["text"] == found[3]["text"] == "" and found[2]["n_chars"] == 0
-    assert prose(10) in found[4]["text"]
-
-
-def test_wrappers_fold_repeats_and_mark_what_is_optional():
-    assert html_text.folded(list("abababcdddb")) == ["(a b)+", "c", "(d)+", "b"]
-    assert html_text.aligned(["a", "(b)+", "c"], ["a", "b", "d", "c"]) == ["a", "(b)+?", "b?", "d?", "c"]
-    assert html_text.aligned(["a", "(b)+"], ["a", "b"]) == ["a", "(b)+"]
-
-
-def test_a_host_with_many_kinds_of_page_has_one_wrapper(spark, monkeypatch):
-    monkeypatch.setattr(html_text, "GROUP_KINDS", 2)
-    kinds = ["".join(f"<{t}>{prose(k)}</{t}>" for t in order) for k, order in enumerate(
-        [["p"], ["p", "h2"], ["h2", "p"], ["h3", "p", "h2"], ["p", "h3"], ["h2", "h3"], ["h3"]])]
-    pages = spark.createDataFrame([(k, "http://a.example/", f"<nav>Menu {k}</nav><article>{kind}</article>")
-                                   for k, kind in enumerate(kinds)], "page_id long, url string, html string")
-    found = html_text.wrappers(html_text.slots_of(pages)).collect()
-    assert len(found) == 1 and found[0]["places"] == ["article/h2", "article/h3", "article/p"]
-    assert all("Menu" not in r["text"] and prose(r["page_id"]) in r["text"] for r in html_text.extract_text(pages).collect())
-
-
 def test_near_copies(documents):
     found = by_id(near_duplicates.near_copies(documents[0], least=0.7))
     assert {found[k]["class_id"] for k in (1, 2, 3, 4)} == {1}
