@@ -22,6 +22,8 @@ from cartlens.session import scratch_dir
 
 #: Payloads of fewer bytes are always stored, equal or not.
 LEAST_SHARED = 100
+#: Tasks among which the splits are dealt.
+MOST_TASKS = 50_000
 #: Bytes of an archive that a task reads.
 SPLIT_BYTES = 16 << 20
 
@@ -173,7 +175,8 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES, payload:
 
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest("bytes", F.lit(1)) - 1, F.lit(split_bytes)))
     splits = archives.where("bytes > 0").select("file", starts.alias("start"))
-    return splits.repartition("file", "start").mapInArrow(read, fields)
+    n = archives.select(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
+    return splits.repartition(min(n, MOST_TASKS)).mapInArrow(read, fields)  # by number, or the short list would go to one task
 
 
 def archived_pages(spark, sf_dir: str) -> DataFrame:
