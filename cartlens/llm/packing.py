@@ -3,8 +3,8 @@
 Documents longer than a sequence are cut into pieces. Pieces are dealt into groups of
 bounded size, and each group is packed best-fit first. A local search then empties
 sequences: it takes the one with the least in it and moves pieces to others, or
-exchanges one for one, two for one or one for two, whenever that fills the other
-sequence further. Each step raises the sum of squared fills.
+exchanges one or two for one, whenever that fills the other sequence further. Each step
+raises the sum of squared fills.
 """
 
 from __future__ import annotations
@@ -13,8 +13,8 @@ import json
 import os
 import re
 import zlib
-from bisect import bisect_right
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -137,89 +137,138 @@ def best_fit(lengths: list[int], room: int) -> list[list[int]]:
     return bins
 
 
-def _parts(items: list[int], lengths: list[int], pairs: bool) -> list[tuple[int, tuple[int, ...]]]:
-    """The items, one of each length, and the pairs of them, by total length."""
-    one = list({lengths[i]: i for i in items}.values())
-    out = {lengths[i]: (i,) for i in one}
-    if pairs:
-        for a, i in enumerate(items):
-            for j in items[a + 1:]:
-                out.setdefault(lengths[i] + lengths[j], (i, j))
-    return sorted(out.items())
-
-
-def _exchange(give: list, take: list, room: int) -> tuple[int, tuple[int, ...], tuple[int, ...]]:
-    """What to give and take so that most, but no more than ``room``, moves over."""
-    best = (0, (), ())
-    totals = [t for t, _ in give]
-    for back, taken in [(0, ()), *take]:
-        k = bisect_right(totals, back + room) - 1
-        while k >= 0 and totals[k] - back > best[0]:
-            if len(give[k][1]) + len(taken) <= 3 and (taken or len(give[k][1]) == 1):
-                best = (totals[k] - back, give[k][1], taken)
+def _gifts(items: list[int], lengths: list[int], room: int) -> list[tuple[int, tuple[int, ...]]]:
+    """The items and the pairs of items that fit into ``room``, the longest first and one of each total length."""
+    items = sorted(items, key=lengths.__getitem__)
+    out = {lengths[i]: (i,) for i in items}
+    for a, i in enumerate(items):
+        for j in items[a + 1:]:
+            if lengths[i] + lengths[j] > room:
                 break
-            k -= 1
-    return best
-
-
-def local_search(bins: list[list[int]], lengths: list[int], room: int, patience: int = 3) -> list[list[int]]:
-    """Empty bins, the least filled first, by moving and exchanging items.
-
-    Ends when what is left can't hold the items of another bin, or when ``patience``
-    bins in a row have no exchange left that would help to empty them.
+            out.setdefault(lengths[i] + lengths[j], (i, j))
+    return sorted(out.items(), reverse=True)
+
+
+class Slots:
+    """Where bins could take something in: into their free room, or in place of one of their items."""
+
+    def __init__(self, room: int, bins: int):
+        self.by_size: list[list[tuple[int, int, int, int]]] = [[] for _ in range(room + 1)]
+        self.sizes = 0  # bit n is set if there may be slots of size n
+        self.state = [0] * bins
+
+    def update(self, k: int, free: int, items: list[int], lengths: list[int]) -> None:
+        """Note the slots of a bin, whose earlier ones no longer count."""
+        self.state[k] += 1
+        if free and items:
+            for length, item in {0: -1, **{lengths[i]: i for i in items}}.items():
+                heappush(self.by_size[free + length], (length, k, item, self.state[k]))
+                self.sizes |= 1 << (free + length)
+
+    def find(self, size: int, donor: int, spare: int) -> tuple[int, int] | None:
+        """The tightest slot that gives back less than ``size`` and leaves under ``spare`` free: its bin and item (-1 for none)."""
+        found, at, own = None, size, []
+        while not found and self.sizes >> at:
+            ahead = self.sizes >> at
+            at += (ahead & -ahead).bit_length() - 1
+            if at - size >= spare:
+                break
+            held = self.by_size[at]
+            while held and (self.state[held[0][1]] != held[0][3] or held[0][1] == donor):
+                entry = heappop(held)
+                if self.state[entry[1]] == entry[3]:
+                    own.append((at, entry))
+            if not held:
+                self.sizes ^= 1 << at
+            elif held[0][0] < size:
+                found = held[0][1:3]
+            at += 1
+        for n, entry in own:
+            heappush(self.by_size[n], entry)
+            self.sizes |= 1 << n
+        return found
+
+
+def local_search(bins: list[list[int]], lengths: list[int], room: int) -> list[list[int]]:
+    """Empty bins, the least filled first, by moving items and exchanging one or two for one.
+
+    Each step fills another bin further than this one was, which raises the sum of
+    squared fills. Ends when a pass over all underfull bins changes nothing, or when the
+    free room of all bins is less than one bin. An emptied bin keeps its place.
     """
+    bins = [list(b) for b in bins]
     fill = [sum(lengths[i] for i in b) for b in bins]
-    under = sorted((k for k in range(len(bins)) if fill[k] < room), key=fill.__getitem__)
-    parts: dict[int, list] = {}
-
-    def parts_of(k: int) -> list:
-        if k not in parts:
-            parts[k] = _parts(bins[k], lengths, len(bins[k]) <= 64)
-        return parts[k]
-
-    stuck = 0
-    for donor in under:
-        if stuck == patience or sum(room - fill[k] for k in under if k != donor and bins[k]) < fill[donor]:
-            break
-        moved = True
-        while bins[donor] and moved:
-            moved = False
-            for k in under:
-                if k == donor or not bins[k] or not fill[donor] <= fill[k] < room:
-                    continue
-                size, given, taken = _exchange(parts_of(donor), parts_of(k), room - fill[k])
-                if size:
-                    bins[donor] = [i for i in bins[donor] if i not in given] + list(taken)
-                    bins[k] = [i for i in bins[k] if i not in taken] + list(given)
-                    fill[donor], fill[k], moved = fill[donor] - size, fill[k] + size, True
-                    del parts[donor], parts[k]
-                    if not bins[donor]:
-                        break
-        stuck = stuck + 1 if bins[donor] else 0
-    return [b for b in bins if b]
-
-
-def pack(pieces: DataFrame, room: int = SEQUENCE, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    slots, free = Slots(room, len(bins)), sum(room - n for n in fill if n)
+    for k, items in enumerate(bins):
+        slots.update(k, room - fill[k], items, lengths)
+
+    def step(donor: int) -> bool:
+        for size, given in _gifts(bins[donor], lengths, room):
+            found = slots.find(size, donor, room - fill[donor])
+            if found:
+                taker, back = found
+                taken = [back] if back >= 0 else []
+                moved = size - sum(lengths[i] for i in taken)
+                for k, gone, come, more in ((donor, given, taken, -moved), (taker, taken, given, moved)):
+                    bins[k] = [i for i in bins[k] if i not in gone] + list(come)
+                    fill[k] += more
+                    slots.update(k, room - fill[k], bins[k], lengths)
+                return True
+        return False
+
+    changed = True
+    while changed and free >= room:
+        changed = False
+        for donor in sorted((k for k, n in enumerate(fill) if 0 < n < room), key=fill.__getitem__):
+            while free >= room and bins[donor] and step(donor):
+                changed = True
+            free -= 0 if bins[donor] else room
+    return bins
+
+
+def pack(pieces: DataFrame, path: str, room: int = SEQUENCE, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add to each piece its ``sequence_id`` and its ``offset`` there; no sequence holds more than ``room``.
 
-    ``pieces`` needs a ``length`` of 1 to ``room`` in each row. It is read twice, so it should be a stored table.
+    ``pieces`` needs a ``length`` of 1 to ``room`` in each row. It is read twice, so it
+    should be a stored table. Groups of ``group_pieces`` are packed apart. Then the
+    sequences that are not full, of all groups, are dealt into new groups and searched once more.
     """
-    groups = max(1, -(-pieces.count() // group_pieces))
-    columns = pieces.columns
+    spark, columns = pieces.sparkSession, pieces.columns
+    schema = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
+    groups = lambda n: F.lit(max(1, -(-n // group_pieces)))
 
-    def packed(key: tuple, table: pa.Table) -> pa.Table:
-        lengths = table["length"].to_pylist()
-        sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-        for k, held in enumerate(local_search(best_fit(lengths, room), lengths, room)):
+    def laid(table: pa.Table, bins: list[list[int]], ids: list[int]) -> pa.Table:
+        lengths, sequence, offset = table["length"].to_pylist(), np.zeros(len(table), np.int64), np.zeros(len(table), np.int64)
+        for held, number in zip(bins, ids):
             at = 0
             for i in held:
-                sequence[i], offset[i] = (key[0].as_py() << 32) + k, at
+                sequence[i], offset[i] = number, at
                 at += lengths[i]
         return table.select(columns).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
-    schema = pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset")).schema
-    dealt = F.pmod(F.xxhash64(*columns), F.lit(groups))
-    return pieces.withColumn("pack_group", dealt).groupBy("pack_group").applyInArrow(packed, schema)
+    def first(key: tuple, table: pa.Table) -> pa.Table:
+        lengths = table["length"].to_pylist()
+        bins = local_search(best_fit(lengths, room), lengths, room)
+        return laid(table, bins, [(key[0].as_py() << 32) + k for k in range(len(bins))])
+
+    def again(table: pa.Table) -> pa.Table:
+        held: dict[int, list[int]] = {}
+        for i, number in enumerate(table["sequence_id"].to_pylist()):
+            held.setdefault(number, []).append(i)
+        return laid(table, local_search(list(held.values()), table["length"].to_pylist(), room), list(held))
+
+    n = pieces.count()
+    packed = pieces.groupBy(F.pmod(F.xxhash64(*columns), groups(n)).alias("pack_group")).applyInArrow(first, schema)
+    if n <= group_pieces:
+        return packed
+    packed.write.parquet(f"{path}/packed")
+    packed = spark.read.parquet(f"{path}/packed")
+    under = packed.groupBy("sequence_id").agg(F.sum("length").alias("fill"), F.count(F.lit(1)).alias("n")).where(F.col("fill") < room)
+    under.select("sequence_id", "n").write.parquet(f"{path}/under")
+    under = spark.read.parquet(f"{path}/under")
+    rest = packed.join(under.select("sequence_id"), "sequence_id", "left_semi")
+    dealt = F.pmod(F.xxhash64("sequence_id"), groups(under.agg(F.sum("n")).first()[0] or 0)).alias("pack_group")
+    return packed.join(under, "sequence_id", "left_anti").select(schema.names).union(rest.groupBy(dealt).applyInArrow(again, schema))
 
 
 def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -230,7 +279,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str, tokenizer: str | None = N
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None, length: int = SEQUENCE) -> DataFrame:
     """Tokenise and pack documents (``doc_id``, ``text``); ``tokenizer`` is a vocabulary file of byte-level BPE."""
-    path = scratch_dir(documents.sparkSession, "pieces")
+    path = scratch_dir(documents.sparkSession, "sequences")
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    tokenised(documents, tokenizer, length).write.parquet(path)
-    return pack(documents.sparkSession.read.parquet(path), length)
+    tokenised(documents, tokenizer, length).write.parquet(f"{path}/pieces")
+    return pack(documents.sparkSession.read.parquet(f"{path}/pieces"), path, length)
