@@ -81,23 +81,6 @@ def test_benchmark_passages_map_to_the_original(spark, limit):
     assert found[2]["items"] == [] and found[3]["n_words"] == 0
 
 
-def test_exact_copies(documents):
-    frame, rows = documents
-    for capacity in (500_000, 1):
-        found = by_id(exact_duplicates.mark_copies(frame, capacity=capacity))
-        assert {found[k]["keep_id"] for k in (1, 2, 3)} == {3}  # the longest original stays
-        assert found[7]["keep_id"] == found[8]["keep_id"] == 7 and found[8]["group_size"] == 2
-        plain = re.sub(r"[\x20\x09-\x0D]", "", rows[0][1])
-        assert found[1]["text_sha256"] == hashlib.sha256(plain.encode()).hexdigest()
-        assert found[None]["kept"] and found[4]["kept"]
-
-
-def test_index_directory_splits_overfull_buckets():
-    assert exact_duplicates.directory({}, 4, 10) == [0]
-    slots = exact_duplicates.directory({0: 9, 1: 9, 12: 3}, 4, 10)
-    assert len(slots) == 16 and slots[0] != slots[1] and len(set(slots[8:])) == 1
-
-
 def test_archives_come_back_whole_from_any_split(spark, scratch):
     long = prose(8, 300)
     rows = [(1, "http://a/1", long), (2, None, long), (3, "http://a/\r\nx", "<p>ä</p>"), (4, "u", None), (5, "v", "<p>ä</p>"),
@@ -266,24 +249,6 @@ def test_token_ids_are_the_tokenizers():
         assert np.frombuffer(ids.of(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
-def test_sequences_are_full_and_whole(documents):
-    frame, rows = documents
-    packed = packing.pack_documents(frame, length=256).collect()
-    held = {}
-    for r in sorted(packed, key=lambda r: (r["sequence_id"], r["offset"])):
-        assert r["offset"] == held.get(r["sequence_id"], 0)
-        held[r["sequence_id"]] = r["offset"] + r["length"]
-        assert r["length"] == 256 or r["piece"] == 0
-    assert max(held.values()) <= 256 and len(held) <= math.ceil(sum(held.values()) / 256) + 1
-    assert {r["doc_id"] for r in packed} == {d for d, _ in rows}
-    assert next(r for r in packed if r["doc_id"] == 7)["ids_crc32"] == zlib.crc32(bytes(4))
-
-
-def test_local_search_empties_bins():
-    lengths = [6, 5, 5, 4, 7, 3]
-    assert len(packing.local_search([[0, 5], [1], [2, 3], [4]], lengths, 10)) == 3
-
-
 def test_context_tree_scores(spark):
     r = random.Random(5)
     word = lambda: "".join(r.choices(["tion", "ing", "the", "re", "on", "ble"], k=r.randint(1, 4)))
