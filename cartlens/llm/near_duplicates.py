@@ -2,8 +2,10 @@
 
 A text is a weighted set: its shingles of five words, weighted by TF-IDF. Two texts draw
 the same sample with the probability of their weighted Jaccard similarity. Samples are
-taken in bands; texts that share a band are candidates. Pairs are verified on whole texts,
-and what hangs together by verified links is a class. Equal texts are handled once.
+taken in bands; texts that share a band are candidates. Some more bands are drawn without
+weights: what the many copies of a common text share weighs little, so what sets edited
+copies apart would outweigh it. Pairs are verified on whole texts, and what hangs together
+by verified links is a class. Equal texts are handled once.
 
 In each bucket of a band a text is first compared with the one that shares bands with most
 others, as an original does with its copies, and with its neighbour in the order of samples.
@@ -22,11 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.batches import SpanHashes, flat, lower_ascii, scrambled, slices, words
+from cartlens.llm.links import components
+from cartlens.llm.storage import freed_shuffles
 from cartlens.session import scratch_dir
 
 SHINGLE = 5
 SIMILARITY = 0.8
-BANDS, ROWS = 10, 3
+#: Bands of weighted samples, of all bands, and samples in each.
+WEIGHTED, BANDS, ROWS = 10, 15, 3
 #: Buckets, by hash, in which the documents that have a shingle are counted.
 BUCKETS = 1 << 18
 #: Candidates that share fewer of their samples can't plausibly reach the similarity.
@@ -114,12 +119,23 @@ def samples(codes: np.ndarray, rows: np.ndarray, weights: np.ndarray, n: int, co
     return out
 
 
+def plain_samples(codes: np.ndarray, rows: np.ndarray, n: int, count: int) -> np.ndarray:
+    """For each of ``n`` rows, ``count`` samples of its set, all codes alike; zeros for an empty one."""
+    out = np.zeros((n, count), np.uint32)
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    for k, step in enumerate(np.arange(1, count + 1, dtype=np.uint64) * _STEP if len(codes) else ()):
+        out[rows[first], k] = np.minimum.reduceat(scrambled(codes ^ step), first).astype(np.uint32)
+    return out
+
+
 def _sketches(documents: DataFrame, doc_id: str, text: str, shared) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         idf, table = shared.value
         for part in (p for batch in batches for p in slices(batch, "text")):
             codes, rows, counts, node = shingles(part["text"])
-            drawn = samples(codes, rows, counts * idf[(codes % np.uint64(BUCKETS)).astype(np.int64)], part.num_rows, BANDS * ROWS, table)
+            weights = counts * idf[(codes % np.uint64(BUCKETS)).astype(np.int64)]
+            drawn = np.concatenate([samples(codes, rows, weights, part.num_rows, WEIGHTED * ROWS, table),
+                                    plain_samples(codes, rows, part.num_rows, (BANDS - WEIGHTED) * ROWS)], axis=1)
             bands = np.zeros((part.num_rows, BANDS), np.uint64)
             for k in range(ROWS):
                 bands = scrambled(bands * _STEP + drawn[:, k::ROWS])
@@ -156,11 +172,12 @@ def _first_pairs(members: DataFrame) -> DataFrame:
 
 
 def _plausible(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
-    """The pairs that share enough samples."""
+    """The pairs that share enough of the weighted or of the other samples."""
     def enough(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(-1, BANDS * ROWS) for c in ("x", "y"))
-            yield batch.select(["a", "b"]).filter(pa.array((x == y).mean(1) >= LEAST_SHARED))
+            same = np.split(x == y, [WEIGHTED * ROWS], axis=1)
+            yield batch.select(["a", "b"]).filter(pa.array(np.any([part.mean(1) >= LEAST_SHARED for part in same], axis=0)))
 
     return (pairs.join(drawn.toDF("a", "x"), "a").join(drawn.toDF("b", "y"), "b").select("a", "b", "x", "y")
             .mapInArrow(enough, "a long, b long"))
@@ -271,67 +288,45 @@ def _other_links(members: DataFrame, roots: DataFrame, texts: DataFrame, shared,
             .applyInArrow(compare, "a long, b long").distinct())
 
 
-def components(edges: DataFrame, path: str) -> DataFrame:
-    """The smallest ``root`` that each ``node`` of the edges (``a``, ``b``) hangs together with.
-
-    Neighbours are linked to the smallest of them, those above a node and those below
-    in turn, until every node is linked to its root. Each round is written to ``path``.
-    """
-    spark = edges.sparkSession
-    low, before, k = Window.partitionBy("u"), None, 0
-    edges = edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    while True:
-        both = edges.union(edges.select("v", "u"))
-        above = (both.withColumn("m", F.least("u", F.min("v").over(low))).where("v > u")
-                 .select(F.col("v").alias("u"), F.col("m").alias("v")))
-        below = above.distinct().withColumn("m", F.min("v").over(low))
-        linked = below.select("u", "m").union(below.where("v != m").select("v", "m")).distinct().toDF("u", "v")
-        linked.write.parquet(f"{path}/{k}")
-        edges = spark.read.parquet(f"{path}/{k}")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
-        if state == before:
-            return edges.toDF("node", "root")
-        before, k = state, k + 1
-
-
 def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """For each row its ``doc_id``, ``class_id`` and ``n_links``, the verified links of its text to different ones.
+    """For each row its ``doc_id``, ``class_id`` and ``links_used``, the links to different texts that made the class.
 
-    Texts already known to be of one class are not compared again, so their links are not counted.
+    Texts already known to be of one class are not compared again, so there may be more links between them.
 
     A class is named by its smallest id. Equal texts, but for case and white space, are
     of one class. A text without words is a class of its own.
     """
     spark, path = documents.sparkSession, scratch_dir(documents.sparkSession, "near-duplicates")
-    shared = spark.sparkContext.broadcast((_frequencies(documents, text), _gamma_table()))
-    _sketches(documents, doc_id, text, shared).write.parquet(f"{path}/sketches")
-    sketches = spark.read.parquet(f"{path}/sketches")
-    nodes = sketches.where("node != 0").groupBy("node").agg(F.any_value("bands").alias("bands"), F.any_value("drawn").alias("drawn"))
-    _buckets(nodes).write.parquet(f"{path}/buckets")
-    members = spark.read.parquet(f"{path}/buckets")
-    asked = members.select("node").distinct()
-    nodes.select("node", "drawn").join(asked, "node", "left_semi").write.parquet(f"{path}/drawn")
-    drawn = spark.read.parquet(f"{path}/drawn")
-
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (p for batch in batches for p in slices(batch, text)):
-            yield pa.RecordBatch.from_arrays([pa.array(shingles(part[text])[3].view(np.int64)), part[text]], ["node", "text"])
-
-    # Texts outgrow any broadcast, so they are joined in the same way at every size.
-    (documents.select(text).mapInArrow(name, "node long, text string").join(asked.hint("merge"), "node", "left_semi")
-     .groupBy("node").agg(F.any_value("text").alias("text")).write.parquet(f"{path}/texts"))
-    texts = spark.read.parquet(f"{path}/texts")
-    _plausible(_first_pairs(members), drawn).write.parquet(f"{path}/candidates")
-    _verified(spark.read.parquet(f"{path}/candidates"), texts, shared, least).write.parquet(f"{path}/links/0")
-    first = components(spark.read.parquet(f"{path}/links/0"), f"{path}/components/0")
-    _other_links(members, first, texts, shared, least).write.parquet(f"{path}/links/1")
-    links = spark.read.parquet(f"{path}/links/0", f"{path}/links/1")
-    roots = components(links, f"{path}/components/1")
-    counted = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
+    with freed_shuffles(spark):
+        shared = spark.sparkContext.broadcast((_frequencies(documents, text), _gamma_table()))
+        _sketches(documents, doc_id, text, shared).write.parquet(f"{path}/sketches")
+        sketches = spark.read.parquet(f"{path}/sketches")
+        nodes = sketches.where("node != 0").groupBy("node").agg(F.any_value("bands").alias("bands"), F.any_value("drawn").alias("drawn"))
+        _buckets(nodes).write.parquet(f"{path}/buckets")
+        members = spark.read.parquet(f"{path}/buckets")
+        asked = members.select("node").distinct()
+        nodes.select("node", "drawn").join(asked, "node", "left_semi").write.parquet(f"{path}/drawn")
+        drawn = spark.read.parquet(f"{path}/drawn")
+
+        def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (p for batch in batches for p in slices(batch, text)):
+                yield pa.RecordBatch.from_arrays([pa.array(shingles(part[text])[3].view(np.int64)), part[text]], ["node", "text"])
+
+        # Texts outgrow any broadcast, so they are joined in the same way at every size.
+        (documents.select(text).mapInArrow(name, "node long, text string").join(asked.hint("merge"), "node", "left_semi")
+         .groupBy("node").agg(F.any_value("text").alias("text")).write.parquet(f"{path}/texts"))
+        texts = spark.read.parquet(f"{path}/texts")
+        _plausible(_first_pairs(members), drawn).write.parquet(f"{path}/candidates")
+        _verified(spark.read.parquet(f"{path}/candidates"), texts, shared, least).write.parquet(f"{path}/links/0")
+        first = components(spark.read.parquet(f"{path}/links/0"), f"{path}/components/0")
+        _other_links(members, first, texts, shared, least).write.parquet(f"{path}/links/1")
+        links = spark.read.parquet(f"{path}/links/0", f"{path}/links/1")
+        roots = components(links, f"{path}/components/1")
+    counted = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("links_used"))
     placed = (sketches.select("doc_id", "node").join(roots, "node", "left").join(counted, "node", "left")
-              .select("doc_id", F.coalesce("root", "node").alias("root"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
+              .select("doc_id", F.coalesce("root", "node").alias("root"), F.coalesce("links_used", F.lit(0)).cast("long").alias("links_used")))
     named = placed.where("root != 0").groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return placed.join(named, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "n_links")
+    return placed.join(named, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "links_used")
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

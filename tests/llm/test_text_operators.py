@@ -100,7 +100,7 @@ def test_archives_come_back_whole_from_any_split(spark, scratch):
 def test_near_copies(documents):
     found = by_id(near_duplicates.near_copies(documents[0], least=0.7))
     assert {found[k]["class_id"] for k in (1, 2, 3, 4)} == {1}
-    assert found[4]["n_links"] == 1
+    assert found[4]["links_used"] == 1
     assert all(found[k]["class_id"] == k for k in (5, 6, 7, 8, 9, 10, 11))
 
 
@@ -116,10 +116,22 @@ def test_copies_do_not_hide_a_near_copy(spark):
     base = prose(20, 200)
     rows = [(k, base) for k in range(60)] + [(60, edited(base, [50, 150]))] + [(k, prose(k, 200)) for k in range(100, 160)]
     found = by_id(near_duplicates.near_copies(spark.createDataFrame(rows, DOC)))  # 186 of 206 shingles are shared
-    assert found[60]["class_id"] == 0 and found[60]["n_links"] == 1
+    assert found[60]["class_id"] == 0 and found[60]["links_used"] == 1
     assert all(found[k]["class_id"] == k for k in range(100, 160))
 
 
+def test_edited_copies_of_a_very_common_text_are_found(spark):
+    """A third of the documents is different, the rest copies, of which some are edited but at least 0.8 alike."""
+    r, base = random.Random(30), prose(30, 300)
+    grams = lambda text: {tuple(text.split()[i:i + 5]) for i in range(len(text.split()) - 4)}
+    copies = [edited(base, sorted(r.sample(range(300), 6))) for _ in range(120)]
+    assert all(len(grams(base) & grams(c)) >= 0.8 * len(grams(base) | grams(c)) for c in copies)
+    rows = [*((k, base) for k in range(1400)), *((2000 + k, c) for k, c in enumerate(copies)), *((3000 + k, prose(3000 + k, 100)) for k in range(600))]
+    found = by_id(near_duplicates.near_copies(spark.createDataFrame(rows, DOC)))
+    assert sum(found[2000 + k]["class_id"] == 0 for k in range(120)) >= 108
+    assert all(found[3000 + k]["class_id"] == 3000 + k for k in range(600))
+
+
 @pytest.mark.parametrize("tile", [1 << 20, 20_000])
 def test_copies_around_one_original_are_its_class(spark, monkeypatch, tile):
     monkeypatch.setattr(near_duplicates, "TILE_TEXT", tile)
@@ -159,12 +171,6 @@ def test_samples_agree_as_often_as_sets_are_similar():
     assert (drawn[0] == drawn[1]).mean() == pytest.approx(wanted, abs=0.03)
 
 
-def test_chains_of_links_are_one_component(spark, scratch):
-    edges = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(100, 101)], "a long, b long")
-    roots = {r["node"]: r["root"] for r in near_duplicates.components(edges, scratch).collect()}
-    assert {roots[k] for k in range(2, 41)} == {1} and roots[101] == 100
-
-
 def test_discounted_model_follows_its_recursion():
     texts = ["the cat sat on the mat", "the dog sat", "a cat", "", "the end é"] * 3
     found, starts, ends = quality.grams(texts, 3)
