@@ -45,31 +45,38 @@ _INSIDE[[32, *range(9, 14)]] = False
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each word, its row and its place there, and a hash of each text's words, 0 without any."""
+    data, offsets = flat(column)
+    lowered = _LOWER[data]
+    starts, ends, rows = words(lowered, offsets, _INSIDE)
+    hashed = SpanHashes(lowered).of(starts, ends)
+    held = np.bincount(rows, minlength=len(column))
+    place = np.arange(len(hashed)) - (np.cumsum(held) - held)[rows]
+    text = np.zeros(len(column), np.uint64)
+    np.add.at(text, rows, scrambled(hashed + (place.astype(np.uint64) + np.uint64(1)) * _STEP))
+    return hashed, rows, place, text
+
+
 def shingles(column: pa.Array, n: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text in order of rows, their rows and counts, and a hash of each text's words.
 
-    A text of fewer words is one shingle; the hash of one without words is 0.
+    A text of fewer words is one shingle.
     """
-    data, offsets = flat(column)
-    rows_n = len(offsets) - 1
-    starts, ends, rows = words(_LOWER[data], offsets, _INSIDE)
-    hashed = SpanHashes(_LOWER[data]).of(starts, ends)
-    held = np.bincount(rows, minlength=rows_n)
-    first = np.cumsum(held) - held
-    joined = hashed.copy()
-    place = np.arange(len(hashed)) - first[rows]
-    short = np.minimum(held, n)[rows]
+    hashed, rows, place, text = word_hashes(column)
+    held = np.bincount(rows, minlength=len(column))[rows]
+    joined, short = hashed.copy(), np.minimum(held, n)
     for k in range(1, n):
         there = k < short
         after = np.append(hashed[k:], np.zeros(min(k, len(hashed)), np.uint64))
         joined = np.where(there, scrambled(joined * _STEP + after), joined)
-    whole = place <= held[rows] - short
+    whole = place <= held - short
     codes, of = joined[whole], rows[whole]
-    order = np.lexsort((codes, of))
+    # One number sorts by row and then by code, of which it leaves out as many low bits as the row takes.
+    bits = np.uint64(len(column).bit_length())
+    order = np.argsort((of.astype(np.uint64) << (np.uint64(64) - bits)) | (codes >> bits))
     codes, of = codes[order], of[order]
     new = np.flatnonzero(np.concatenate([[True], (codes[1:] != codes[:-1]) | (of[1:] != of[:-1])])) if len(codes) else order
-    text = np.zeros(rows_n, np.uint64)
-    np.add.at(text, rows, scrambled(hashed + (place.astype(np.uint64) + np.uint64(1)) * _STEP))
     return codes[new], of[new], np.diff(np.append(new, len(codes))), text
 
 
@@ -310,7 +317,7 @@ def near_copies(documents: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
         def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in (p for batch in batches for p in slices(batch, text)):
-                yield pa.RecordBatch.from_arrays([pa.array(shingles(part[text])[3].view(np.int64)), part[text]], ["node", "text"])
+                yield pa.RecordBatch.from_arrays([pa.array(word_hashes(part[text])[3].view(np.int64)), part[text]], ["node", "text"])
 
         # Texts outgrow any broadcast, so they are joined in the same way at every size.
         (documents.select(text).mapInArrow(name, "node long, text string").join(asked.hint("merge"), "node", "left_semi")
