@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "basket_size_histogram": descriptive.basket_size_histogram,
     "reorder_interval_histogram": descriptive.reorder_interval_histogram,
     "orders_items_correlation": descriptive.orders_items_correlation,
+    "sales_cube": descriptive.sales_cube,
     # time of day
     "department_lines": timing.department_lines,
     "product_lines": timing.product_lines,
@@ -80,6 +81,7 @@ JOBS: dict[str, Job] = {
     # landing and quality
     "load_basket_tables": landing.load_basket_tables,
     "orders_merge_latest": landing.orders_merge_latest,
+    "order_version_history": landing.order_version_history,
     "results_json_export": landing.results_json_export,
     "split_lines_by_eval_set": landing.split_lines_by_eval_set,
     "line_quality_report": landing.line_quality_report,
@@ -89,6 +91,8 @@ JOBS: dict[str, Job] = {
     "product_purchase_cycle": history.product_purchase_cycle,
     "first_order_basket_profile": history.first_order_basket_profile,
     "substitute_products": history.substitute_products,
+    "repeat_purchase_curve": history.repeat_purchase_curve,
+    "cohort_retention": history.cohort_retention,
     # reports
     "order_statistics_report": reports.order_statistics_report,
     "department_daypart_study": reports.department_daypart_study,

@@ -14,15 +14,13 @@ def expected_reorders(tagged: DataFrame, current: DataFrame) -> DataFrame:
     """Each line with ``expected``: 1 if an earlier order of its customer holds the product, else 0.
 
     It is NULL where the product, the order or the customer is unknown. Earlier means a
-    lower ``order_number``, so a product repeated within one order is no reorder.
+    lower ``order_number``, so a product repeated within one order is no reorder. Lines
+    are joined to their orders once; the window spans one customer's lines of one product.
     """
     placed = tagged.join(current.select("order_id", "user_id", "order_number"), "order_id", "left")
     known = F.col("product_id").isNotNull() & F.col("user_id").isNotNull()
-    first = (placed.where(known).groupBy("user_id", "product_id")
-             .agg(F.min("order_number").alias("_first")))
-    return (placed.join(first, ["user_id", "product_id"], "left")
-            .select(*tagged.columns, F.when(known, (F.col("_first") < F.col("order_number")).cast("int"))
-                    .alias("expected")))
+    first = F.min("order_number").over(Window.partitionBy("user_id", "product_id"))
+    return placed.select(*tagged.columns, F.when(known, (first < F.col("order_number")).cast("int")).alias("expected"))
 
 
 def customer_product_history(lines: DataFrame, current: DataFrame) -> DataFrame:
@@ -119,3 +117,54 @@ def substitute_products(lines: DataFrame, products: DataFrame, current: DataFram
             .where(F.col("n_switches") >= min_switches)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("product_id", "rank", "substitute_id", "n_switches", "score"))
+
+
+def repeat_purchase_curve(lines: DataFrame, current: DataFrame) -> DataFrame:
+    """``product_id, days, n_at_risk, n_repeats, p_repeat``: how likely a repeat purchase is within so many days.
+
+    Every order with a product starts a spell, which ends with the customer's next order
+    of that product. Without one it stays open until their last order with lines, and
+    counts among those at risk up to then (the Kaplan-Meier estimate). Lengths are sums of
+    the gaps between orders; a spell over a missing or impossible gap (outside 0 to 30) is left out.
+    """
+    so_far = Window.partitionBy("user_id").orderBy("order_number", "order_id").rowsBetween(Window.unboundedPreceding, 0)
+    gap = F.col("days_since_prior_order")
+    usable = F.coalesce(gap.between(0, 30), F.lit(False))
+    orders = current.where(F.col("user_id").isNotNull()).select(
+        "order_id", "user_id", F.count(F.lit(1)).over(so_far).alias("_place"),
+        F.sum(F.when(usable, gap).otherwise(0.0)).over(so_far).alias("_day"), F.count_if(~usable).over(so_far).alias("_unknown"))
+    at = F.struct("_place", "_day", "_unknown")
+    bought = (lines.select("order_id", "product_id").distinct().join(orders, "order_id")
+              .withColumn("_last", F.max(at).over(Window.partitionBy("user_id"))).where(F.col("product_id").isNotNull()))
+    following = F.lead(at).over(Window.partitionBy("user_id", "product_id").orderBy("_place"))
+    spells = (bought.withColumn("_next", following).withColumn("_end", F.coalesce("_next", "_last"))
+              .where(F.col("_end._unknown") == F.col("_unknown"))
+              .select("product_id", (F.col("_end._day") - F.col("_day")).alias("days"), F.col("_next").isNotNull().alias("_repeat")))
+    lengths = spells.groupBy("product_id", "days").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_repeat").alias("n_repeats"))
+    longer = Window.partitionBy("product_id").orderBy(F.desc("days"))  # at most one row a length
+    shorter = Window.partitionBy("product_id").orderBy("days")
+    left = 1 - F.col("n_repeats") / F.col("n_at_risk")
+    return (lengths.withColumn("n_at_risk", F.sum("_n").over(longer)).where("n_repeats > 0")
+            .select("product_id", "days", "n_at_risk", "n_repeats",
+                    (1 - F.aggregate(F.collect_list(left).over(shorter), F.lit(1.0), lambda p, x: p * x)).alias("p_repeat")))
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
+    """``cohort_week, weeks_since, cohort_size, n_active, retention``: who still orders, by the week of the first order.
+
+    ``orders`` is the landing log. An order belongs to the customer of its latest load and
+    to the UTC week, from Monday, of its first. Weeks without orders have a row too, up to
+    the latest week of all.
+    """
+    day = F.floor(F.unix_micros("loaded_at") / 86_400_000_000)
+    week = F.floor((F.min(day) + 3) / 7).cast("int")  # day 0 was a Thursday
+    active = (orders.groupBy("order_id").agg(F.max_by("user_id", "loaded_at").alias("user_id"), week.alias("week"))
+              .where(F.col("user_id").isNotNull()).select("user_id", "week").distinct()
+              .withColumn("cohort", F.min("week").over(Window.partitionBy("user_id"))))
+    counted = active.groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("n"))  # a row for each pair of weeks
+    sizes = (counted.withColumn("_latest", F.max("week").over(Window.partitionBy())).where("week = cohort")
+             .select("cohort", F.col("n").alias("cohort_size"), F.explode(F.sequence("cohort", "_latest")).alias("week")))
+    n_active = F.coalesce("n", F.lit(0))
+    return sizes.join(counted, ["cohort", "week"], "left").select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("cohort") * 7 - 3).alias("cohort_week"), (F.col("week") - F.col("cohort")).alias("weeks_since"),
+        "cohort_size", n_active.alias("n_active"), (n_active / F.col("cohort_size")).alias("retention"))

@@ -51,7 +51,7 @@ def line_quality_report(tagged: DataFrame, orders: DataFrame, products: DataFram
     order, so even an order holding a large share of all lines is spread over many
     tasks. Only one row per (order, product) meets the order keys, in a join whose
     skewed partitions adaptive execution splits; catalogue membership is a
-    broadcast lookup after a size check.
+    join that Spark broadcasts by the catalogue's size.
     """
     cols = ["source", "order_id", "product_id", "add_to_cart_order", "reordered"]
     order_keys = orders.select("order_id").distinct().withColumn("_has_order", F.lit(True))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import clean_eval_set
@@ -46,3 +46,21 @@ def merge_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     the loads into batches give the same table.
     """
     return current_orders(current.unionByName(updates.select(*current.columns)), clean_set=True)
+
+
+def order_versions(orders: DataFrame) -> DataFrame:
+    """Every loaded version of each order with the time in which it was current.
+
+    ``valid_from`` is its ``loaded_at`` and ``valid_to`` that of the next version, null
+    for the latest one. Copies count once. Loads in any order, or again, change nothing.
+    """
+    versions = orders.withColumn("eval_set", clean_eval_set("eval_set")).dropDuplicates(["order_id", "loaded_at"])
+    following = F.lead("loaded_at").over(Window.partitionBy("order_id").orderBy("loaded_at"))
+    return versions.select("order_id", F.col("loaded_at").alias("valid_from"), following.alias("valid_to"),
+                           *[c for c in ORDER_COLUMNS if c not in ("order_id", "loaded_at")])
+
+
+def orders_as_of(versions: DataFrame, moment: Column) -> DataFrame:
+    """The order table as it stood at a given time, from ``order_versions``: at most one row per order."""
+    current = (F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment))
+    return versions.where(current).select(*[F.col("valid_from").alias(c) if c == "loaded_at" else F.col(c) for c in ORDER_COLUMNS])

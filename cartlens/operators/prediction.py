@@ -139,10 +139,9 @@ def cluster_customers(profile: DataFrame, k: int = 4, seed: int = 7) -> DataFram
     return model.transform(assembled).select("user_id", F.col("cluster").cast("int"), "n_orders")
 
 
-def next_basket_candidates(prior: DataFrame, current: DataFrame, rules: DataFrame,
-                           k: int = 10) -> DataFrame:
+def next_basket_candidates(bought: DataFrame, rules: DataFrame, k: int = 10) -> DataFrame:
     """``user_id, rank, product_id, score``: the ``k`` most likely products of each
-    customer's next order.
+    customer's next order, from what ``purchases`` returns. It is read several times and should be stored.
 
     A product's score is the share of the customer's prior orders that held it,
     weighted up when it was in the latest one; products that mined rules suggest
@@ -150,7 +149,6 @@ def next_basket_candidates(prior: DataFrame, current: DataFrame, rules: DataFram
     strongest rule that fired. Candidates per customer are
     bounded by the products they bought plus the rule consequents.
     """
-    bought = purchases(prior, current)
     in_last = F.col("up_last") == F.col("user_last")
     history = bought.select("user_id", "product_id",
                             (ratio("up_orders", "user_orders") * F.when(in_last, 1.5).otherwise(1.0)).alias("score"))

@@ -2,7 +2,7 @@
 
 Line counts are aggregated per product first (partial aggregation absorbs the hot
 product that sits on about a tenth of all lines), and only the per-product result
-meets the catalogue, which is broadcast after a size check.
+meets the catalogue, in joins that Spark broadcasts by the catalogue's size.
 """
 
 from __future__ import annotations
@@ -113,3 +113,22 @@ def product_reorder_gap(lines: DataFrame, current: DataFrame) -> DataFrame:
     return (per_pair.join(current.select("order_id", "days_since_prior_order"), "order_id")
             .groupBy("product_id").agg(F.sum("_n").cast("bigint").alias("n_reorders"),
                                        F.avg("days_since_prior_order").alias("avg_days")))
+
+
+def sales_cube(lines: DataFrame, products: DataFrame, current: DataFrame) -> DataFrame:
+    """``n_lines, n_orders, n_users`` by department, aisle and weekday, with all subtotals and the grand total.
+
+    ``by_department``, ``by_aisle`` and ``by_dow`` tell which of the three a row is for;
+    the others are null there. Lines are first summed by order, then orders by customer,
+    so distinct ones need no sets, and each step combines before its shuffle.
+    """
+    cells = {"by_department": "department_id", "by_aisle": "aisle_id", "by_dow": "order_dow"}
+    held = (lines.select("order_id", "product_id").join(products.select("product_id", "department_id", "aisle_id"), "product_id", "left")
+            .groupBy("order_id", "department_id", "aisle_id").agg(F.count(F.lit(1)).alias("n"))
+            .join(current.select("order_id", "user_id", "order_dow"), "order_id"))
+    choices = [[c for k, c in enumerate(cells.values()) if bits >> k & 1] for bits in range(8)]
+    by_order = (held.groupingSets([[*choice, "order_id", "user_id"] for choice in choices], *cells.values(), "order_id", "user_id")
+                .agg(F.sum("n").alias("n"), *((F.grouping(c) == 0).alias(name) for name, c in cells.items())))
+    key = [*cells, *cells.values()]
+    return (by_order.groupBy(*key, "user_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("orders"))
+            .groupBy(*key).agg(F.sum("n").alias("n_lines"), F.sum("orders").alias("n_orders"), F.count("user_id").alias("n_users")))

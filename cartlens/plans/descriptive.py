@@ -435,3 +435,17 @@ FROM (SELECT order_id, product_id, count(*) AS n FROM lines
       WHERE product_id IS NOT NULL AND reordered = 1 GROUP BY ALL)
 JOIN cur USING (order_id) GROUP BY product_id
 """
+
+
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, orders and customers by department, aisle and weekday, with every subtotal."""
+    return P.sales_cube(all_lines(spark, base_dir), read_table(spark, base_dir, "products"), orders_now(spark, base_dir, "user_id", "order_dow"))
+
+
+SALES_CUBE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {ALL_LINES_CTE}
+SELECT grouping(p.department_id) = 0 AS by_department, grouping(p.aisle_id) = 0 AS by_aisle, grouping(c.order_dow) = 0 AS by_dow,
+       p.department_id, p.aisle_id, c.order_dow, count(*) AS n_lines, count(DISTINCT c.order_id) AS n_orders, count(DISTINCT c.user_id) AS n_users
+FROM lines l JOIN cur c USING (order_id) LEFT JOIN products p ON p.product_id = l.product_id
+GROUP BY CUBE (p.department_id, p.aisle_id, c.order_dow)
+"""

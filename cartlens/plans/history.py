@@ -100,3 +100,48 @@ def substitute_products(spark: SparkSession, base_dir: str, k: int = 5, min_swit
     """The products that customers of a product switch to within its aisle, best first."""
     return H.substitute_products(all_lines(spark, base_dir), read_table(spark, base_dir, "products"),
                                  orders_now(spark, base_dir, "user_id", "order_number"), k, min_switches)
+
+
+def repeat_purchase_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely customers are to buy a product again within so many days, counting those who haven't yet."""
+    return H.repeat_purchase_curve(all_lines(spark, base_dir), orders_now(spark, base_dir, "user_id", "order_number", "days_since_prior_order"))
+
+
+REPEAT_PURCHASE_CURVE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {ALL_LINES_CTE},
+o AS (SELECT order_id, user_id, days_since_prior_order AS gap,
+             row_number() OVER (PARTITION BY user_id ORDER BY order_number, order_id) AS place
+      FROM cur WHERE user_id IS NOT NULL),
+e AS (SELECT user_id, max(place) AS final FROM o WHERE order_id IN (SELECT order_id FROM lines) GROUP BY user_id),
+b AS (SELECT DISTINCT o.user_id, l.product_id, o.place FROM lines l JOIN o USING (order_id) WHERE l.product_id IS NOT NULL),
+s AS (SELECT *, lead(place) OVER (PARTITION BY user_id, product_id ORDER BY place) AS again FROM b),
+t AS (SELECT s.user_id, s.product_id, s.place, s.again IS NOT NULL AS repeated,
+             CASE WHEN count(o.place) = 0 THEN 0 WHEN bool_and(coalesce(o.gap BETWEEN 0 AND 30, false)) THEN sum(o.gap) END AS days
+      FROM s JOIN e USING (user_id) LEFT JOIN o ON o.user_id = s.user_id AND o.place > s.place AND o.place <= coalesce(s.again, e.final)
+      GROUP BY ALL),
+d AS (SELECT product_id, days, count(*) AS n, count(*) FILTER (WHERE repeated) AS n_repeats
+      FROM t WHERE days IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, sum(n) OVER (PARTITION BY product_id ORDER BY days DESC) AS n_at_risk FROM d)
+SELECT product_id, days, n_at_risk, n_repeats,
+       1 - list_product(list(1 - n_repeats / n_at_risk) OVER (PARTITION BY product_id ORDER BY days)) AS p_repeat
+FROM r WHERE n_repeats > 0
+"""
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the customers who started in the same week, how many still order in each later week."""
+    return H.cohort_retention(read_table(spark, base_dir, "basket_orders"))
+
+
+COHORT_RETENTION_SQL = """
+WITH o AS (SELECT order_id, arg_max(coalesce(user_id, -1), loaded_at) AS user_id,
+                  CAST(date_trunc('week', min(loaded_at) AT TIME ZONE 'UTC') AS DATE) AS week
+           FROM basket_orders GROUP BY order_id),
+a AS (SELECT DISTINCT user_id, week FROM o WHERE user_id <> -1),
+c AS (SELECT user_id, min(week) AS cohort_week FROM a GROUP BY user_id),
+z AS (SELECT cohort_week, count(*) AS cohort_size FROM c GROUP BY 1),
+w AS (SELECT cohort_week, cohort_size, unnest(range(0, 1 + ((SELECT max(week) FROM a) - cohort_week) // 7)) AS weeks_since FROM z),
+n AS (SELECT cohort_week, (week - cohort_week) // 7 AS weeks_since, count(*) AS n_active FROM a JOIN c USING (user_id) GROUP BY ALL)
+SELECT w.*, coalesce(n_active, 0) AS n_active, coalesce(n_active, 0) / cohort_size AS retention
+FROM w LEFT JOIN n USING (cohort_week, weeks_since)
+"""

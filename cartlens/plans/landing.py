@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from cartlens.operators import lines as L
 from cartlens.operators import timing as TM
+from cartlens.operators.orders import order_versions
 from cartlens.plans.common import ALL_LINES_CTE, CURRENT_ORDERS_CTE, all_lines, all_tagged_lines, orders_now
 from cartlens.session import scratch_dir
 from cartlens.sources import files
@@ -52,6 +53,20 @@ SELECT order_id, user_id, lower(trim(eval_set)) AS eval_set, order_number, order
 """
 
 
+def order_version_history(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write every loaded version of each order with its time span; ``operators.orders.orders_as_of`` reads any past state."""
+    table_dir = table_dir or scratch_dir(spark, "order_versions")
+    order_versions(read_table(spark, base_dir, "basket_orders")).write.mode("overwrite").parquet(table_dir)
+    return spark.read.parquet(table_dir)
+
+
+ORDER_VERSION_HISTORY_SQL = """
+WITH v AS (SELECT * FROM basket_orders QUALIFY row_number() OVER (PARTITION BY order_id, loaded_at) = 1)
+SELECT order_id, loaded_at AS valid_from, lead(loaded_at) OVER (PARTITION BY order_id ORDER BY loaded_at) AS valid_to,
+       user_id, lower(trim(eval_set)) AS eval_set, order_number, order_dow, order_hour_of_day, days_since_prior_order FROM v
+"""
+
+
 def results_json_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write basket sizes and weekday order counts as JSON lines and check the round trip."""
     out_dir = out_dir or scratch_dir(spark, "results_json_export")

@@ -51,7 +51,7 @@ def next_basket_recommendation(spark: SparkSession, base_dir: str, k: int = 10,
                                min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:
     """Each customer's ``k`` most likely next products, from their prior history and mined rules."""
     prior = read_table(spark, base_dir, "order_products_prior")
-    path = scratch_dir(spark, "next_basket_rules")
-    M.association_rules(M.fit_fpgrowth(M.order_baskets(prior), min_support, min_confidence)).write.parquet(path)
-    rules = spark.read.parquet(path)
-    return PR.next_basket_candidates(prior, orders_now(spark, base_dir, "user_id", "order_number"), rules, k)
+    path = scratch_dir(spark, "next_basket")
+    M.association_rules(M.fit_fpgrowth(M.order_baskets(prior), min_support, min_confidence)).write.parquet(f"{path}/rules")
+    PR.purchases(prior, orders_now(spark, base_dir, "user_id", "order_number")).write.parquet(f"{path}/purchases")
+    return PR.next_basket_candidates(spark.read.parquet(f"{path}/purchases"), spark.read.parquet(f"{path}/rules"), k)

@@ -154,7 +154,7 @@ def running_department_dayparts(spark: SparkSession, sources: Sources, products:
     """Morning and evening line counts per department from streamed lines.
 
     Lines are joined to two static sides: the catalogue (products of known
-    departments, broadcast after a size check) and the current orders, persisted so
+    departments, which Spark broadcasts by its size) and the current orders, persisted so
     that micro-batches do not recompute them.
     """
     catalogue = (products.where(F.col("department_id").isNotNull())

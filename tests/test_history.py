@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cartlens.operators import history as H
+from cartlens.operators.orders import ORDER_COLUMNS, current_orders, order_versions, orders_as_of
 from cartlens.plans import history
 from cartlens.sources.current_table import UpdateLog
 from cartlens.sources.tables import LINES, ORDERS, PRODUCTS
@@ -69,3 +71,31 @@ def test_compaction_leaves_the_table_as_it_is(spark, scratch):
     assert rows(log.read(["k"])) == before == {(1, 2), (2, 1), (None, 4)}
     write(2, [(2, None)])
     assert rows(log.read(["k"])) == {(1, 2), (2, None), (None, 4)}
+
+
+def test_repeat_curve_counts_customers_who_have_not_returned(spark):
+    current = orders(spark, [(1, 7, 1, None), (2, 7, 2, 5.0), (3, 7, 3, 4.0), (4, 8, 1, None), (5, 8, 2, 7.0), (6, 9, 1, None), (7, 9, 2, -1.0)])
+    bought = lines(spark, [(1, 10), (2, 10), (2, 10), (3, None), (4, 10), (5, 11), (6, 10), (7, 10)])
+    # Customer 7 returns after 5 days and is then open for 4; 8 stays open for 7; the gap of 9 is unknown but for its last order.
+    assert rows(H.repeat_purchase_curve(bought, current)) == {(10, 5.0, 2, 1, 0.5)}
+
+
+def test_cohorts_have_a_row_for_quiet_weeks(spark):
+    day = lambda n: T0 + dt.timedelta(days=n)  # day 0 is a Sunday
+    log = spark.createDataFrame([(o, u, "prior", 1, 1, 10, None, day(n)) for o, u, n in
+                                 [(1, 7, 0), (1, 7, 9), (2, 8, -6), (3, 7, 15), (4, None, 40), (5, 9, 1)]], ORDERS)
+    monday = dt.date(2026, 2, 23)
+    found = rows(H.cohort_retention(log))
+    assert {r for r in found if r[0] == monday} == {(monday, 0, 2, 2, 1.0), (monday, 1, 2, 0, 0.0), (monday, 2, 2, 0, 0.0), (monday, 3, 2, 1, 0.5)}
+    assert len(found) == 7
+
+
+def test_past_order_tables_come_from_the_versions(spark):
+    log = spark.createDataFrame([(1, 7, " Prior", 1, d, 10, None, T0 + dt.timedelta(days=d)) for d in (2, 0, 0, 5)] +
+                                [(2, 8, "train", 1, 1, 10, None, T0 + dt.timedelta(days=3))], ORDERS)
+    versions = order_versions(log)
+    assert versions.count() == 4
+    for d, wanted in ((-1, {}), (0, {1: 0}), (1, {1: 0}), (4, {1: 2, 2: 1}), (9, {1: 5, 2: 1})):
+        past = orders_as_of(versions, F.lit(T0 + dt.timedelta(days=d))).collect()
+        assert {r.order_id: r.order_dow for r in past} == wanted
+    assert rows(orders_as_of(versions, F.lit(T0 + dt.timedelta(days=9)))) == rows(current_orders(log, clean_set=True).select(*ORDER_COLUMNS))

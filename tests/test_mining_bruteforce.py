@@ -98,10 +98,10 @@ def test_support_candidates():
 
 
 def test_suggestions_score_by_the_rules_that_fired(spark):
-    from cartlens.operators.prediction import next_basket_candidates
+    from cartlens.operators.prediction import next_basket_candidates, purchases
     prior = spark.createDataFrame([(1, 10, 1, 0), (1, 11, 2, 0)], "order_id long, product_id long, add_to_cart_order int, reordered int")
     current = spark.createDataFrame([(1, 5, 1)], "order_id long, user_id long, order_number int")
     rules = spark.createDataFrame([([10], 20, 0.4), ([10, 12], 20, 0.9), ([10], 11, 0.8)],
                                   "antecedent array<long>, consequent long, confidence double")
-    found = {r.product_id: r.score for r in next_basket_candidates(prior, current, rules).collect()}
+    found = {r.product_id: r.score for r in next_basket_candidates(purchases(prior, current), rules).collect()}
     assert found == {10: 1.5, 11: 1.5, 20: 0.4}
