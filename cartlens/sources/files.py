@@ -52,14 +52,16 @@ def header_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], list
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multi_line: bool | None = None) -> DataFrame:
+             multi_line: bool | None = None, same_header: bool = False) -> DataFrame:
     """Read CSV files with a header and bind the declared types by header name.
 
     Columns are read as text and cast by name, file by file, so each file may order its
     columns freely and carry extra ones; these are NULL for files without them. A file
     that lacks a declared column raises an error. Files without any line have no rows.
     Without a ``schema`` the types are inferred, and all files need the same header.
-    Both ways cost an extra pass over the files. ``multi_line`` allows quoted line breaks
+    Both ways cost an extra pass over the files, unless ``same_header`` says that all
+    files have one header: then the first line of the first file is enough, and Spark
+    fails on a file that differs while it reads. ``multi_line`` allows quoted line breaks
     inside text, at the price of reading each file in one task; by default it is on
     only for tables with free text, so the others are split across tasks.
     """
@@ -73,7 +75,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     reader = (spark.read.options(**_CSV_TEXT_OPTIONS)
               .option("multiLine", "true" if multi_line else "false")
               .option("emptyValue", _EMPTY_MARK))
-    layouts, tables = header_layouts(spark, path), []
+    if same_header:
+        reader = reader.option("enforceSchema", "false")
+        layouts = {tuple(spark.read.options(**_CSV_TEXT_OPTIONS).csv(path).columns): []}
+    else:
+        layouts = header_layouts(spark, path)
+    tables = []
     for header, held_by in layouts.items():
         raw = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in header])).csv(path)
         if len(layouts) > 1:

@@ -1,5 +1,6 @@
 """Validation, the current-orders table, CSV and JSON round trips."""
 
+import os
 import random
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from cartlens.operators.orders import current_orders
 from cartlens.sources import files
 from cartlens.sources.current_table import CurrentOrdersTable, UpdateLog
-from cartlens.sources.tables import ORDERS, PRODUCTS
+from cartlens.sources.tables import LINES, ORDERS, PRODUCTS
 from cartlens.sources.validate import load_and_validate
 from tests.shop_fixture import orders_rows, write_shop
 
@@ -139,3 +140,16 @@ def test_order_log_is_merged_once_and_survives_a_stop_before_the_merge(spark, sc
     table.merge_log(log)
     table.merge_log(log)  # nothing new
     assert table.version() == 1 and table.read().count() == 10
+
+
+def test_files_of_one_header_are_read_in_one_pass(spark, scratch):
+    os.makedirs(f"{scratch}/lines")
+    for k, text in enumerate(["order_id,reordered,product_id,add_to_cart_order\n1,0,10,1\n", "order_id,reordered,product_id,add_to_cart_order\n2,1,11,1\n"]):
+        with open(f"{scratch}/lines/{k}.csv", "w") as file:
+            file.write(text)
+    read = lambda: files.read_csv(spark, f"{scratch}/lines", LINES, same_header=True).select("order_id", "product_id").collect()
+    assert sorted(map(tuple, read())) == [(1, 10), (2, 11)]
+    with open(f"{scratch}/lines/2.csv", "w") as file:
+        file.write("product_id,order_id,reordered,add_to_cart_order\n12,3,0,1\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        read()
