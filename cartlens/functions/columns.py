@@ -55,6 +55,11 @@ def _composed(names: pd.Series) -> pd.Series:
 _composed_udf = F.pandas_udf(_composed, T.StringType())
 
 
+def composed(col: Column | str) -> Column:
+    """The text with composed accents (Unicode form NFC)."""
+    return _composed_udf(F.col(col) if isinstance(col, str) else col)
+
+
 def name_key(col: Column | str = "product_name") -> Column:
     """Normal form of a product name: NFC, lower case, white space trimmed and collapsed.
 
@@ -62,4 +67,4 @@ def name_key(col: Column | str = "product_name") -> Column:
     Arrow-batched pandas UDF.
     """
     col = F.col(col) if isinstance(col, str) else col
-    return F.trim(F.regexp_replace(F.lower(_composed_udf(col)), r"[ \t\n\r\f\x0B]+", " "))
+    return F.trim(F.regexp_replace(F.lower(composed(col)), r"[ \t\n\r\f\x0B]+", " "))

@@ -61,6 +61,8 @@ JOBS: dict[str, Job] = {
     "department_daypart_all": timing.department_daypart_all,
     "chi_square_dow_daypart": timing.chi_square_dow_daypart,
     "department_chi_square_all": timing.department_chi_square_all,
+    "department_morning_confidence": timing.department_morning_confidence,
+    "name_word_dayparts": timing.name_word_dayparts,
     "chi_square_hour_uniform": timing.chi_square_hour_uniform,
     # mining
     "order_baskets": mining.order_baskets,

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlens.functions.columns import WEEKEND_DAYS, is_evening, is_morning, ratio
+from cartlens.functions.columns import WEEKEND_DAYS, composed, is_evening, is_morning, ratio
 
 
 def orders_by_dow(current: DataFrame) -> DataFrame:
@@ -171,3 +171,20 @@ def department_daypart_all(grid_by_department: DataFrame, departments: DataFrame
                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
                         for c in ("n_lines", "n_morning", "n_evening")]))
     return with_daypart_shares(filled)
+
+
+def name_word_dayparts(lines: DataFrame, products: DataFrame, current: DataFrame) -> DataFrame:
+    """``word, n_products, n_lines, n_morning, n_evening`` for each word in product names.
+
+    Words are runs of letters and digits in lower case, with composed accents and ``ss``
+    for ``ß``. One counts once per name. Lines are summed by product before they meet the words.
+    """
+    name = F.replace(F.lower(composed("product_name")), F.lit("ß"), F.lit("ss"))
+    words = products.select("product_id", name.alias("_name")).select(
+        "product_id", F.explode(F.array_distinct(F.regexp_extract_all("_name", F.lit(r"[\p{L}\p{N}]+"), 0))).alias("word"))
+    hours = current.select("order_id", is_morning().cast("int").alias("_morning"), is_evening().cast("int").alias("_evening"))
+    bought = (lines.where(F.col("product_id").isNotNull()).groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("n")).join(hours, "order_id")
+              .groupBy("product_id").agg(F.sum("n").alias("n_lines"), F.sum(F.col("n") * F.col("_morning")).alias("n_morning"),
+                                         F.sum(F.col("n") * F.col("_evening")).alias("n_evening")))
+    total = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_lines", "n_morning", "n_evening")]
+    return words.join(bought, "product_id", "left").groupBy("word").agg(F.count(F.lit(1)).alias("n_products"), *total)

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import WEEKEND_DAYS
+from cartlens.operators import confidence as C
 from cartlens.operators import stats as S
 from cartlens.operators import timing as T
 from cartlens.plans.common import ALL_LINES_CTE, CURRENT_ORDERS_CTE, all_lines, orders_now
+from cartlens.session import scratch_dir
 from cartlens.sources.tables import read_table
 
 DEFAULT_DEPARTMENT = "alcohol"
@@ -281,3 +283,27 @@ SELECT n_lines, stat AS statistic, 23 AS dof,
        CASE WHEN stat IS NOT NULL THEN {_P_VALUE_SQL.format(dof="23", stat="stat")} END AS p_value
 FROM x
 """
+
+
+def department_morning_confidence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How sure each department's morning share is, given that a customer's purchases resemble each other."""
+    departments, path = read_table(spark, base_dir, "departments"), scratch_dir(spark, "customer_departments")
+    (C.customer_departments(all_lines(spark, base_dir), read_table(spark, base_dir, "products"), departments,
+                            orders_now(spark, base_dir, "user_id", "order_hour_of_day")).write.parquet(path))
+    return C.department_morning_confidence(spark.read.parquet(path), departments)
+
+
+def name_word_dayparts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every word in product names, how much of what carries it is bought in the morning and in the evening."""
+    return T.name_word_dayparts(all_lines(spark, base_dir), read_table(spark, base_dir, "products"), orders_now(spark, base_dir, "order_hour_of_day"))
+
+
+NAME_WORD_DAYPARTS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {ALL_LINES_CTE},
+w AS (SELECT product_id, unnest(list_distinct(regexp_extract_all(
+        replace(lower(nfc_normalize(product_name)), 'ß', 'ss'), '[\\p{{L}}\\p{{N}}]+'))) AS word FROM products),
+n AS (SELECT l.product_id, {_DAYPART_COUNTS} FROM lines l JOIN cur USING (order_id) GROUP BY l.product_id)
+SELECT word, count(*) AS n_products, coalesce(sum(n_lines), 0) AS n_lines,
+       coalesce(sum(n_morning), 0) AS n_morning, coalesce(sum(n_evening), 0) AS n_evening
+FROM w LEFT JOIN n USING (product_id) GROUP BY word
+"""
