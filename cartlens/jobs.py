@@ -73,6 +73,7 @@ JOBS: dict[str, Job] = {
     "product_pair_counts": mining.product_pair_counts,
     "department_pair_lift": mining.department_pair_lift,
     "aisle_itemsets": mining.aisle_itemsets,
+    "aisle_order_sequences": mining.aisle_order_sequences,
     "sampled_frequent_itemsets": mining.sampled_frequent_itemsets,
     "mining_support_search": mining.mining_support_search,
     # approximate
