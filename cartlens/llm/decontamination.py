@@ -105,7 +105,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     found, as strings). Columns of these names are replaced; those in ``drop`` are
     left out. A null or empty text has no words, an item without words is never
     found, an item without an id marks words but isn't listed, and an empty
-    benchmark finds nothing.
+    benchmark finds nothing. The benchmark's windows pass through the driver in parts of
+    ``max_patterns``, for each of which the documents are scanned once.
     """
     fields = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("word_runs", SPANS),
                            T.StructField("passages", SPANS), T.StructField("items", T.ArrayType(T.StringType()))])

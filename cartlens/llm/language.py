@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,6 +24,8 @@ from cartlens.llm.batches import extend, share, slices
 FEATURES = 1 << 16
 #: Labelled documents, whole, that the model is fitted on; each fifth of them serves for calibration.
 SAMPLE = 4000
+#: Documents of a language that serve at least, if there are as many.
+LEAST = 50
 #: Every text's weights come to this sum.
 SCALE = 30.0
 UNKNOWN = "und"
@@ -129,20 +131,21 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", order: Colu
         sample: int = SAMPLE) -> Trained | None:
     """Fit the model to documents with a known language; None if there are none.
 
-    All of them count for document frequencies. The model itself is fitted, in one
-    task, to the ``sample`` of them that come first by ``order``.
+    All of them count for document frequencies. The model itself is fitted, in one task,
+    to about ``sample`` of them. Each language has its share of these, or ``LEAST``
+    documents if that is more, those that come first by the hash of ``order``.
     """
-    total = labelled.count()
-    languages = sorted(r[0] for r in labelled.select(lang).distinct().collect())
+    counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}  # a row for each language
+    total, languages = sum(counts.values()), sorted(counts)
     if not languages:
         return None
     idf = np.log((1 + total) / (1 + document_frequencies(labelled, text))) + 1
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, labels = [], []
-        for part in (p for batch in batches for p in slices(batch, text)):
-            found, starts, ends = ngrams(part[text].to_pylist())
-            for start, end, name in zip(starts, ends, part[lang].to_pylist()):
+        for part in (p for batch in batches for p in slices(batch, "text")):
+            found, starts, ends = ngrams(part["text"].to_pylist())
+            for start, end, name in zip(starts, ends, part["lang"].to_pylist()):
                 at, times = np.unique(np.concatenate([f[start:end] for f in found]), return_counts=True)
                 if len(at):
                     x = times * idf[at]
@@ -156,8 +159,15 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", order: Colu
                                           "temperature": [temperature(scores, named[aside])]})
 
     order = order if order is not None else F.xxhash64(text)
-    last = labelled.select(order.alias("at")).orderBy("at").limit(sample).agg(F.max("at")).first()[0]
-    made = labelled.where(order <= last).select(text, lang).limit(sample).coalesce(1).mapInArrow(learn, "weights binary, temperature double").first()
+    wanted = {name: max(-(-sample * n // total), LEAST) for name, n in counts.items()}
+    # somewhat more by the hash, of which the window, over these few, takes the first
+    quotas = labelled.sparkSession.createDataFrame([(name, wanted[name], min(1.0, (1.2 * wanted[name] + 50) / n)) for name, n in counts.items()],
+                                                   "lang string, wanted long, part double")
+    place = F.pmod(F.xxhash64(order), F.lit(1 << 30)).alias("place")
+    some = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), place).join(F.broadcast(quotas), "lang").where("place < part * (1 << 30)")
+    nth = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
+    made = (some.withColumn("nth", nth).where("nth <= wanted").select("text", "lang", "place").coalesce(1)
+            .sortWithinPartitions("place", "text").mapInArrow(learn, "weights binary, temperature double").first())
     w = np.frombuffer(made[0], np.float32).reshape(-1, len(languages))
     return Trained(languages, idf.astype(np.float32),
                    np.ascontiguousarray((SCALE * idf[:, None] * w[:-1]).T, np.float32), w[-1], made[1])
@@ -167,7 +177,8 @@ def predict(documents: DataFrame, model: Trained | None, text: str = "text", dro
     """Add ``lang_pred`` and ``score``, the language of each whole text and its probability.
 
     Columns of these names are replaced. A text that is null or has no letter is
-    ``und`` with score 0, as is every text without a model.
+    ``und`` with score 0, as is every text without a model. Of equally likely languages the
+    first by name is taken. A text is handled whole, in some 30 times its size of memory.
     """
     fields = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     if model is None:
