@@ -104,6 +104,7 @@ JOBS: dict[str, Job] = {
     "reorder_prediction": models.reorder_prediction,
     "user_time_clusters": models.user_time_clusters,
     "next_basket_recommendation": models.next_basket_recommendation,
+    "new_product_recommendation": models.new_product_recommendation,
     # streaming
     "lines_stream_ingest": streaming.lines_stream_ingest,
     "orders_stream_upsert": streaming.orders_stream_upsert,

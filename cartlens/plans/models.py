@@ -1,4 +1,4 @@
-"""Model jobs: reorder scoring, next-basket recommendation and shopping-time clusters."""
+"""Model jobs: reorder scoring, recommendations and shopping-time clusters."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlens.operators import mining as M
 from cartlens.operators import prediction as PR
+from cartlens.operators import recommendation as R
 from cartlens.plans.common import orders_now
 from cartlens.session import scratch_dir
 from cartlens.sources.tables import read_table
@@ -55,3 +56,29 @@ def next_basket_recommendation(spark: SparkSession, base_dir: str, k: int = 10,
     M.association_rules(M.fit_fpgrowth(M.order_baskets(prior), min_support, min_confidence)).write.parquet(f"{path}/rules")
     PR.purchases(prior, orders_now(spark, base_dir, "user_id", "order_number")).write.parquet(f"{path}/purchases")
     return PR.next_basket_candidates(spark.read.parquet(f"{path}/purchases"), spark.read.parquet(f"{path}/rules"), k)
+
+
+def new_product_recommendation(spark: SparkSession, base_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Each customer's ``k`` most promising products among those they never bought.
+
+    The factors are learned from prior lines only. ``out_dir/hits`` says how many of the
+    recommended products the customers' train orders hold, beside the hits of a list of
+    best sellers outside each customer's history.
+    """
+    out_dir = out_dir or scratch_dir(spark, "new_products")
+    path = scratch_dir(spark, "new_products_input")
+    products = read_table(spark, base_dir, "products").select("product_id")
+    current = orders_now(spark, base_dir, "user_id")
+    R.customer_history(read_table(spark, base_dir, "order_products_prior"), current, products).write.parquet(f"{path}/history")
+    history = spark.read.parquet(f"{path}/history")
+    R.numbered_products(history, products).write.parquet(f"{path}/catalogue")
+    catalogue = spark.read.parquet(f"{path}/catalogue")
+    (history.join(R.numbered_customers(history), "user_id").join(catalogue, "product_id")
+     .select("user_id", "customer", "product", "n_orders").write.parquet(f"{path}/ratings"))
+    ratings = spark.read.parquet(f"{path}/ratings")
+    R.recommend_new(R.fit_factors(ratings), ratings, catalogue, k).write.mode("overwrite").parquet(f"{out_dir}/recommended")
+    recommended, train = spark.read.parquet(f"{out_dir}/recommended"), read_table(spark, base_dir, "order_products_train")
+    found = [("recommended", R.hits(recommended, train, current)),
+             ("best sellers", R.hits(R.best_sellers_outside(ratings, catalogue, k), train, current))]
+    spark.createDataFrame(found, "list string, hits long").write.mode("overwrite").json(f"{out_dir}/hits")
+    return recommended
