@@ -85,6 +85,7 @@ JOBS: dict[str, Job] = {
     "load_basket_tables": landing.load_basket_tables,
     "orders_merge_latest": landing.orders_merge_latest,
     "order_version_history": landing.order_version_history,
+    "line_mart_refresh": landing.line_mart_refresh,
     "results_json_export": landing.results_json_export,
     "split_lines_by_eval_set": landing.split_lines_by_eval_set,
     "line_quality_report": landing.line_quality_report,
@@ -115,6 +116,7 @@ JOBS: dict[str, Job] = {
     "stream_orders_by_dow_hour": streaming.stream_orders_by_dow_hour,
     "stream_user_activity": streaming.stream_user_activity,
     "stream_daily_load_counts": streaming.stream_daily_load_counts,
+    "stream_overdue_products": streaming.stream_overdue_products,
 }
 
 

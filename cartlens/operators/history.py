@@ -168,3 +168,21 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     return sizes.join(counted, ["cohort", "week"], "left").select(
         F.date_add(F.lit("1970-01-01").cast("date"), F.col("cohort") * 7 - 3).alias("cohort_week"), (F.col("week") - F.col("cohort")).alias("weeks_since"),
         "cohort_size", n_active.alias("n_active"), (n_active / F.col("cohort_size")).alias("retention"))
+
+
+def overdue_products(orders: DataFrame, min_purchases: int = 3) -> DataFrame:
+    """``user_id, product_id, n_purchases, last_purchase_at, avg_days``: products that a customer should have bought again.
+
+    ``orders`` has one row per order: its customer, when it was first and last loaded
+    (``ordered_at``, ``loaded_at``) and its distinct ``products``. A product is overdue if
+    the time from its last purchase to the latest load of all exceeds the customer's mean
+    time between purchases of it. Times are compared as whole microseconds.
+    """
+    now = orders.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    first, last = F.unix_micros("first_purchase_at"), F.unix_micros("last_purchase_at")
+    gaps = F.col("n_purchases") - 1
+    return (orders.where("user_id is not null").select("user_id", "ordered_at", F.explode("products").alias("product_id"))
+            .groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("n_purchases"), F.min("ordered_at").alias("first_purchase_at"),
+                                                  F.max("ordered_at").alias("last_purchase_at"))
+            .where((F.col("n_purchases") >= max(min_purchases, 2)) & ((F.lit(now).cast("long") - last) * gaps > last - first))
+            .select("user_id", "product_id", "n_purchases", "last_purchase_at", ((last - first) / gaps / 86_400e6).alias("avg_days")))

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlens.operators import line_mart as LM
 from cartlens.operators import lines as L
 from cartlens.operators import timing as TM
 from cartlens.operators.orders import order_versions
 from cartlens.plans.common import ALL_LINES_CTE, CURRENT_ORDERS_CTE, all_lines, all_tagged_lines, orders_now
 from cartlens.session import scratch_dir
 from cartlens.sources import files
-from cartlens.sources.current_table import CurrentOrdersTable
-from cartlens.sources.tables import read_table
+from cartlens.sources.current_table import CurrentOrdersTable, SnapshotTable
+from cartlens.sources.tables import load_tables, read_table
 from cartlens.sources.validate import load_and_validate
 
 
@@ -148,3 +149,31 @@ SELECT source, n_rows, n_null_product, n_unknown_product, n_orphan,
        n_rows - n_distinct AS n_exact_repeats, n_distinct_p - coalesce(n_pairs, 0) AS n_repeated_product
 FROM base JOIN rep USING (source) LEFT JOIN pairs USING (source)
 """
+
+
+def line_mart_refresh(spark: SparkSession, base_dir: str, cutoff: str = "2026-05-01 00:00:00+00:00",
+                      table_dir: str | None = None) -> DataFrame:
+    """Write the wide line table from the orders loaded before ``cutoff``, then bring it up to date with the rest.
+
+    The written table also holds when each line's order was loaded, which later
+    updates compare with. The cutoff doesn't change the final table.
+    """
+    tables = load_tables(spark, base_dir)
+    lines = L.tagged_lines(tables["order_products_prior"], tables["order_products_train"])
+    loads, early = tables["basket_orders"], F.col("loaded_at") < F.lit(cutoff).cast("timestamp")
+    mart = SnapshotTable(spark, table_dir or scratch_dir(spark, "line_mart"), LM.SCHEMA)
+    order = [part.split()[0] for part in LM.SCHEMA.split(",")]
+    wide = LM.wide_lines(lines, tables["products"], tables["aisles"], tables["departments"])
+    mart.commit(LM.with_orders(wide, loads.where(early)).select(*order))
+    mart.commit(LM.with_orders(mart.read(), loads.where(~early)))
+    return mart.read().drop("order_loaded_at")
+
+
+LINE_MART_REFRESH_SQL = f"""
+WITH {CURRENT_ORDERS_CTE},
+t AS (SELECT 'prior' AS source, * FROM order_products_prior UNION ALL SELECT 'train', * FROM order_products_train)
+SELECT source, t.order_id, t.product_id, add_to_cart_order, reordered, user_id, order_number, order_dow,
+       order_hour_of_day, product_name, aisle, department
+FROM t LEFT JOIN cur USING (order_id) LEFT JOIN products p ON p.product_id = t.product_id
+LEFT JOIN aisles a ON a.aisle_id = p.aisle_id LEFT JOIN departments d ON d.department_id = p.department_id
+"""

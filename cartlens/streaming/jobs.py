@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import is_evening, is_morning
+from cartlens.operators.history import overdue_products
 from cartlens.operators.orders import current_orders
 from cartlens.plans.common import ALL_LINES_CTE, CURRENT_ORDERS_CTE
 from cartlens.session import scratch_dir
@@ -247,6 +248,46 @@ def stream_user_activity(spark: SparkSession, base_dir: str, work_dir: str | Non
                                  work_dir or scratch_dir(spark, "stream_user_activity"))
 
 
+def running_overdue_products(spark: SparkSession, sources: Sources, work: str, min_purchases: int = 3) -> DataFrame:
+    """Alerts for products that a customer is overdue to buy, from the order and line streams together.
+
+    State per order keeps its latest version's customer, its first load and its distinct
+    products, whichever side arrives first. At the end of each run the alerts are drawn up
+    anew and replace the earlier ones, so an alert is withdrawn once the product is bought
+    again. How the streams are split into batches and runs doesn't matter.
+    """
+    orders = sources.order_log(spark).select(
+        "order_id", F.struct("loaded_at", "user_id").alias("version"), F.lit(None).cast("bigint").alias("product_id"))
+    lines = sources.lines(spark).select(
+        "order_id", F.lit(None).cast("struct<loaded_at:timestamp,user_id:bigint>").alias("version"), "product_id")
+    per_order = (orders.unionByName(lines).groupBy("order_id")
+                 .agg(F.max("version").alias("latest"), F.min("version.loaded_at").alias("ordered_at"),
+                      F.collect_set("product_id").alias("products"))
+                 .select("order_id", "latest.user_id", "latest.loaded_at", "ordered_at", "products"))
+    alerts = SnapshotTable(spark, f"{work}/alerts", "user_id bigint, product_id bigint, n_purchases bigint, "
+                                                    "last_purchase_at timestamp, avg_days double")
+    alerts.commit(_updates_to_log(
+        spark, per_order, "order_id bigint, user_id bigint, loaded_at timestamp, ordered_at timestamp, products array<bigint>",
+        ["order_id"], work, lambda df: overdue_products(df, min_purchases)))
+    return alerts.read()
+
+
+STREAM_OVERDUE_PRODUCTS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE}, {ALL_LINES_CTE},
+placed AS (SELECT order_id, epoch_us(min(loaded_at)) AS placed_at FROM basket_orders GROUP BY order_id),
+bought AS (SELECT DISTINCT user_id, product_id, order_id, placed_at FROM lines JOIN cur USING (order_id) JOIN placed USING (order_id)
+           WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
+pairs AS (SELECT user_id, product_id, count(*) AS n, min(placed_at) AS a, max(placed_at) AS b FROM bought GROUP BY ALL HAVING count(*) >= 3)
+SELECT user_id, product_id, n AS n_purchases, make_timestamp(b) AS last_purchase_at, (b - a) / (n - 1) / 86400e6 AS avg_days
+FROM pairs WHERE ((SELECT epoch_us(max(loaded_at)) FROM basket_orders) - b) * (n - 1) > b - a
+"""
+
+
+def stream_overdue_products(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    return running_overdue_products(spark, Sources.from_tables(base_dir),
+                                    work_dir or scratch_dir(spark, "stream_overdue_products"))
+
+
 def utc_day(column: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     days = F.floor(F.unix_micros(column) / 86_400_000_000).cast("int")

@@ -1,5 +1,6 @@
 """Streaming jobs: stopping and resuming from the checkpoint gives the batch result."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -10,9 +11,9 @@ from cartlens.operators import products as P
 from cartlens.operators import timing as T
 from cartlens.operators import users as U
 from cartlens.operators.orders import current_orders
-from cartlens.sources.tables import read_table
+from cartlens.sources.tables import LINES, ORDERS, read_table
 from cartlens.streaming import jobs
-from tests.compare import rows_of_spark
+from tests.compare import assert_same, duck, rows_of_spark
 
 
 def land(spark, df, folder, n_files, order_col):
@@ -107,6 +108,32 @@ def test_department_dayparts_match_batch(spark, landed, scratch):
     assert rows_of_spark(out, want.columns) == rows_of_spark(want)
 
 
+def test_overdue_products_match_reference_after_stops(spark, landed, scratch):
+    base, root, _ = landed
+    work = f"{scratch}/overdue"
+    out = run_in_two_stops(spark, root, work, lambda s: jobs.running_overdue_products(spark, s, work))
+    assert out.count() > 0
+    assert_same(out, duck(base), jobs.STREAM_OVERDUE_PRODUCTS_SQL)
+
+
+def test_alert_is_withdrawn_when_the_product_is_bought(spark, scratch):
+    """Made-up orders: customer 1 buys product 5 every day, then pauses for three days."""
+    def arrive(orders, lines):
+        rows = [(o, u, "prior", 1, 0, 9, None, dt.datetime(2026, 3, day)) for o, u, day in orders]
+        if rows:
+            spark.createDataFrame(rows, ORDERS).coalesce(1).write.mode("append").parquet(f"{scratch}/orders")
+        for name in ("prior", "train"):
+            found = [(o, p, 1, 0) for o, p in lines if name == "prior"]
+            spark.createDataFrame(found, LINES).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        source = jobs.Sources(f"{scratch}/prior", f"{scratch}/train", f"{scratch}/orders")
+        return [(r.user_id, r.product_id, r.n_purchases, r.avg_days)
+                for r in jobs.running_overdue_products(spark, source, f"{scratch}/work").collect()]
+
+    assert arrive([(1, 1, 1), (2, 1, 2)], [(1, 5), (2, 5), (3, 5)]) == []  # the third order is still to come
+    assert arrive([(3, 1, 3), (9, 2, 6)], []) == [(1, 5, 3, 1.0)]
+    assert arrive([(4, 1, 6)], [(4, 5), (4, 5)]) == []
+
+
 def test_daily_load_counts_drop_only_late_rows(spark, landed, scratch):
     _, root, tables = landed
     orders = tables["basket_orders"]
