@@ -74,6 +74,7 @@ JOBS: dict[str, Job] = {
     "department_pair_lift": mining.department_pair_lift,
     "aisle_itemsets": mining.aisle_itemsets,
     "aisle_order_sequences": mining.aisle_order_sequences,
+    "product_communities": mining.product_communities,
     "sampled_frequent_itemsets": mining.sampled_frequent_itemsets,
     "mining_support_search": mining.mining_support_search,
     # approximate
