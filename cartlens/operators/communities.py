@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def product_communities(pairs: DataFrame, path: str, rounds: int = 20) -> DataFrame:
+def product_communities(pairs: DataFrame, path: str, rounds: int = 10) -> DataFrame:
     """``product_id, community_id, n_products, inside_share, expected_share`` from ``product_pair_counts``.
 
-    Every product starts alone. In each round it moves to the group with which it shares
-    the most baskets beyond what chance would give, by how often both are bought with
-    anything. Half of the products may move at a time, so that two don't swap places for
+    A pair counts by its baskets beyond those that two independent products would share,
+    so a product that is in most baskets ties nothing together. Every product starts
+    alone. In each round it moves to the group to which it has the strongest ties, less
+    what a group of such strong ties would have with any product. Half of the products may move at a time, so that two don't swap places for
     ever. It ends after two rounds without a move, or after ``rounds``. A group's id is its
-    smallest product. ``inside_share`` is the part of a product's joint purchases that are
-    with its own group, and ``expected_share`` what chance would give.
+    smallest product. ``inside_share`` is the part of a product's ties that are
+    with its own group, and ``expected_share`` what chance would give. Products without
+    ties to their own group are left out.
 
     After the pairs are counted, tables have at most a row for each pair of products,
     however many orders there are. Each round is written below ``path`` and read back.
     """
-    spark = pairs.sparkSession
-    (pairs.select(F.explode(F.array(F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("other"), "n_baskets"),
+    spark, beyond = pairs.sparkSession, F.round(F.col("n_baskets") * (1 - 1 / F.col("lift"))).cast("long")
+    (pairs.withColumn("n_baskets", beyond).where("n_baskets > 0").select(F.explode(F.array(F.struct(F.col("product_a").alias("product_id"), F.col("product_b").alias("other"), "n_baskets"),
                                     F.struct(F.col("product_b").alias("product_id"), F.col("product_a").alias("other"), "n_baskets"))).alias("link"))
      .select("link.*").write.parquet(f"{path}/links"))
     links = spark.read.parquet(f"{path}/links")
@@ -30,11 +32,11 @@ def product_communities(pairs: DataFrame, path: str, rounds: int = 20) -> DataFr
     total, still = groups.agg(F.sum("strength")).first()[0] or 1, 0
 
     def ties(groups: DataFrame) -> DataFrame:
-        """Joint purchases of each product with each group that it has any with, and with its own."""
+        """Ties of each product to each group that it has any with, and to its own."""
         members = groups.select(F.col("product_id").alias("other"), F.col("community_id").alias("target"))
         own = groups.select("product_id", F.col("community_id").alias("target"), F.lit(0).alias("n_baskets"))
         shared = links.join(members, "other").select("product_id", "target", "n_baskets").unionByName(own)
-        sizes = groups.groupBy(F.col("community_id").alias("target")).agg(F.sum("strength").alias("size"), F.count(F.lit(1)).alias("n_products"))
+        sizes = groups.groupBy(F.col("community_id").alias("target")).agg(F.sum("strength").alias("size"))
         return (shared.groupBy("product_id", "target").agg(F.sum("n_baskets").alias("shared")).join(sizes, "target")
                 .join(groups, "product_id").withColumn("here", F.col("target") == F.col("community_id"))
                 .withColumn("chance", (F.col("size") - F.when(F.col("here"), F.col("strength")).otherwise(0)) / F.lit(float(total))))
@@ -51,7 +53,9 @@ def product_communities(pairs: DataFrame, path: str, rounds: int = 20) -> DataFr
         still = 0 if groups.where("moved").limit(1).count() else still + 1
         if still == 2:
             break
-    names = groups.groupBy("community_id").agg(F.min("product_id").alias("name"))
-    return (ties(groups).where("here").join(names, "community_id")
+    ties(groups).where("here and shared > 0").write.parquet(f"{path}/inside")
+    inside = spark.read.parquet(f"{path}/inside")
+    names = inside.groupBy("community_id").agg(F.min("product_id").alias("name"), F.count(F.lit(1)).alias("n_products"))
+    return (inside.join(names, "community_id")
             .select("product_id", F.col("name").alias("community_id"), "n_products", (F.col("shared") / F.col("strength")).alias("inside_share"),
                     F.col("chance").alias("expected_share")))

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartlens.operators import mining as M
 from cartlens.operators import prediction as PR
 from cartlens.operators import recommendation as R
+from cartlens.operators.products import top_products
 from cartlens.plans.common import orders_now
 from cartlens.session import scratch_dir
 from cartlens.sources.tables import read_table
@@ -48,14 +50,34 @@ def user_time_clusters(spark: SparkSession, base_dir: str, k: int = 4, seed: int
     return PR.cluster_customers(PR.shopping_time_profile(orders_now(spark, base_dir, "user_id", "order_dow", "order_hour_of_day")), k, seed)
 
 
+def _write_hits(spark: SparkSession, path: str, recommended: DataFrame, best_sellers: DataFrame, train: DataFrame,
+                current: DataFrame) -> None:
+    """Write how many products of each list the customers' train orders hold."""
+    found = [("recommended", R.hits(recommended, train, current)), ("best sellers", R.hits(best_sellers, train, current))]
+    spark.createDataFrame(found, "list string, hits long").write.mode("overwrite").json(path)
+
+
 def next_basket_recommendation(spark: SparkSession, base_dir: str, k: int = 10,
-                               min_support: float = 0.01, min_confidence: float = 0.3) -> DataFrame:
-    """Each customer's ``k`` most likely next products, from their prior history and mined rules."""
+                               min_support: float = 0.01, min_confidence: float = 0.3, out_dir: str | None = None) -> DataFrame:
+    """Each customer's ``k`` most likely next products, from their prior history and mined rules.
+
+    ``out_dir/hits`` says how many of them the customers' train orders hold, beside the
+    hits of the ``k`` best sellers.
+    """
+    out_dir = out_dir or scratch_dir(spark, "next_basket_result")
     prior = read_table(spark, base_dir, "order_products_prior")
     path = scratch_dir(spark, "next_basket")
     M.association_rules(M.fit_fpgrowth(M.order_baskets(prior), min_support, min_confidence)).write.parquet(f"{path}/rules")
-    PR.purchases(prior, orders_now(spark, base_dir, "user_id", "order_number")).write.parquet(f"{path}/purchases")
-    return PR.next_basket_candidates(spark.read.parquet(f"{path}/purchases"), spark.read.parquet(f"{path}/rules"), k)
+    current = orders_now(spark, base_dir, "user_id", "order_number")
+    PR.purchases(prior, current).write.parquet(f"{path}/purchases")
+    bought = spark.read.parquet(f"{path}/purchases")
+    (PR.next_basket_candidates(bought, spark.read.parquet(f"{path}/rules"), k)
+     .write.mode("overwrite").parquet(f"{out_dir}/recommended"))
+    recommended, train = spark.read.parquet(f"{out_dir}/recommended"), read_table(spark, base_dir, "order_products_train")
+    best = [r.product_id for r in top_products(prior.where("product_id is not null"), k).collect()]
+    same_for_all = bought.select("user_id").distinct().withColumn("product_id", F.explode(F.array(*map(F.lit, best))))
+    _write_hits(spark, f"{out_dir}/hits", recommended, same_for_all, train, current)
+    return recommended
 
 
 def new_product_recommendation(spark: SparkSession, base_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
@@ -78,7 +100,5 @@ def new_product_recommendation(spark: SparkSession, base_dir: str, k: int = 10,
     ratings = spark.read.parquet(f"{path}/ratings")
     R.recommend_new(R.fit_factors(ratings), ratings, catalogue, k).write.mode("overwrite").parquet(f"{out_dir}/recommended")
     recommended, train = spark.read.parquet(f"{out_dir}/recommended"), read_table(spark, base_dir, "order_products_train")
-    found = [("recommended", R.hits(recommended, train, current)),
-             ("best sellers", R.hits(R.best_sellers_outside(ratings, catalogue, k), train, current))]
-    spark.createDataFrame(found, "list string, hits long").write.mode("overwrite").json(f"{out_dir}/hits")
+    _write_hits(spark, f"{out_dir}/hits", recommended, R.best_sellers_outside(ratings, catalogue, k), train, current)
     return recommended
