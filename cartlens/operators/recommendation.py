@@ -77,7 +77,7 @@ def recommend_new(model: ALSModel, ratings: DataFrame, catalogue: DataFrame, k:
 
     def best(part: pd.DataFrame) -> pd.DataFrame:
         factors = np.hstack([np.stack(part["features"]), np.ones((len(part), 1))]).astype(np.float32)
-        row, bought = np.repeat(np.arange(len(part)), part["bought"].map(len)), np.concatenate(part["bought"])
+        row, bought = np.repeat(np.arange(len(part)), part["bought"].map(len)), np.concatenate(part["bought"].to_numpy())
         found, scores = [], []
         for start, block in blocks:
             held, ids = block.value

@@ -31,6 +31,7 @@ def test_ten_new_products_for_every_customer(spark, data_root, scratch, scale):
 
 def test_customers_of_like_taste_get_each_others_products(spark, monkeypatch):
     monkeypatch.setattr(R, "BLOCK", 7)  # several blocks of products
+    monkeypatch.setattr(R, "CUSTOMERS", 3)  # several groups of customers in a batch
     monkeypatch.setattr(R, "POPULARITY", 0.0)
     rows = [(u, p) for u in range(60) for p in range(10) if (u + p) % 5]  # two tastes, each missing some products
     rows = [(10 ** 12 + u, p + 10 * (u % 2)) for u, p in rows]
