@@ -51,10 +51,10 @@ def numbered_products(history: DataFrame, products: DataFrame) -> DataFrame:
     return counted.select("product_id", place.alias("product"), "n_customers")
 
 
-def fit_factors(ratings: DataFrame, rank: int = 16, seed: int = 7) -> ALSModel:
+def fit_factors(ratings: DataFrame, rank: int = 8, seed: int = 7) -> ALSModel:
     """Factors from ``customer, product, n_orders``."""
     blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
-    return ALS(rank=rank, maxIter=8, regParam=0.5, alpha=0.1, implicitPrefs=True, seed=seed, checkpointInterval=4,
+    return ALS(rank=rank, maxIter=8, regParam=0.1, alpha=10.0, implicitPrefs=True, seed=seed, checkpointInterval=4,
                numUserBlocks=blocks, numItemBlocks=blocks, userCol="customer", itemCol="product", ratingCol="n_orders").fit(ratings)
 
 
