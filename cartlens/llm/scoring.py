@@ -81,11 +81,15 @@ def _merged(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def _by_range(pairs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The merged lists, in ranges of keys. Each list is in rising order; the first one tells where to part them."""
+    """The merged lists, in ranges of keys. Each list is in rising order; the first one tells where to part them.
+
+    Contexts and words never share a range. The first list may hold both.
+    """
     known = pairs[0][0]
-    edges = [known[len(known) * k // RANGES] for k in range(1, RANGES)] if len(known) else []
-    at = [np.concatenate([[0], np.searchsorted(keys, np.array([*edges, 1 << 63], np.uint64)), [len(keys)]]) for keys, _ in pairs]
-    for k in range(len(edges) + 2):
+    inner = [known[len(known) * k // RANGES] for k in range(1, RANGES)] if len(known) else []
+    edges = np.unique(np.array([*inner, 1 << 63], np.uint64))
+    at = [np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]) for keys, _ in pairs]
+    for k in range(len(edges) + 1):
         yield _merged([(keys[a[k]:a[k + 1]], n[a[k]:a[k + 1]]) for (keys, n), a in zip(pairs, at)])
 
 

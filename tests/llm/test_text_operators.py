@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from cartlens.llm import (decontamination, exact_duplicates, html_text, language, near_duplicates, packing, quality,
                           repeated_text, scoring, warc)
+from cartlens.llm.storage import squeezed
 from cartlens.llm.suffixes import suffix_array
 from pyspark.sql import functions as F
 
@@ -255,6 +256,16 @@ def test_token_ids_are_the_tokenizers():
         assert np.frombuffer(ids.of(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_blocks_of_many_different_short_words_count_each_word_once(monkeypatch):
+    monkeypatch.setattr(scoring, "RUN_BYTES", 2000)
+    made_up = [f"{k * 7919 % 17576:04x}"[-3:] for k in range(4000)]
+    texts = [" ".join(made_up[k:k + 40]).encode() for k in range(0, 4000, 40)]
+    block = {"marks": [True] * len(texts), "texts": squeezed(b"\xff".join(texts))}
+    keys, n = map(np.concatenate, zip(*scoring._by_range(scoring._gathered(scoring._occurring(block, scoring.DEPTH)))))
+    assert len(np.unique(keys)) == len(keys)
+    assert sorted(n[keys >= np.uint64(1 << 63)]) == sorted([*Counter(made_up).values(), len(texts)])
+
+
 def test_context_tree_scores(spark):
     r = random.Random(5)
     word = lambda: "".join(r.choices(["tion", "ing", "the", "re", "on", "ble"], k=r.randint(1, 4)))
