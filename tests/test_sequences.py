@@ -4,6 +4,9 @@ import datetime as dt
 import random
 from collections import defaultdict
 from itertools import product
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from cartlens.operators.sequences import aisle_visits, frequent_sequences
 from cartlens.sources.tables import LINES, ORDERS, PRODUCTS
@@ -33,3 +36,5 @@ def test_every_frequent_sequence_is_found(spark, scratch):
     found = {tuple(row.aisle_ids): row.n_customers for row in frequent_sequences(visits, 0.1, scratch).collect()}
     assert found == {s: len(users) for s, users in customers.items() if 10 * len(users) >= len(held)}
     assert max(map(len, found)) > 3
+    written = sum(pq.read_metadata(file).num_rows for file in Path(scratch).rglob("*.parquet"))
+    assert written == len(held) + len(found)  # customers and results, not every place where a sequence occurs
