@@ -7,10 +7,14 @@ meets the catalogue, in joins that Spark broadcasts by the catalogue's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlens.functions.columns import name_key, ratio
+from cartlens.session import partitions_for
 
 
 def product_frequency(lines: DataFrame) -> DataFrame:
@@ -119,16 +123,41 @@ def sales_cube(lines: DataFrame, products: DataFrame, current: DataFrame) -> Dat
     """``n_lines, n_orders, n_users`` by department, aisle and weekday, with all subtotals and the grand total.
 
     ``by_department``, ``by_aisle`` and ``by_dow`` tell which of the three a row is for;
-    the others are null there. Lines are first summed by order, then orders by customer,
-    so distinct ones need no sets, and each step combines before its shuffle.
+    the others are null there. A row of an order counts for a subtotal if it is the first
+    one there of its order, or of its customer. So distinct orders and customers become
+    sums, and only one row for each combination is left before the subtotals are made.
     """
     cells = {"by_department": "department_id", "by_aisle": "aisle_id", "by_dow": "order_dow"}
+
+    def first(of: list[str], choice: tuple[str, ...], then: tuple[str, ...]) -> Column:
+        return (F.row_number().over(Window.partitionBy(*of, *choice).orderBy(*then)) == 1).cast("byte")
+
+    parts = partitions_for(lines.sparkSession, lines.count(), 500_000)
     held = (lines.select("order_id", "product_id").join(products.select("product_id", "department_id", "aisle_id"), "product_id", "left")
-            .groupBy("order_id", "department_id", "aisle_id").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("order_id", "department_id", "aisle_id").agg(F.count(F.lit(1)).alias("n")).repartition(parts, "order_id")
             .join(current.select("order_id", "user_id", "order_dow"), "order_id"))
-    choices = [[c for k, c in enumerate(cells.values()) if bits >> k & 1] for bits in range(8)]
-    by_order = (held.groupingSets([[*choice, "order_id", "user_id"] for choice in choices], *cells.values(), "order_id", "user_id")
-                .agg(F.sum("n").alias("n"), *((F.grouping(c) == 0).alias(name) for name, c in cells.items())))
-    key = [*cells, *cells.values()]
-    return (by_order.groupBy(*key, "user_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("orders"))
-            .groupBy(*key).agg(F.sum("n").alias("n_lines"), F.sum("orders").alias("n_orders"), F.count("user_id").alias("n_users")))
+    d, a, w = cells.values()
+    # Choices that follow each other share a sort. An order has one weekday.
+    for choice, then in (((), (d, a)), ((d,), (a,)), ((a,), (d,))):
+        held = held.withColumn("_".join(("orders", *choice)), first(["order_id"], choice, then))
+    # Orders without a customer are spread, as they may be many.
+    held = held.withColumn("lone", F.when(F.col("user_id").isNull(), F.col("order_id"))).repartition(parts, "user_id", "lone")
+    for choice, then in (((), (d, a, w, "order_id")), ((d,), (a, w, "order_id")), ((d, a), (w, "order_id")), ((d, a, w), ("order_id",)),
+                         ((a,), (w, "order_id")), ((a, w), ("order_id",)), ((w,), (d, "order_id")), ((d, w), ("order_id",))):
+        held = held.withColumn("_".join(("users", *choice)), first(["user_id", "lone"], choice, then))
+    firsts = [c for c in held.columns if c.startswith(("orders", "users"))]
+    known = F.col("user_id").isNotNull()
+    summed = held.groupBy(d, a, w).agg(
+        F.sum("n").alias("n"), F.count(F.lit(1)).alias(f"orders_{d}_{a}"),
+        *[F.sum(F.when(known, F.col(c)).otherwise(0) if c.startswith("users") else F.col(c)).alias(c) for c in firsts])
+
+    def chosen(what: str, by: tuple[str, ...]) -> Column:
+        """The sum of the first rows that belong to the subtotal of each row."""
+        options = [[c for k, c in enumerate(by) if bits >> k & 1] for bits in range(2 ** len(by))]
+        flags = {c: F.grouping(c) == 0 for c in by}
+        return F.coalesce(*[F.when(reduce(and_, [flags[c] == F.lit(c in o) for c in by]), F.sum("_".join((what, *o)))) for o in options])
+
+    return summed.cube(d, a, w).agg(
+        *[(F.grouping(c) == 0).alias(name) for name, c in cells.items()],
+        F.sum("n").alias("n_lines"), chosen("orders", (d, a)).alias("n_orders"), chosen("users", (d, a, w)).alias("n_users")
+    ).select(*cells, *cells.values(), "n_lines", "n_orders", "n_users")
