@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartlens.session import partitions_for
+
 
 def expected_reorders(tagged: DataFrame, current: DataFrame) -> DataFrame:
     """Each line with ``expected``: 1 if an earlier order of its customer holds the product, else 0.
@@ -127,19 +129,26 @@ def repeat_purchase_curve(lines: DataFrame, current: DataFrame) -> DataFrame:
     counts among those at risk up to then (the Kaplan-Meier estimate). Lengths are sums of
     the gaps between orders; a spell over a missing or impossible gap (outside 0 to 30) is left out.
     """
-    so_far = Window.partitionBy("user_id").orderBy("order_number", "order_id").rowsBetween(Window.unboundedPreceding, 0)
+    customer = Window.partitionBy("user_id")
+    so_far = customer.orderBy("order_number", "order_id").rowsBetween(Window.unboundedPreceding, 0)
     gap = F.col("days_since_prior_order")
     usable = F.coalesce(gap.between(0, 30), F.lit(False))
-    orders = current.where(F.col("user_id").isNotNull()).select(
-        "order_id", "user_id", F.count(F.lit(1)).over(so_far).alias("_place"),
+    baskets = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
+    # All that concerns whole orders is worked out on one row for each.
+    orders = (current.where(F.col("user_id").isNotNull()).join(baskets, "order_id", "left")
+              .repartition(partitions_for(lines.sparkSession, lines.count()), "user_id").select(
+        "user_id", "products", F.count(F.lit(1)).over(so_far).alias("_place"),
         F.sum(F.when(usable, gap).otherwise(0.0)).over(so_far).alias("_day"), F.count_if(~usable).over(so_far).alias("_unknown"))
-    at = F.struct("_place", "_day", "_unknown")
-    bought = (lines.select("order_id", "product_id").distinct().join(orders, "order_id")
-              .withColumn("_last", F.max(at).over(Window.partitionBy("user_id"))).where(F.col("product_id").isNotNull()))
-    following = F.lead(at).over(Window.partitionBy("user_id", "product_id").orderBy("_place"))
-    spells = (bought.withColumn("_next", following).withColumn("_end", F.coalesce("_next", "_last"))
-              .where(F.col("_end._unknown") == F.col("_unknown"))
-              .select("product_id", (F.col("_end._day") - F.col("_day")).alias("days"), F.col("_next").isNotNull().alias("_repeat")))
+        .where(F.col("products").isNotNull()))
+    last = F.max(F.struct("_place", "_day", "_unknown")).over(customer)
+    bought = (orders.withColumn("_last", last)
+              .select("user_id", F.explode("products").alias("product_id"), "_place", "_day", "_unknown",
+                      F.col("_last._day").alias("_last_day"), F.col("_last._unknown").alias("_last_unknown")))
+    later = Window.partitionBy("user_id", "product_id").orderBy("_place")
+    spells = (bought.withColumn("_next_day", F.lead("_day").over(later)).withColumn("_next_unknown", F.lead("_unknown").over(later))
+              .where(F.coalesce("_next_unknown", "_last_unknown") == F.col("_unknown"))
+              .select("product_id", (F.coalesce("_next_day", "_last_day") - F.col("_day")).alias("days"),
+                      F.col("_next_day").isNotNull().alias("_repeat")))
     lengths = spells.groupBy("product_id", "days").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_repeat").alias("n_repeats"))
     longer = Window.partitionBy("product_id").orderBy(F.desc("days"))  # at most one row a length
     shorter = Window.partitionBy("product_id").orderBy("days")

@@ -28,3 +28,7 @@ def test_more_rows_get_more_partitions(spark):
 def test_subtotals_are_made_after_rows_are_summed(tables):
     plan = plan_of(P.sales_cube(tables["order_products_prior"], tables["products"], current_orders(tables["basket_orders"])))
     assert plan.index("Expand") < plan.index("Window")  # plans begin with their last step
+
+
+def test_repeat_purchase_curve_spreads_customers_by_lines(tables):
+    assert "REPARTITION_BY_NUM" in plan_of(H.repeat_purchase_curve(tables["order_products_prior"], current_orders(tables["basket_orders"])))
