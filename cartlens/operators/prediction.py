@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cartlens.functions.columns import ratio
 from cartlens.operators.mining import fired_rules
+from cartlens.session import partitions_for
 
 FEATURES = ["up_orders", "up_rate", "bought", "orders_since", "user_orders", "product_rate", "product_lines_log"]
 
@@ -29,17 +30,19 @@ def purchases(prior: DataFrame, current: DataFrame) -> DataFrame:
     number of the latest one; ``before_orders`` and ``before_last`` are the same without
     the customer's last order. ``reordered`` is the flag of the last order's line.
     ``user_orders`` and ``user_last`` repeat the customer's order count and last order.
-    One shuffle by customer serves the window, over at most one customer's lines, and
-    the aggregation.
+    What concerns whole orders is worked out on one row for each, with its products in it.
+    One shuffle by customer serves both the window and the aggregation.
     """
     orders = current.where(F.col("user_id").isNotNull()).select("order_id", "user_id", "order_number")
-    lines = (prior.where(F.col("product_id").isNotNull())
-             .groupBy("order_id", "product_id").agg(F.max("reordered").alias("reordered"))
-             .join(orders, "order_id"))
+    baskets = (prior.where(F.col("product_id").isNotNull())
+               .groupBy("order_id", "product_id").agg(F.max("reordered").alias("reordered"))
+               .groupBy("order_id").agg(F.collect_list(F.struct("product_id", "reordered")).alias("lines")))
     customer = Window.partitionBy("user_id")
     number, last = F.col("order_number"), F.col("user_last")
-    return (lines.withColumn("user_last", F.max("order_number").over(customer))
-            .withColumn("user_orders", F.size(F.collect_set("order_id").over(customer)))
+    return (baskets.join(orders, "order_id").repartition(partitions_for(prior.sparkSession, prior.count()), "user_id")
+            .select("user_id", "order_number", "lines", F.max("order_number").over(customer).alias("user_last"),
+                    F.count(F.lit(1)).over(customer).cast("int").alias("user_orders"))
+            .select("user_id", "order_number", "user_last", "user_orders", F.inline("lines"))
             .groupBy("user_id", "product_id").agg(
                 F.count(F.lit(1)).alias("up_orders"), F.max(number).alias("up_last"),
                 F.count_if(number < last).alias("before_orders"),

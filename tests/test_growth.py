@@ -32,3 +32,7 @@ def test_subtotals_are_made_after_rows_are_summed(tables):
 
 def test_repeat_purchase_curve_spreads_customers_by_lines(tables):
     assert "REPARTITION_BY_NUM" in plan_of(H.repeat_purchase_curve(tables["order_products_prior"], current_orders(tables["basket_orders"])))
+
+
+def test_purchases_spread_customers_by_lines(tables):
+    assert "REPARTITION_BY_NUM" in plan_of(PR.purchases(tables["order_products_prior"], current_orders(tables["basket_orders"])))
