@@ -36,3 +36,10 @@ def test_repeat_purchase_curve_spreads_customers_by_lines(tables):
 
 def test_purchases_spread_customers_by_lines(tables):
     assert "REPARTITION_BY_NUM" in plan_of(PR.purchases(tables["order_products_prior"], current_orders(tables["basket_orders"])))
+
+
+def test_pairs_are_made_without_shuffling_baskets_again(spark):
+    baskets = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2]), (3, [2])], "order_id bigint, items array<bigint>")
+    pairs = M.product_pair_counts(baskets, 2)
+    assert "collect_list" not in plan_of(pairs)
+    assert [tuple(r) for r in pairs.collect()] == [(1, 2, 2, 1.0)]
