@@ -163,9 +163,10 @@ def line_mart_refresh(spark: SparkSession, base_dir: str, cutoff: str = "2026-05
     loads, early = tables["basket_orders"], F.col("loaded_at") < F.lit(cutoff).cast("timestamp")
     mart = SnapshotTable(spark, table_dir or scratch_dir(spark, "line_mart"), LM.SCHEMA)
     order = [part.split()[0] for part in LM.SCHEMA.split(",")]
-    wide = LM.wide_lines(lines, tables["products"], tables["aisles"], tables["departments"])
-    mart.commit(LM.with_orders(wide, loads.where(early)).select(*order))
-    mart.commit(LM.with_orders(mart.read(), loads.where(~early)))
+    names = tables["products"], tables["aisles"], tables["departments"]
+    mart.commit(LM.with_names(LM.with_orders(LM.unmatched_lines(lines), loads.where(early)), *names).select(*order))
+    # Names are read anew from the catalogue, which spares shuffling them with the lines.
+    mart.commit(LM.with_names(LM.with_orders(mart.read().drop(*LM.NAMES), loads.where(~early)), *names).select(*order))
     return mart.read().drop("order_loaded_at")
 
 

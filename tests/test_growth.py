@@ -43,3 +43,12 @@ def test_pairs_are_made_without_shuffling_baskets_again(spark):
     pairs = M.product_pair_counts(baskets, 2)
     assert "collect_list" not in plan_of(pairs)
     assert [tuple(r) for r in pairs.collect()] == [(1, 2, 2, 1.0)]
+
+
+def test_names_join_the_lines_after_their_orders(spark, scratch, monkeypatch):
+    plans, commit = [], landing.SnapshotTable.commit
+    monkeypatch.setattr(landing.SnapshotTable, "commit",
+                        lambda self, df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or commit(self, df))
+    landing.line_mart_refresh(spark, write_shop(spark, scratch), "2026-03-01 17:00:00+00:00")
+    outermost = [next(line for line in plan.splitlines() if "Join" in line) for plan in plans]
+    assert len(outermost) == 2 and all("department_id" in line for line in outermost)
