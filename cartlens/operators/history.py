@@ -187,10 +187,12 @@ def overdue_products(orders: DataFrame, min_purchases: int = 3) -> DataFrame:
     the time from its last purchase to the latest load of all exceeds the customer's mean
     time between purchases of it. Times are compared as whole microseconds.
     """
-    now = orders.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    now, n_orders = orders.agg(F.max(F.unix_micros("loaded_at")), F.count(F.lit(1))).first()
+    parts = partitions_for(orders.sparkSession, n_orders, 100_000)  # an order has several products
     first, last = F.unix_micros("first_purchase_at"), F.unix_micros("last_purchase_at")
     gaps = F.col("n_purchases") - 1
-    return (orders.where("user_id is not null").select("user_id", "ordered_at", F.explode("products").alias("product_id"))
+    return (orders.where("user_id is not null").select("user_id", "ordered_at", "products").repartition(parts, "user_id")
+            .select("user_id", "ordered_at", F.explode("products").alias("product_id"))
             .groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("n_purchases"), F.min("ordered_at").alias("first_purchase_at"),
                                                   F.max("ordered_at").alias("last_purchase_at"))
             .where((F.col("n_purchases") >= max(min_purchases, 2)) & ((F.lit(now).cast("long") - last) * gaps > last - first))

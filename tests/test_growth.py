@@ -38,6 +38,11 @@ def test_purchases_spread_customers_by_lines(tables):
     assert "REPARTITION_BY_NUM" in plan_of(PR.purchases(tables["order_products_prior"], current_orders(tables["basket_orders"])))
 
 
+def test_overdue_products_spread_customers_by_orders(spark):
+    orders = spark.sql("SELECT 1L user_id, timestamp'2026-03-01' ordered_at, timestamp'2026-03-01' loaded_at, array(10L) products")
+    assert "REPARTITION_BY_NUM" in plan_of(H.overdue_products(orders))
+
+
 def test_pairs_are_made_without_shuffling_baskets_again(spark):
     baskets = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2]), (3, [2])], "order_id bigint, items array<bigint>")
     pairs = M.product_pair_counts(baskets, 2)
