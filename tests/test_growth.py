@@ -43,6 +43,14 @@ def test_overdue_products_spread_customers_by_orders(spark):
     assert "REPARTITION_BY_NUM" in plan_of(H.overdue_products(orders))
 
 
+def test_itemsets_are_mined_without_rare_items(spark, monkeypatch):
+    given, fit = [], M.FPGrowth.fit
+    monkeypatch.setattr(M.FPGrowth, "fit", lambda self, baskets: given.append(baskets) or fit(self, baskets))
+    model = M.fit_fpgrowth(spark.createDataFrame([([1, 2],), ([1, 3],), ([4],), ([1],)], "items array<bigint>"), 0.5, 0.5)
+    assert sorted(r["items"] for r in given[0].collect()) == [[], [1], [1], [1]]
+    assert [(r["items"], r.freq) for r in M.frequent_itemsets(model).collect()] == [([1], 3)]
+
+
 def test_pairs_are_made_without_shuffling_baskets_again(spark):
     baskets = spark.createDataFrame([(1, [1, 2, 3]), (2, [1, 2]), (3, [2])], "order_id bigint, items array<bigint>")
     pairs = M.product_pair_counts(baskets, 2)
