@@ -67,7 +67,8 @@ def next_basket_recommendation(spark: SparkSession, base_dir: str, k: int = 10,
     out_dir = out_dir or scratch_dir(spark, "next_basket_result")
     prior = read_table(spark, base_dir, "order_products_prior")
     path = scratch_dir(spark, "next_basket")
-    M.association_rules(M.fit_fpgrowth(M.order_baskets(prior), min_support, min_confidence)).write.parquet(f"{path}/rules")
+    M.order_baskets(prior).write.parquet(f"{path}/baskets")
+    M.association_rules(M.fit_fpgrowth(spark.read.parquet(f"{path}/baskets"), min_support, min_confidence)).write.parquet(f"{path}/rules")
     current = orders_now(spark, base_dir, "user_id", "order_number")
     PR.purchases(prior, current).write.parquet(f"{path}/purchases")
     bought = spark.read.parquet(f"{path}/purchases")
