@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartlens.session import partitions_for
 from cartlens.sources.tables import SCHEMAS, TABLE_NAMES, bind_schema
 
 # Timestamps in landing files: ISO 8601 with microseconds and zone offset.
@@ -114,12 +115,13 @@ def compare_multisets(a: DataFrame, b: DataFrame) -> tuple[int, int, int]:
     """``(rows of a, rows of b, rows present more often on one side than the other)``.
 
     One aggregation over the union of both sides, tagged +1 and -1 and grouped by
-    every column (NULLs group together), so the comparison costs one shuffle with
-    map-side combining.
+    every column (NULLs group together), so the comparison costs one shuffle. Equal rows
+    seldom meet before it, so they are combined after it.
     """
     cols = a.columns
+    parts = partitions_for(a.sparkSession, 2 * a.count())
     tagged = (a.select(*cols, F.lit(1).alias("_side"))
-              .unionByName(b.select(*cols, F.lit(-1).alias("_side"))))
+              .unionByName(b.select(*cols, F.lit(-1).alias("_side"))).repartition(parts, *cols))
     per_row = tagged.groupBy(*cols).agg(
         F.count_if(F.col("_side") == 1).alias("_na"), F.count_if(F.col("_side") == -1).alias("_nb"))
     row = per_row.agg(F.sum("_na"), F.sum("_nb"), F.sum(F.abs(F.col("_na") - F.col("_nb")))).first()

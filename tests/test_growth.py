@@ -65,3 +65,11 @@ def test_names_join_the_lines_after_their_orders(spark, scratch, monkeypatch):
     landing.line_mart_refresh(spark, write_shop(spark, scratch), "2026-03-01 17:00:00+00:00")
     outermost = [next(line for line in plan.splitlines() if "Join" in line) for plan in plans]
     assert len(outermost) == 2 and all("department_id" in line for line in outermost)
+
+
+def test_tables_are_compared_in_partitions_by_rows(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(files, "partitions_for", lambda spark, n: asked.append(n) or 3)
+    a = spark.range(5).withColumn("x", F.lit(None).cast("double"))
+    assert files.compare_multisets(a, a.where("id > 0")) == (5, 4, 1)
+    assert asked == [10]
