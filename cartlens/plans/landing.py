@@ -103,14 +103,16 @@ def split_lines_by_eval_set(spark: SparkSession, base_dir: str,
     """Count lines per (table, status) and write orphan and misplaced lines to a quarantine table.
 
     Orders are classified once, with their line counts; only those that don't match are
-    joined back to their lines.
+    joined back to their lines. They are stored by themselves, so that Spark knows how few
+    they are and doesn't shuffle all lines for them.
     """
     quarantine_dir = quarantine_dir or scratch_dir(spark, "misplaced_lines")
     lines, path = all_tagged_lines(spark, base_dir), scratch_dir(spark, "classified_orders")
     counted = lines.groupBy("order_id", "source").agg(F.count(F.lit(1)).alias("n_lines"))
     L.classify_lines_by_set(counted, orders_now(spark, base_dir, "eval_set")).drop("_set").write.parquet(path)
     classified = spark.read.parquet(path)
-    misplaced = classified.where(F.col("status") != "match").select("order_id", "source", "status")
+    classified.where(F.col("status") != "match").select("order_id", "source", "status").write.parquet(f"{path}-misplaced")
+    misplaced = spark.read.parquet(f"{path}-misplaced")
     (lines.join(misplaced, ["order_id", "source"]).select(*lines.columns, "status")
      .write.mode("overwrite").parquet(quarantine_dir))
     return classified.groupBy("source", "status").agg(F.sum("n_lines").alias("n_lines"))

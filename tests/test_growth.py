@@ -67,6 +67,13 @@ def test_names_join_the_lines_after_their_orders(spark, scratch, monkeypatch):
     assert len(outermost) == 2 and all("department_id" in line for line in outermost)
 
 
+def test_misplaced_orders_are_stored_by_themselves(spark, scratch, monkeypatch):
+    monkeypatch.setattr(landing, "scratch_dir", lambda spark, name: f"{scratch}/out/{name}")
+    landing.split_lines_by_eval_set(spark, write_shop(spark, scratch))
+    stored = spark.read.parquet(f"{scratch}/out/classified_orders-misplaced")
+    assert [tuple(r) for r in stored.collect()] == [(99, "train", "orphan")]
+
+
 def test_tables_are_compared_in_partitions_by_rows(spark, monkeypatch):
     asked = []
     monkeypatch.setattr(files, "partitions_for", lambda spark, n: asked.append(n) or 3)
