@@ -21,6 +21,8 @@ POPULARITY = 2.0
 BLOCK = 100_000
 #: Customers that are scored at a time.
 CUSTOMERS = 256
+#: Products of which only the best one is looked at first.
+GROUP = 32
 
 
 def customer_history(prior: DataFrame, current: DataFrame, products: DataFrame) -> DataFrame:
@@ -72,18 +74,32 @@ def recommend_new(model: ALSModel, ratings: DataFrame, catalogue: DataFrame, k:
     learned = model.itemFactors.toPandas()
     table[learned["id"], :-1] = np.stack(learned["features"])
     table[:, -1] = POPULARITY * goods["n_customers"] / max(model.userFactors.count(), 1)
-    blocks = [(k0, context.broadcast((table[k0:k0 + BLOCK], goods["product_id"].to_numpy()[k0:k0 + BLOCK])))
-              for k0 in range(0, len(goods), BLOCK)]
+    blocks = []
+    for start in range(0, len(goods), BLOCK):
+        held, ids = table[start:start + BLOCK], goods["product_id"].to_numpy()[start:start + BLOCK]
+        size, spare = len(ids), -len(ids) % GROUP
+        held = np.pad(held, ((0, spare), (0, 0)))  # what fills up the last group never wins
+        held[size:, -1] = -np.inf
+        blocks.append((start, start + size, context.broadcast((held, np.pad(ids, (0, spare))))))
+
+    def highest(score: np.ndarray) -> np.ndarray:
+        """The columns of each row's ``k`` highest scores. They lie in the ``k`` groups with the highest maxima."""
+        n_groups = score.shape[1] // GROUP
+        maxima = score.reshape(len(score), GROUP, n_groups).max(axis=1)
+        groups = np.argpartition(maxima, -min(k, n_groups), axis=1)[:, -k:]
+        columns = (groups[:, None, :] + n_groups * np.arange(GROUP)[:, None]).reshape(len(score), -1)
+        near = np.take_along_axis(score, columns, 1)
+        return np.take_along_axis(columns, np.argpartition(near, -min(k, near.shape[1]), axis=1)[:, -k:], 1)
 
     def best(part: pd.DataFrame) -> pd.DataFrame:
         factors = np.hstack([np.stack(part["features"]), np.ones((len(part), 1))]).astype(np.float32)
         row, bought = np.repeat(np.arange(len(part)), part["bought"].map(len)), np.concatenate(part["bought"].to_numpy())
         found, scores = [], []
-        for start, block in blocks:
+        for start, end, block in blocks:
             held, ids = block.value
-            score, here = factors @ held.T, (bought >= start) & (bought < start + len(ids))
+            score, here = factors @ held.T, (bought >= start) & (bought < end)
             score[row[here], bought[here] - start] = -np.inf
-            top = np.argpartition(-score, min(k, len(ids)) - 1, axis=1)[:, :k]
+            top = highest(score)
             found.append(ids[top])
             scores.append(np.take_along_axis(score, top, 1))
         ids, score = np.hstack(found), np.hstack(scores)

@@ -48,3 +48,17 @@ def test_best_sellers_skip_what_the_customer_has(spark):
     catalogue = R.numbered_products(history, spark.createDataFrame([(p,) for p in (5, 6, 7, 8)], "product_id long"))
     found = R.best_sellers_outside(history.join(catalogue, "product_id"), catalogue, 1)
     assert {tuple(r) for r in found.collect()} == {(1, 7), (2, 7), (3, 6)}
+
+
+def test_only_the_best_groups_of_products_are_searched(spark, monkeypatch):
+    widths, search = [], R.np.argpartition
+    ratings = spark.range(40).selectExpr("id AS user_id", "cast(id AS int) AS customer", "cast(id % 8 AS int) AS product", "5 AS n_orders").persist()
+    catalogue = spark.range(1000).selectExpr("id AS product_id", "cast(id AS int) AS product", "100000 - 100 * id AS n_customers").persist()
+    model, run = R.fit_factors(ratings, rank=2), []
+    monkeypatch.setattr(R.np, "argpartition", lambda a, *rest, **named: widths.append(a.shape[1]) or search(a, *rest, **named))
+    monkeypatch.setattr(type(ratings), "mapInPandas", lambda self, work, schema: run.extend(work([self.toPandas()])) or self)
+    R.recommend_new(model, ratings, catalogue, 3)
+    assert widths == [32, 3 * R.GROUP]
+    found = R.pd.concat(run)
+    # popularity outweighs the factors, so the lowest numbers outside the history come first
+    assert found[found.user_id == 39].product_id.tolist() == [0, 1, 2] and found[found.user_id == 0].product_id.tolist() == [1, 2, 3]
