@@ -31,15 +31,18 @@ def purchases(prior: DataFrame, current: DataFrame) -> DataFrame:
     the customer's last order. ``reordered`` is the flag of the last order's line.
     ``user_orders`` and ``user_last`` repeat the customer's order count and last order.
     What concerns whole orders is worked out on one row for each, with its products in it.
+    Lines are dealt out by order before they are grouped. Few of them repeat, so a task that
+    grouped them as they are read would hold nearly all lines of its file.
     One shuffle by customer serves both the window and the aggregation.
     """
+    parts = partitions_for(prior.sparkSession, prior.count())
     orders = current.where(F.col("user_id").isNotNull()).select("order_id", "user_id", "order_number")
-    baskets = (prior.where(F.col("product_id").isNotNull())
+    baskets = (prior.where(F.col("product_id").isNotNull()).select("order_id", "product_id", "reordered").repartition(parts, "order_id")
                .groupBy("order_id", "product_id").agg(F.max("reordered").alias("reordered"))
                .groupBy("order_id").agg(F.collect_list(F.struct("product_id", "reordered")).alias("lines")))
     customer = Window.partitionBy("user_id")
     number, last = F.col("order_number"), F.col("user_last")
-    return (baskets.join(orders, "order_id").repartition(partitions_for(prior.sparkSession, prior.count()), "user_id")
+    return (baskets.join(orders, "order_id").repartition(parts, "user_id")
             .select("user_id", "order_number", "lines", F.max("order_number").over(customer).alias("user_last"),
                     F.count(F.lit(1)).over(customer).cast("int").alias("user_orders"))
             .select("user_id", "order_number", "user_last", "user_orders", F.inline("lines"))

@@ -38,6 +38,14 @@ def test_purchases_spread_customers_by_lines(tables):
     assert "REPARTITION_BY_NUM" in plan_of(PR.purchases(tables["order_products_prior"], current_orders(tables["basket_orders"])))
 
 
+def test_lines_are_dealt_out_by_order_before_they_are_grouped(tables):
+    plan = plan_of(PR.purchases(tables["order_products_prior"], current_orders(tables["basket_orders"]))).splitlines()
+    dealt = next(k for k, line in enumerate(plan) if "hashpartitioning(order_id" in line and "REPARTITION_BY_NUM" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    below = [line for k, line in enumerate(plan) if k > dealt and all(depth(x) > depth(plan[dealt]) for x in plan[dealt + 1:k + 1])]
+    assert below and not any("Aggregate" in line for line in below)
+
+
 def test_overdue_products_spread_customers_by_orders(spark):
     orders = spark.sql("SELECT 1L user_id, timestamp'2026-03-01' ordered_at, timestamp'2026-03-01' loaded_at, array(10L) products")
     assert "REPARTITION_BY_NUM" in plan_of(H.overdue_products(orders))
