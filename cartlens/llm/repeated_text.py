@@ -5,7 +5,8 @@ window is put under an anchor: the string of half its width inside it with the
 smallest hash. Equal windows have equal anchors, so a window whose anchor occurs once
 is done with. Of those left, most stand in a longer span, all windows of one anchor,
 that occurs again as a whole. The rest are decided by suffix arrays of the texts under
-the same anchors, where equal windows are neighbours.
+the same anchors, where equal windows are neighbours. Where very many different texts
+share an anchor, as around a common passage, they are first put under longer anchors.
 """
 
 from __future__ import annotations
@@ -18,14 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartlens.llm.batches import SpanHashes
+from cartlens.llm.batches import SpanHashes, slices
 from cartlens.llm.blocks import BLOCK_BYTES, END, blocks, rows_of, runs
 from cartlens.llm.storage import opened
 from cartlens.llm.suffixes import suffix_array
 from cartlens.session import scratch_dir
 
 WIDTH = 200
-#: Different spans under one anchor beyond which their windows are compared one by one, in any number of tasks.
+#: Different spans under one anchor beyond which they are divided by longer anchors.
 CROWD = 500
 #: Text of one suffix array.
 ARRAY_BYTES = 1 << 18
@@ -44,8 +45,8 @@ def _lowest(values: np.ndarray, n: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (n - held)], values[n - held:])
 
 
-def spans(texts: list[bytes], width: int = WIDTH) -> dict[str, np.ndarray]:
-    """The spans of neighbouring windows that have one anchor.
+def spans(texts: list[bytes], width: int = WIDTH, inner: int | None = None) -> dict[str, np.ndarray]:
+    """The spans of neighbouring windows that have one anchor, of ``inner`` bytes or half the width.
 
     ``anchor`` and ``span`` are hashes of the anchor and of all bytes of the windows,
     ``at`` is the first window's place in the joined texts and ``windows`` their
@@ -55,11 +56,11 @@ def spans(texts: list[bytes], width: int = WIDTH) -> dict[str, np.ndarray]:
     none = np.empty(0, np.int64)
     if len(data) < width:
         return {"anchor": none, "span": none, "seen": none, "at": none, "windows": none}
-    hashes, half = SpanHashes(data), width // 2
-    inner = hashes.windows(half)
-    low = _lowest((inner & ~_PLACE) | np.arange(len(inner), dtype=np.uint64), width - half + 1)
+    hashes, inner = SpanHashes(data), inner or width // 2
+    strings = hashes.windows(inner)
+    low = _lowest((strings & ~_PLACE) | np.arange(len(strings), dtype=np.uint64), width - inner + 1)
     place = (low & _PLACE).astype(np.int64)
-    anchor = inner[place]
+    anchor = strings[place]
     gaps = np.concatenate([[0], np.cumsum(data == END)])
     inside = gaps[width:] == gaps[:-width]
     starts, ends = inside.copy(), inside.copy()
@@ -84,6 +85,37 @@ def _spans_of_blocks(packed: DataFrame, width: int) -> DataFrame:
     return packed.mapInArrow(find, "anchor long, span long, seen long, at long, windows long, block long")
 
 
+def _spans_of_texts(texts: DataFrame, width: int, inner: int) -> DataFrame:
+    """The spans in texts of a block that begin at ``at``, with their own texts."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (p for batch in batches for p in slices(batch, "text", 1 << 20)):
+            held = part["text"].to_pylist()
+            found = spans(held, width, inner)
+            first = np.cumsum([0, *(len(text) + 1 for text in held)])
+            row = np.searchsorted(first, found["at"], "right") - 1
+            at = found["at"] - first[row]
+            own = [held[r][a:a + n + width - 1] for r, a, n in zip(row.tolist(), at.tolist(), found["windows"].tolist())]
+            yield pa.RecordBatch.from_pydict(found | {"at": part["at"].to_numpy()[row] + at, "block": part["block"].to_numpy()[row],
+                                                      "text": pa.array(own, pa.binary())})
+
+    return texts.select("block", "at", "text").mapInArrow(
+        find, "anchor long, span long, seen long, at long, windows long, block long, text binary")
+
+
+def _compared(found: DataFrame, crowd: int) -> DataFrame:
+    """The spans whose anchor occurs again, with their number of ``copies``.
+
+    If a span has no copy, its windows may still occur in others under its anchor. Then
+    one of each different span is ``picked``. They are ``crowded`` if there are more than ``crowd``.
+    """
+    anchor, span = Window.partitionBy("anchor"), Window.partitionBy("anchor", "span")
+    return (found.withColumn("total", F.sum("seen").over(anchor)).where("total > 1")
+            .withColumns({"copies": F.count(F.lit(1)).over(span), "nth": F.row_number().over(span.orderBy("block", "at"))})
+            .withColumns({"open": F.max(F.col("copies") == 1).over(anchor), "different": F.count_if(F.col("nth") == 1).over(anchor)})
+            .withColumns({"picked": F.col("open") & (F.col("nth") == 1), "crowded": F.col("different") > crowd})
+            .drop("span", "seen", "total", "nth", "open", "different"))
+
+
 def repeated_windows(texts: list[bytes], windows: list[int], width: int = WIDTH) -> list[np.ndarray]:
     """For each text, which of its first so many windows occur again in any of the texts."""
     joined = bytes([END]).join(texts)
@@ -118,34 +150,25 @@ def _joined(at: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _undecided_texts(packed: DataFrame, picked: DataFrame, width: int) -> DataFrame:
-    """The texts of the picked spans; of crowded anchors, the hash of each window instead."""
+    """The picked spans with their texts."""
     def read(left: pa.Table, right: pa.Table) -> pa.Table:
         joined = opened(left["texts"][0].as_py()) if len(left) else b""
-        out: dict[str, list] = {"key": [], "block": [], "at": [], "windows": [], "text": []}
-        for span in right.to_pylist():
-            text = joined[span["at"]:span["at"] + span["windows"] + width - 1]
-            if span["crowded"]:
-                keys, n = SpanHashes(np.frombuffer(text, np.uint8)).windows(width).view(np.int64).tolist(), span["windows"]
-                rows = (keys, [span["block"]] * n, range(span["at"], span["at"] + n), [1] * n, [None] * n)
-            else:
-                rows = ([span["anchor"]], [span["block"]], [span["at"]], [span["windows"]], [text])
-            for name, values in zip(out, rows):
-                out[name].extend(values)
-        return pa.table(out, pa.schema([(k, pa.binary() if k == "text" else pa.int64()) for k in out]))
+        ends = (right["windows"].to_numpy() + right["at"].to_numpy() + width - 1).tolist()
+        return right.append_column("text", pa.array([joined[a:b] for a, b in zip(right["at"].to_pylist(), ends)], pa.binary()))
 
     return packed.select("block", "texts").groupBy("block").cogroup(picked.groupBy("block")).applyInArrow(
-        read, "key long, block long, at long, windows long, text binary")
+        read, "anchor long, block long, at long, windows long, crowded boolean, text binary")
 
 
 def _decided(texts: DataFrame, width: int, parts: int) -> DataFrame:
     """Ranges of repeated windows in texts that may share some, by suffix arrays of the texts under the same anchors."""
     def decide(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("key").to_pylist()
+        rows = table.sort_by("anchor").to_pylist()
         found: list[tuple[int, int, int]] = []
         held: list[dict] = []
         for k, row in enumerate(rows):
             held.append(row)
-            done = k == len(rows) - 1 or rows[k + 1]["key"] != row["key"]
+            done = k == len(rows) - 1 or rows[k + 1]["anchor"] != row["anchor"]
             if done and (k == len(rows) - 1 or sum(len(r["text"]) for r in held) >= ARRAY_BYTES):
                 again = repeated_windows([r["text"] for r in held], [r["windows"] for r in held], width)
                 for r, flags in zip(held, again):
@@ -153,8 +176,8 @@ def _decided(texts: DataFrame, width: int, parts: int) -> DataFrame:
                 held = []
         return pa.table({name: pa.array([f[k] for f in found], pa.int64()) for k, name in enumerate(("block", "at", "length"))})
 
-    dealt = F.pmod(F.xxhash64("key"), F.lit(parts)).alias("part")
-    return texts.select("key", "block", "at", "windows", "text", dealt).groupBy("part").applyInArrow(decide, COVERED)
+    dealt = F.pmod(F.xxhash64("anchor"), F.lit(parts)).alias("part")
+    return texts.select("anchor", "block", "at", "windows", "text", dealt).groupBy("part").applyInArrow(decide, COVERED)
 
 
 def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = WIDTH,
@@ -169,23 +192,24 @@ def remove_repeats(documents: DataFrame, doc_id: str = "doc_id", text: str = "te
     spark, path = documents.sparkSession, scratch_dir(documents.sparkSession, "repeats")
     blocks(documents, doc_id, text, F.lit(False), block_bytes).write.parquet(f"{path}/blocks")
     packed = spark.read.parquet(f"{path}/blocks")
-    anchor, span = Window.partitionBy("anchor"), Window.partitionBy("anchor", "span")
-    (_spans_of_blocks(packed, width)
-     .withColumn("total", F.sum("seen").over(anchor)).where("total > 1")
-     .withColumns({"copies": F.count(F.lit(1)).over(span), "nth": F.row_number().over(span.orderBy("block", "at"))})
-     .withColumns({"open": F.max(F.col("copies") == 1).over(anchor), "different": F.count_if(F.col("nth") == 1).over(anchor)})
-     .select("anchor", "block", "at", "windows", "copies", (F.col("open") & (F.col("nth") == 1)).alias("picked"),
-             (F.col("different") > crowd).alias("crowded"))
-     .write.parquet(f"{path}/spans"))
+    _compared(_spans_of_blocks(packed, width), crowd).write.parquet(f"{path}/spans")
     found = spark.read.parquet(f"{path}/spans")
-    _undecided_texts(packed, found.where("picked").select("anchor", "block", "at", "windows", "crowded"), width
-                     ).write.parquet(f"{path}/undecided")
-    undecided = spark.read.parquet(f"{path}/undecided")
-    size = found.where("picked and not crowded").agg(F.sum(F.col("windows") + width)).first()[0] or 0
-    single = undecided.where("text is null").withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1")
-    covered = (found.where("copies > 1").select("block", "at", (F.col("windows") + width - 1).alias("length"))
-               .union(_decided(undecided.where("text is not null"), width, 1 + size // (4 * ARRAY_BYTES)))
-               .union(single.select("block", "at", F.lit(width).cast("long"))))
+    texts_of = ["anchor", "block", "at", "windows", "crowded"]
+    _undecided_texts(packed, found.where("picked").select(texts_of), width).write.parquet(f"{path}/undecided")
+    texts = spark.read.parquet(f"{path}/undecided")
+    repeated, undecided, inner = found.where("copies > 1").select("block", "at", "windows"), texts.where("not crowded"), width // 2
+    while inner < width and not texts.where("crowded").isEmpty():
+        inner = width - (width - inner) // 2
+        (_compared(_spans_of_texts(texts.where("crowded"), width, inner), crowd)
+         .withColumn("text", F.when(F.col("picked"), F.col("text"))).write.parquet(f"{path}/spans-{inner}"))
+        found = spark.read.parquet(f"{path}/spans-{inner}")
+        whole = F.lit(inner == width)  # then all windows under an anchor are equal
+        repeated = repeated.union(found.where(whole | (F.col("copies") > 1)).select("block", "at", "windows"))
+        texts = found.where(F.col("picked") & ~whole).select(*texts_of, "text")
+        undecided = undecided.unionByName(texts.where("not crowded"))
+    size = undecided.agg(F.sum(F.col("windows") + width)).first()[0] or 0
+    covered = (repeated.select("block", "at", (F.col("windows") + width - 1).alias("length"))
+               .union(_decided(undecided, width, 1 + size // (4 * ARRAY_BYTES))))
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
         joined = opened(left["texts"][0].as_py())

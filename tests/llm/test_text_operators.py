@@ -249,6 +249,17 @@ def test_repeated_passages(documents, crowd):
     assert Counter((r["doc_id"], r["n_removed"], bytes(r["kept"])) for r in found) == wanted
 
 
+def test_texts_around_a_common_passage_are_sent_once_for_each_span(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(repeated_text, "scratch_dir", lambda spark, name: f"{tmp_path}/{name}")
+    passage = prose(70, 60)
+    rows = [(k, f"{prose(100 + k, 40)} {passage} {prose(200 + k, 40)}") for k in range(40)]
+    found = by_id(repeated_text.remove_repeats(spark.createDataFrame(rows, DOC), crowd=10))
+    assert all(len(passage) <= found[k]["n_removed"] <= len(passage) + 8 for k, _ in rows)
+    picked = spark.read.parquet(f"{tmp_path}/repeats/spans").where("picked")
+    assert picked.where("crowded").count() > 0
+    assert spark.read.parquet(f"{tmp_path}/repeats/undecided").count() == picked.count()
+
+
 def test_token_ids_are_the_tokenizers():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids, plain = packing.Ids(path), Tokenizer.from_file(path)
