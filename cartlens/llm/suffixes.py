@@ -1,80 +1,34 @@
-"""Suffix arrays built by grouping.
+"""Suffix arrays built by doubling.
 
-Every suffix begins with a longest Lyndon word, which is smaller than all its own proper
-suffixes. First, suffixes are grouped by these words. All groups start from single
-symbols. Taken from the highest down, each group lengthens the words of the suffixes
-that its members' previous-smaller pointers lead to, and so splits the groups below it.
-Then the order within groups follows in one pass over the result: as a suffix gets its
-place, those whose word ends where it begins get the next places of their groups. No
-part of the text is renamed or sorted again.
+Suffixes are first sorted by their first seven bytes. Those that tie are sorted by the
+ranks of what follows these bytes, which tells apart twice as many, and so on until no
+two tie. Each round sorts only the suffixes that still tie, as one array.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 
-def suffix_array(text: Sequence[int]) -> list[int]:
-    """Starts of the suffixes in rising order; a suffix comes after its own prefixes."""
-    n = len(text) + 1  # the empty suffix is the smallest
-    symbols = [-1, *sorted(set(text))]
-    rank = {s: k for k, s in enumerate(symbols)}
-    members: list[list[int]] = [[] for _ in symbols]
-    for i, s in enumerate(text):
-        members[rank[s]].append(i)
-    members[0].append(n - 1)
-    order = [i for group in members for i in group]
-    place, group, last = [0] * n, [0] * n, [0] * n
-    start = 0
-    for held in members:
-        for k, i in enumerate(held, start):
-            place[i], group[i] = k, start
-        last[start] = start + len(held) - 1
-        start += len(held)
-
-    previous = [-1] * n
-    top = n
-    while top > 0:
-        start = group[order[top - 1]]
-        held = order[start:top]
-        if len(held) > 1:
-            held.sort()
-        top, times = start, {}
-        for i in held:
-            p = i - 1
-            while p >= 0 and group[p] >= start:
-                p = previous[p]
-            previous[i] = p
-            if p >= 0:
-                times[p] = times.get(p, 0) + 1
-        if not times:
-            continue
-        by_times: dict[int, list[int]] = {}
-        for p, k in times.items():
-            by_times.setdefault(k, []).append(p)
-        for k in sorted(by_times, reverse=True):
-            ends: dict[int, int] = {}
-            for p in by_times[k]:  # to the upper end of its group
-                h = group[p]
-                end = last[h]
-                ends.setdefault(h, end)
-                other, at = order[end], place[p]
-                order[at], order[end], place[other], place[p] = other, p, at, end
-                last[h] = end - 1
-            starts = {h: last[h] + 1 for h in ends}
-            for p in by_times[k]:
-                group[p] = starts[group[p]]
-            for h, end in ends.items():
-                last[starts[h]] = end
 
-    out, placed, following = [0] * n, [False] * n, list(range(n))
-    out[0], placed[n - 1] = n - 1, True
-    for k in range(n):
-        j = out[k] - 1
-        while j >= 0 and not placed[j]:
-            g = group[j]
-            out[following[g]] = j
-            following[g] += 1
-            placed[j] = True
-            j = previous[j]
-    return out[1:]
+def suffix_array(text: Sequence[int]) -> list[int]:
+    """Starts of the suffixes of a text of bytes in rising order; a suffix comes after its own prefixes."""
+    n, length = len(text), 7
+    symbols = np.zeros(n + length, np.int64)  # 0 is the end of the text
+    symbols[:n] = np.frombuffer(bytes(text), np.uint8)
+    symbols[:n] += 1
+    keys = np.zeros(n, np.int64)
+    for k in range(length):
+        keys = keys << 9 | symbols[k:k + n]
+    order = np.argsort(keys)
+    keys, tied, rank = keys[order], np.arange(n), np.zeros(n + 1, np.int64)
+    while len(tied):
+        first = np.append(True, keys[1:] != keys[:-1])
+        rank[order[tied]] = 1 + tied[first][np.cumsum(first) - 1]
+        tied = tied[~(first & np.append(first[1:], True))]
+        held = order[tied]
+        keys = rank[held] * (n + 1) + rank[np.minimum(held + length, n)]
+        by = np.argsort(keys)
+        keys, order[tied], length = keys[by], held[by], 2 * length
+    return order.tolist()

@@ -5,6 +5,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -232,6 +233,18 @@ def test_suffix_array_is_the_sorted_order():
         assert suffix_array(text) == sorted(range(len(text)), key=lambda i: text[i:])
 
 
+def test_suffix_array_costs_no_more_than_some_passes_over_the_text():
+    text = prose(8, 40_000).encode()
+
+    def seconds(work):
+        start = time.process_time()
+        work()
+        return time.process_time() - start
+
+    one_pass = min(seconds(lambda: sum(1 for _ in text)) for _ in range(5))
+    assert min(seconds(lambda: suffix_array(text)) for _ in range(3)) < 25 * one_pass
+
+
 @pytest.mark.parametrize("crowd", [500, 0])
 def test_repeated_passages(documents, crowd):
     frame, rows = documents
