@@ -3,10 +3,12 @@
 import itertools
 import math
 import random
+from collections import Counter
 
 import pytest
 
 from cartlens.operators import mining as M
+from cartlens.plans import mining
 
 
 def random_baskets(seed, n=60, universe=8):
@@ -84,6 +86,21 @@ def test_pair_counts(spark):
         assert got[k] == pytest.approx(v)
 
 
+@pytest.mark.parametrize("rows, most", [(2_000_000, 8_000_000), (7, 5)])
+def test_pairs_of_lines_are_counted_without_baskets(spark, monkeypatch, rows, most):
+    """Made-up lines with repeats, nulls and one order of many products."""
+    data = random_baskets(6, n=60) + [(1000, list(range(1, 60))), (None, [2, 3])]
+    lines = [(o, i) for o, items in data for i in [*items, *items[:1], None]] + [(2000, None)]
+    monkeypatch.setattr(M, "order_baskets", None)
+    monkeypatch.setattr(M._counted_pairs, "__defaults__", (rows, most))
+    frame = spark.createDataFrame(lines, "order_id bigint, product_id bigint").repartition(5)
+    monkeypatch.setattr(mining, "read_table", lambda spark, folder, name: frame)
+    got = {(r.product_a, r.product_b): (r.n_baskets, r.lift) for r in mining.product_pair_counts(spark, "", 2).collect()}
+    single = Counter(i for _, items in data for i in items)
+    shared = Counter(pair for _, items in data for pair in itertools.combinations(sorted(items), 2))
+    assert got == {(a, b): (n, pytest.approx(n * len(data) / (single[a] * single[b]))) for (a, b), n in shared.items() if n >= 2}
+
+
 def test_baskets_drop_nulls_and_repeats(spark):
     lines = spark.createDataFrame([(1, 5), (1, 5), (1, None), (1, 3), (2, None)],
                                   "order_id bigint, product_id bigint")
