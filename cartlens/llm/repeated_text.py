@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlens.llm.batches import SpanHashes, slices
-from cartlens.llm.blocks import BLOCK_BYTES, END, blocks, rows_of, runs
+from cartlens.llm.blocks import END, blocks, rows_of, runs
 from cartlens.llm.storage import opened
 from cartlens.llm.suffixes import suffix_array
 from cartlens.session import scratch_dir
@@ -28,6 +28,8 @@ from cartlens.session import scratch_dir
 WIDTH = 200
 #: Different spans under one anchor beyond which they are divided by longer anchors.
 CROWD = 500
+#: Text of one block, several copies of which a task holds at a time.
+BLOCK_BYTES = 8 << 20
 #: Text of one suffix array.
 ARRAY_BYTES = 1 << 18
 
